@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def normal_sf_scalar(z: float) -> float:
@@ -78,23 +79,76 @@ def student_t_sf_scalar(t: float, df: float) -> float:
     return tail if t > 0 else 1.0 - tail
 
 
-@pandas_udf("double")
-def _normal_sf_udf(z: pd.Series) -> pd.Series:
-    return z.map(lambda v: None if pd.isna(v) else normal_sf_scalar(float(v))).astype("float64")
+def _normal_sf_series():
+    """Build a self-contained vectorised normal tail (pickled by value, no package import on workers)."""
+    import math as _m
 
+    def sf(z: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(v) else 0.5 * _m.erfc(float(v) / _m.sqrt(2.0)) for v in z], dtype="float64")
+    return sf
 
-@pandas_udf("double")
-def _student_t_sf_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = [None if pd.isna(a) or pd.isna(b) else student_t_sf_scalar(float(a), float(b)) for a, b in zip(t, df)]
-    return pd.Series(out, dtype="float64")
+
+def _student_t_sf_series():
+    """Build a self-contained vectorised Student t tail (continued fraction inside the closure)."""
+    import math as _m
+
+    def betacf(a, b, x):
+        tiny, eps = 1e-300, 1e-16
+        qab, qap, qam = a + b, a + 1.0, a - 1.0
+        c, d = 1.0, 1.0 - qab * x / qap
+        d = 1.0 / (d if abs(d) > tiny else tiny)
+        h = d
+        for m in range(1, 10_000):
+            m2 = 2 * m
+            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + aa / c
+            c = c if abs(c) > tiny else tiny
+            h *= d * c
+            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + aa / c
+            c = c if abs(c) > tiny else tiny
+            step = d * c
+            h *= step
+            if abs(step - 1.0) < eps:
+                break
+        return h
+
+    def betainc(a, b, x):
+        if x <= 0.0:
+            return 0.0
+        if x >= 1.0:
+            return 1.0
+        front = _m.exp(_m.lgamma(a + b) - _m.lgamma(a) - _m.lgamma(b) + a * _m.log(x) + b * _m.log1p(-x))
+        if x < (a + 1.0) / (a + b + 2.0):
+            return front * betacf(a, b, x) / a
+        return 1.0 - front * betacf(b, a, 1.0 - x) / b
+
+    def one(t, df):
+        if pd.isna(t) or pd.isna(df) or df <= 0:
+            return None
+        t, df = float(t), float(df)
+        if _m.isinf(t):
+            return 0.0 if t > 0 else 1.0
+        tail = 0.5 * betainc(df / 2.0, 0.5, df / (df + t * t))
+        return tail if t > 0 else 1.0 - tail
+
+    def sf(t: pd.Series, df: pd.Series) -> pd.Series:
+        return pd.Series([one(a, b) for a, b in zip(t, df)], dtype="float64")
+    return sf
 
 
 def normal_sf(z) -> Column:
     """Upper tail of the standard normal as a Column (NULL stays NULL)."""
-    return _normal_sf_udf(F.col(z) if isinstance(z, str) else z)
+    udf = pandas_udf(_normal_sf_series(), DoubleType())
+    return udf(F.col(z) if isinstance(z, str) else z)
 
 
 def student_t_sf(t, df) -> Column:
     """Upper tail of Student's t as a Column (NULL stays NULL)."""
     c = (lambda x: F.col(x) if isinstance(x, str) else x)
-    return _student_t_sf_udf(c(t), c(df))
+    udf = pandas_udf(_student_t_sf_series(), DoubleType())
+    return udf(c(t), c(df))

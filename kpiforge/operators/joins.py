@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (grouping semantics), keeping one copy of the keys.
 
-    With no keys the right side must be a single row (a scalar table); it is
-    attached with a broadcast join, whose size is one row by construction.
+    With no keys the right side must be a scalar table (one row, or a few
+    rows bounded by parameters); it is attached with a broadcast join whose
+    size is bounded by construction.
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(F.broadcast(right))
+        return left.join(F.broadcast(right), how=how)
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])

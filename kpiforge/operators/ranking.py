@@ -5,7 +5,9 @@ aggregation buffer and an unpartitioned ``rank()`` sorts a whole column in
 one task.  Here values are first counted per (group, value), the counts are
 split into ordered buckets whose bounds come from an approximate quantile
 sketch, running counts are taken inside each bucket, and per-bucket offsets
-(a table of groups x buckets rows) are added back.  From the resulting exact
+(a table of groups x buckets rows) are added back.  The per-value count
+table is checkpointed once, so the several branches that read it stay
+small plans.  From the resulting exact
 "rows before this value" column we read linear and discrete quantiles and
 average ranks (midranks).
 """
@@ -18,8 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators.joins import join_keys
+from kpiforge.session import materialize
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
+# Count tables up to this many (group, value) rows are ranked with one window
+# per group: the whole table is then at most a few tens of MB, so even a group
+# holding all of it fits one task.  Larger tables take the bucketed path.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _value_filter(c):
@@ -45,12 +52,16 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     """Attach ``_before`` (rows with a smaller value in the group) and ``_n`` (group rows).
 
     ``counts`` has columns ``by + ['_v', '_cnt', ...]`` with one row per
-    (group, value).  Returns ``(ranked, bucket_table)``; the bucket table has
-    ``by + ['_b', '_bt', '_boff', '_n']``.
+    (group, value).  Returns ``(ranked, bucket_table, group_sizes)``; the
+    bucket table has ``by + ['_b', '_bt', '_boff', '_n']`` and the group sizes
+    ``by + ['_n']``.
     """
     by = list(by)
+    counts = materialize(counts)
+    if counts.count() <= SINGLE_TASK_ROWS:
+        return _rank_counts_small(counts, by)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 10_000).alias("_bounds"),
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 2_000).alias("_bounds"),
                                      F.sum("_cnt").alias("_n"))
     with_b = join_keys(counts, bounds, by).withColumn(
         "_b", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("_v")))).drop("_bounds")
@@ -61,7 +72,18 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     within = with_b.withColumn("_within", F.coalesce(F.sum("_cnt").over(w_v), F.lit(0)))
     ranked = join_keys(within, bucket_tab.select(*by, "_b", "_boff"), by + ["_b"]).withColumn(
         "_before", (F.col("_boff") + F.col("_within")).cast("long")).drop("_boff", "_within")
-    return ranked, bucket_tab
+    return ranked, bucket_tab, bounds.drop("_bounds")
+
+
+def _rank_counts_small(counts: DataFrame, by: list[str]):
+    """Ranking of a count table whose size was checked to be small (one bucket per group)."""
+    sizes = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
+    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_b", F.lit(0)).withColumn(
+        "_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("long"))
+    bucket_tab = sizes.select(*by, F.lit(0).alias("_b"), F.col("_n").alias("_bt"), F.lit(0).cast("long").alias("_boff"),
+                              "_n")
+    return ranked, bucket_tab, sizes
 
 
 def _values_at(ranked: DataFrame, bucket_tab: DataFrame, targets: DataFrame, by: list[str]) -> DataFrame:
@@ -85,8 +107,7 @@ def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | tup
     values give no rows.
     """
     by = list(by)
-    ranked, bucket_tab = rank_counts(count_values(df, value, by), by, buckets)
-    groups = bucket_tab.groupBy(*by).agg(F.first("_n").alias("_n"))
+    ranked, bucket_tab, groups = rank_counts(count_values(df, value, by), by, buckets)
     plist = F.array(*[F.lit(float(p)) for p in probs])
     tg = groups.select(*by, "_n", F.explode(plist).alias("p"))
     if method == "linear":
@@ -122,7 +143,7 @@ def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: lis
 
 def midranks(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Average 1-based rank of each distinct value (ties share the mean of their ranks) as ``_rank``."""
-    ranked, _ = rank_counts(counts, by, buckets)
+    ranked, _, _ = rank_counts(counts, by, buckets)
     return ranked.withColumn("_rank", F.col("_before").cast("double") + (F.col("_cnt").cast("double") + 1.0) / 2.0)
 
 

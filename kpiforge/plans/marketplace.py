@@ -539,12 +539,11 @@ def _funnel_flags(events: DataFrame, keys: list[str]) -> DataFrame:
         *[F.max(F.col("event_type") == e).alias(f"_{e}") for e in FUNNEL_EVENTS])
 
 
-def funnel_reach_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def funnel_reach(users: DataFrame, events: DataFrame, orders: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Independent distinct users at each step: registered, the four funnel events, buyers."""
-    users, events, orders = load_clean(spark, base_dir)
     flags = _funnel_flags(events.where(F.col("event_type").isin(FUNNEL_EVENTS)), ["user_id"])
     ev_counts = flags.agg(*[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS])
-    reg = registered_in(users).agg(F.count_distinct("user_id").alias("registered"))
+    reg = registered_in(users, year).agg(F.count_distinct("user_id").alias("registered"))
     buyers = orders.agg(F.count_distinct("user_id").alias("purchase"))
     one = join_keys(join_keys(reg, ev_counts, []), buyers, [])
     names = ["registered"] + FUNNEL_EVENTS + ["purchase"]
@@ -553,6 +552,11 @@ def funnel_reach_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return step_conversions(rows).select("step_no", "step", "users", "pct_of_previous", "pct_of_first")
 
 
+def funnel_reach_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    users, events, orders = load_clean(spark, base_dir)
+    return funnel_reach(users, events, orders)
+
+
 def funnel_depth_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose furthest funnel step reaches each step; buyers among funnel users as step 5."""
     _, events, orders = load_clean(spark, base_dir)

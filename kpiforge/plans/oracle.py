@@ -1,0 +1,3 @@
+"""Placeholder registry of reference SQL, filled per module."""
+
+REFERENCE_SQL: dict[str, str] = {}

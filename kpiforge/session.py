@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "kpiforge.output.dir"
+OUTPUT_CONF = "spark.kpiforge.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "kpiforge",
@@ -29,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -40,21 +42,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be on storage every executor can reach.  It is read from
-    the session and never invented here; callers that run without one (tests,
-    a laptop) set it before building jobs that cut lineage.
+    On a cluster the folder must be on storage every executor can reach and
+    is read from the session, never invented.  Only a local-mode session
+    without the setting (a laptop, a unit test) gets a fresh folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(value)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        value = tempfile.mkdtemp(prefix="kpiforge-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a derived table is read by several branches of one plan: the
+    lineage is cut, so the branches neither recompute nor copy the input plan,
+    and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
-    """Root folder for written tables: ``kpiforge.output.dir``, else under the checkpoint folder."""
+    """Root folder for written tables: ``spark.kpiforge.output.dir``, else under the checkpoint folder."""
     value = spark.conf.get(OUTPUT_CONF, None)
     if value:
         return value.rstrip("/")
