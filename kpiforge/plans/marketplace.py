@@ -259,11 +259,10 @@ def revenue_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Least-squares line of monthly commission revenue against month position 0..n-1."""
+    """Least-squares line of the monthly commission revenue (as reported, 2 places) against position 0..n-1."""
     from kpiforge.operators.stats import linear_trend
     _, _, orders = load_clean(spark, base_dir)
-    monthly = with_revenue(orders).groupBy(F.col("order_month").alias("month")).agg(F.sum("revenue").alias("revenue"))
-    fit = linear_trend(monthly, "revenue", "month")
+    fit = linear_trend(revenue_trend(orders).select("month", "revenue"), "revenue", "month")
     return fit.select("month", "x", "revenue", "fitted", "slope", "intercept")
 
 

@@ -26,6 +26,7 @@ from kpiforge.sources.tables import SCHEMAS
 EVENT_KEY = ["user_id", "event_time", "event_type", "product_id"]
 LINE_KEY = ["order_id", "product_id"]
 LATE_DAYS = 20                      # events may arrive this many days after they happened
+DAY_PARTITION = "part_day"          # partition column of the streamed tables (day of the event or order)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -40,27 +41,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_partitions(batch: DataFrame, target: str, key: list[str], order: list[str], partition: str) -> None:
-    """Merge cleaned rows into the partitioned table at ``target``: per key the row smallest in ``order`` wins.
+def merge_partitions(batch: DataFrame, target: str, key: list[str], order: list[str], day_of: str) -> None:
+    """Merge cleaned rows into the day-partitioned table at ``target``: per key the row smallest in ``order`` wins.
 
-    Only partitions present in the batch are read and rewritten.  The list
-    of those partition values is collected to the driver; it is bounded by
-    the number of partitions a batch touches, not by rows.
+    Every key lies in one day (the day of ``day_of``), so only the day
+    partitions present in the batch are read and rewritten; a late event
+    rewrites its day, not its month.  The list of touched days is collected
+    to the driver; it is bounded by the days a batch spans, not by rows.
     """
     spark = batch.sparkSession
-    parts = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not parts:
+    batch = batch.withColumn(DAY_PARTITION, F.to_date(day_of))
+    days = [r[0] for r in batch.select(DAY_PARTITION).distinct().collect()]
+    if not days:
         return
     rows = batch
     if _exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(partition).isin(parts)).select(*batch.columns)
+        current = spark.read.parquet(target).where(F.col(DAY_PARTITION).isin(days)).select(*batch.columns)
         rows = rows.unionByName(current)
     others = [c for c in batch.columns if c not in key and c not in order]
     merged = rows.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("_w")).select(
         *key, *[F.col(f"_w.{c}").alias(c) for c in order + others]).select(*batch.columns)
     merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
+     .partitionBy(DAY_PARTITION).parquet(target))
 
 
 def _run(query_builder, checkpoint: str):
@@ -78,7 +81,7 @@ def upsert_events(spark: SparkSession, source_dir: str, catalog: DataFrame, targ
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         cleaned = M.finish_events(M.dedup_events(batch), catalog)
-        merge_partitions(cleaned, target, EVENT_KEY, ["event_id"], "event_month")
+        merge_partitions(cleaned, target, EVENT_KEY, ["event_id"], "event_time")
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     cols = ["event_id", "user_id", "event_time", "event_type", "os", "device", "product_id", "product_name",
@@ -93,7 +96,7 @@ def upsert_purchases(spark: SparkSession, source_dir: str, catalog: DataFrame, t
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         cleaned = M.clean_purchases(batch, catalog, year)
-        merge_partitions(cleaned, target, LINE_KEY, ["user_id", "order_date"], "order_month")
+        merge_partitions(cleaned, target, LINE_KEY, ["user_id", "order_date"], "order_date")
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     cols = ["order_id", "user_id", "order_date", "product_id", "product_name", "category_name", "quantity",
