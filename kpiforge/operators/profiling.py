@@ -148,12 +148,15 @@ def id_format_profile(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 
 
 def payload_class(c: str, key: str = "os", long_after: int = 1000) -> Column:
-    """'null', 'empty', 'invalid', 'no_os', 'long' or 'ok' for a JSON payload; first match wins."""
-    keys = C.json_key_count(c)
-    valid = C.is_valid_json_object(c)
-    has_key = F.coalesce(F.map_contains_key(F.from_json(F.col(c), "map<string,string>"), key), F.lit(False))
-    return (F.when(F.col(c).isNull(), "null").when(valid & (keys == 0), "empty").when(~valid, "invalid")
-            .when(~has_key, f"no_{key}").when(F.length(c) > long_after, "long").otherwise("ok"))
+    """'null', 'empty', 'invalid', 'no_os', 'long' or 'ok' for a JSON payload; first match wins.
+
+    The payload is parsed once, as a map of its top-level keys; a payload
+    that does not parse as a JSON object gives a NULL map.
+    """
+    parsed = F.from_json(F.col(c), "map<string,string>")
+    return (F.when(F.col(c).isNull(), "null").when(parsed.isNull(), "invalid").when(F.size(parsed) == 0, "empty")
+            .when(~F.map_contains_key(parsed, key), f"no_{key}").when(F.length(c) > long_after, "long")
+            .otherwise("ok"))
 
 
 def multiplicity_profile(df: DataFrame, entity: str, value: str | None = None) -> DataFrame:

@@ -179,3 +179,12 @@ FLAG_MIN_SUPPORT_SQL = "WITH " + _DELIVERY_MART + ", " + _SELLER_MART + """
 SELECT 'delivery' AS mart, customer_state AS group_value, CAST(sum(total_orders) AS BIGINT) AS n,
   sum(total_orders) >= 20 AS supported FROM dm GROUP BY 2
 UNION ALL SELECT 'seller', seller_id, total_orders, total_orders >= 10 FROM sel"""
+
+MART_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql})) AS rows_written, '{header}' AS header"
+    for name, sql, header in [
+        ("delivery", DELIVERY_MART_SQL, "year,month,customer_state,total_orders,distinct_orders,late_orders,late_pct,"
+                                        "avg_delay_days,avg_delivery_days,avg_promised_days,avg_score"),
+        ("sales", SALES_MART_SQL, "year,month,customer_state,orders,revenue,aov,customers,revenue_per_customer"),
+        ("seller", SELLER_MART_SQL, "seller_id,seller_state,total_orders,distinct_orders,avg_score,negative,positive,"
+                                    "negative_rate,positive_rate")])

@@ -95,3 +95,9 @@ SELECT name,
   CASE WHEN funding_total_usd IS NULL THEN NULL WHEN a1 = a0 THEN 0.0 ELSE (funding_total_usd - a0) / (a1 - a0) END AS norm_funding_total_usd,
   CASE WHEN funding_rounds IS NULL THEN NULL WHEN r1 = r0 THEN 0.0 ELSE (funding_rounds - r0) / (r1 - r0) END AS norm_funding_rounds
 FROM fc, s"""
+
+FUNDING_STEP_COUNTS = "SELECT * FROM (WITH " + _CLEAN + """
+SELECT 'funding_clean' AS job, 0 AS i, 'input' AS step, (SELECT count(*) FROM startup_rounds) AS n
+UNION ALL SELECT 'funding_clean', 1, 'repeats', (SELECT count(*) FROM p)
+UNION ALL SELECT 'funding_clean', 2, 'null_or_zero_total', (SELECT count(*) FROM f)
+UNION ALL SELECT 'funding_clean', 3, 'undated', (SELECT count(*) FROM fc))"""

@@ -572,31 +572,35 @@ def funnel_depth_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def funnel_by_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reach funnel per acquisition channel and region (base: registered) and per device (base: active)."""
+    """Reach funnel per acquisition channel and region (base: registered) and per device (base: active).
+
+    As in the overall reach funnel every step counts independently: for a
+    channel or region, users of that segment with each funnel event, and its
+    buyers; for a device, users active on it, those with each funnel event
+    on it, and buyers among its users.
+    """
     users, events, orders = load_clean(spark, base_dir)
     fe = events.where(F.col("event_type").isin(FUNNEL_EVENTS))
-    user_flags = mark(_funnel_flags(fe, ["user_id"]), orders.select("user_id"), ["user_id"], "_purchase")
+    buyers = orders.select("user_id")
     seg_users = unpivot_columns(users.select("user_id", "registration_date", "acq_channel", "region"),
                                 ["user_id", "registration_date"], ["acq_channel", "region"], "dimension", "segment")
     seg_users = seg_users.where(F.col("segment").isNotNull())
-    base = (seg_users.where(C.year_range("registration_date", REPORT_YEAR)).groupBy("dimension", "segment")
-            .agg(F.count_distinct("user_id").alias("base")))
-    flagged = seg_users.select("user_id", "dimension", "segment").distinct().join(user_flags, "user_id")
-    steps = flagged.groupBy("dimension", "segment").agg(
-        *[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS], F.count_if("_purchase").alias("purchase"))
-    by_user_seg = join_keys(base, steps, ["dimension", "segment"], "full").withColumn("_base_name", F.lit("registered"))
+    flagged = mark(seg_users.join(_funnel_flags(fe, ["user_id"]), "user_id", "left"), buyers, ["user_id"], "_purchase")
+    by_user_seg = flagged.groupBy("dimension", "segment").agg(
+        F.count_if(C.year_range("registration_date", REPORT_YEAR)).alias("base"),
+        *[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS], F.count_if("_purchase").alias("purchase")
+    ).withColumn("_base_name", F.lit("registered"))
 
     dev = events.where(F.col("device").isNotNull())
     dev_users = dev.select("user_id", F.col("device").alias("segment")).distinct()
     dev_flags = _funnel_flags(dev.where(F.col("event_type").isin(FUNNEL_EVENTS)).withColumnRenamed("device", "segment"),
                               ["user_id", "segment"])
-    dev_rows = mark(dev_users.join(dev_flags, ["user_id", "segment"], "left"), orders.select("user_id"),
-                    ["user_id"], "_purchase")
+    dev_rows = mark(dev_users.join(dev_flags, ["user_id", "segment"], "left"), buyers, ["user_id"], "_purchase")
     by_device = dev_rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("base"), *[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS],
         F.count_if("_purchase").alias("purchase")).select(
         F.lit("device").alias("dimension"), "*").withColumn("_base_name", F.lit("active"))
-    wide = by_user_seg.unionByName(by_device).fillna(0, subset=["base", *FUNNEL_EVENTS, "purchase"])
+    wide = by_user_seg.unionByName(by_device)
     names = ["base"] + FUNNEL_EVENTS + ["purchase"]
     rows = unpivot_columns(wide, ["dimension", "segment", "_base_name"], names, "step", "users", cast="long")
     rows = rows.withColumn("step_no", F.array_position(F.array(*[F.lit(n) for n in names]), F.col("step")).cast("int"))

@@ -260,3 +260,80 @@ UNION ALL
 SELECT * FROM (
   SELECT 'buyers' AS measure, CAST(row_number() OVER (ORDER BY buyers DESC, product_id) AS INTEGER) AS rank,
          product_id, product_name, revenue, buyers FROM p) WHERE rank <= 10""")
+
+CONVERSION_RATES_SQL = with_clean(f"""
+, r AS (SELECT user_id, cohort_month, user_id IN (SELECT user_id FROM pu) AS paid FROM u WHERE {year_range('registration_date')})
+, months AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+, a AS (SELECT event_month AS month, count(DISTINCT user_id) AS n FROM ev GROUP BY 1)
+, p AS (SELECT order_month AS month, count(DISTINCT user_id) AS n FROM pu GROUP BY 1)
+, g AS (SELECT cohort_month AS month, count(*) AS n, count(*) FILTER (WHERE paid) AS k FROM r GROUP BY 1)
+, rows_ AS (
+  SELECT CAST(NULL AS DATE) AS month, (SELECT count(DISTINCT user_id) FROM ev) AS active_users,
+    (SELECT count(DISTINCT user_id) FROM pu) AS payers, (SELECT count(*) FROM r) AS registered,
+    (SELECT count(*) FILTER (WHERE paid) FROM r) AS registered_payers
+  UNION ALL
+  SELECT months.month, coalesce(a.n, 0), coalesce(p.n, 0), coalesce(g.n, 0), coalesce(g.k, 0)
+  FROM months LEFT JOIN a ON a.month = months.month LEFT JOIN p ON p.month = months.month
+  LEFT JOIN g ON g.month = months.month)
+SELECT month, active_users, payers, registered, registered_payers,
+  100.0 * payers / NULLIF(active_users, 0) AS from_active_pct,
+  100.0 * registered_payers / NULLIF(registered, 0) AS from_registered_pct,
+  100.0 * payers / NULLIF(active_users, 0) - 100.0 * registered_payers / NULLIF(registered, 0) AS gap_pts
+FROM rows_""")
+
+_FUNNEL_FLAGS = """bool_or(event_type = 'product_view') AS product_view, bool_or(event_type = 'add_to_cart') AS add_to_cart,
+  bool_or(event_type = 'checkout_start') AS checkout_start, bool_or(event_type = 'checkout_complete') AS checkout_complete"""
+_FUNNEL_COUNTS = """count(*) FILTER (WHERE product_view) AS product_view, count(*) FILTER (WHERE add_to_cart) AS add_to_cart,
+  count(*) FILTER (WHERE checkout_start) AS checkout_start, count(*) FILTER (WHERE checkout_complete) AS checkout_complete"""
+
+FUNNEL_BY_SEGMENT_SQL = with_clean(f"""
+, su AS (SELECT user_id, 'acq_channel' AS dimension, acq_channel AS segment, registration_date FROM u WHERE acq_channel IS NOT NULL
+         UNION ALL SELECT user_id, 'region', region, registration_date FROM u WHERE region IS NOT NULL)
+, fe AS (SELECT * FROM ev WHERE event_type IN ('product_view', 'add_to_cart', 'checkout_start', 'checkout_complete'))
+, fl AS (SELECT user_id, {_FUNNEL_FLAGS} FROM fe GROUP BY 1)
+, buy AS (SELECT DISTINCT user_id FROM pu)
+, us AS (SELECT su.*, fl.product_view, fl.add_to_cart, fl.checkout_start, fl.checkout_complete,
+           su.user_id IN (SELECT user_id FROM buy) AS purchase FROM su LEFT JOIN fl ON fl.user_id = su.user_id)
+, w1 AS (SELECT dimension, segment, 'registered' AS base_name,
+           count(*) FILTER (WHERE {year_range('registration_date')}) AS base, {_FUNNEL_COUNTS},
+           count(*) FILTER (WHERE purchase) AS purchase FROM us GROUP BY 1, 2)
+, dv AS (SELECT DISTINCT user_id, device AS segment FROM ev WHERE device IS NOT NULL)
+, dfl AS (SELECT user_id, device AS segment, {_FUNNEL_FLAGS} FROM fe WHERE device IS NOT NULL GROUP BY 1, 2)
+, dj AS (SELECT dv.*, dfl.product_view, dfl.add_to_cart, dfl.checkout_start, dfl.checkout_complete,
+           dv.user_id IN (SELECT user_id FROM buy) AS purchase
+         FROM dv LEFT JOIN dfl ON dfl.user_id = dv.user_id AND dfl.segment = dv.segment)
+, w2 AS (SELECT 'device' AS dimension, segment, 'active' AS base_name, count(*) AS base, {_FUNNEL_COUNTS},
+           count(*) FILTER (WHERE purchase) AS purchase FROM dj GROUP BY 2)
+, w AS (SELECT * FROM w1 UNION ALL SELECT * FROM w2)
+, s AS (SELECT dimension, segment, 1 AS step_no, base_name AS step, base AS users FROM w
+        UNION ALL SELECT dimension, segment, 2, 'product_view', product_view FROM w
+        UNION ALL SELECT dimension, segment, 3, 'add_to_cart', add_to_cart FROM w
+        UNION ALL SELECT dimension, segment, 4, 'checkout_start', checkout_start FROM w
+        UNION ALL SELECT dimension, segment, 5, 'checkout_complete', checkout_complete FROM w
+        UNION ALL SELECT dimension, segment, 6, 'purchase', purchase FROM w)
+, l AS (SELECT *, lag(users) OVER (PARTITION BY dimension, segment ORDER BY step_no) AS prev,
+          first_value(users) OVER (PARTITION BY dimension, segment ORDER BY step_no) AS first FROM s)
+SELECT dimension, segment, CAST(step_no AS INTEGER) AS step_no, step, CAST(users AS BIGINT) AS users,
+  CASE WHEN step_no = 1 THEN 100.0 ELSE coalesce({pct('users', 'prev')}, 0.0) END AS pct_of_previous,
+  coalesce({pct('users', 'first')}, 0.0) AS pct_of_first
+FROM l""")
+
+LINEAR_TREND_SQL = with_clean(f"""
+, m AS (SELECT order_month AS month, {round2('sum(total_price * 0.05)')} AS revenue FROM pu GROUP BY 1)
+, x AS (SELECT month, CAST(row_number() OVER (ORDER BY month) - 1 AS INTEGER) AS x, revenue FROM m)
+, f AS (SELECT regr_slope(revenue, x) AS slope, regr_intercept(revenue, x) AS intercept FROM x)
+SELECT month, x, revenue, intercept + slope * x AS fitted, slope, intercept FROM x, f""")
+
+EVENTS_STREAM_UPSERT_SQL = EVENTS_CLEAN
+PURCHASES_STREAM_UPSERT_SQL = PURCHASES_CLEAN
+LIVE_ACTIVE_USERS_SQL = with_clean("""
+SELECT CAST(event_time AS DATE) AS day, count(DISTINCT user_id) AS active_users FROM ev GROUP BY 1""")
+
+_REFRESHED = [("app_users_clean", APP_USERS_CLEAN_SQL), ("app_events_clean", APP_EVENTS_CLEAN_SQL),
+              ("purchases_clean", PURCHASES_CLEAN_SQL), ("active_users", ACTIVE_USERS_SQL),
+              ("arpu_by_month", ARPU_BY_MONTH_SQL), ("retention_weekly", RETENTION_WEEKLY_SQL),
+              ("cac_by_cohort", CAC_BY_COHORT_SQL), ("cumulative_ltv", CUMULATIVE_LTV_SQL),
+              ("segment_scorecard", SEGMENT_SCORECARD_SQL), ("funnel_reach", FUNNEL_REACH_SQL)]
+
+MARKETPLACE_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_written" for name, sql in _REFRESHED)

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the data-quality and profiling jobs, with their registered defaults."""
 
-from kpiforge.plans.sql_fragments import pct, trim
+from kpiforge.plans.funding_sql import FUNDING_STEP_COUNTS
+from kpiforge.plans.sql_fragments import pct, trim, year_range
 from kpiforge.sources.tables import SCHEMAS
 
 _SR = SCHEMAS["startup_rounds"]
@@ -141,3 +142,21 @@ q AS (SELECT settlement_type, quantile_cont(last_price, 0.25) AS q1, quantile_co
 SELECT a.id, a.settlement_type,
   CASE WHEN a.last_price BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) THEN a.last_price END AS last_price
 FROM a LEFT JOIN q ON q.settlement_type IS NOT DISTINCT FROM a.settlement_type"""
+
+ATTRITION_REPORT_SQL = f"""
+WITH c AS (
+  SELECT 'app_events_clean' AS job, 0 AS i, 'input' AS step, (SELECT count(*) FROM app_events) AS n
+  UNION ALL SELECT 'app_events_clean', 1, 'year_filter', (SELECT count(*) FROM app_events WHERE {year_range('event_time')})
+  UNION ALL SELECT 'app_events_clean', 2, 'load_test_account',
+    (SELECT count(*) FROM app_events WHERE {year_range('event_time')} AND user_id <> 777)
+  UNION ALL SELECT 'app_events_clean', 3, 'repeats', (SELECT count(*) FROM (SELECT DISTINCT user_id, event_time, event_type,
+    product_id FROM app_events WHERE {year_range('event_time')} AND user_id <> 777))
+  UNION ALL SELECT 'purchases_clean', 0, 'input', (SELECT count(*) FROM purchases)
+  UNION ALL SELECT 'purchases_clean', 1, 'year_filter', (SELECT count(*) FROM purchases WHERE {year_range('order_date')})
+  UNION ALL SELECT 'purchases_clean', 2, 'repeats',
+    (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM purchases WHERE {year_range('order_date')}))
+  UNION ALL {FUNDING_STEP_COUNTS}),
+l AS (SELECT *, lag(n) OVER (PARTITION BY job ORDER BY i) AS before FROM c)
+SELECT job, CAST(i AS INTEGER) AS step_no, step, before AS rows_before, n AS rows_after, before - n AS removed,
+  {pct('before - n', 'before')} AS removed_pct
+FROM l WHERE i > 0"""

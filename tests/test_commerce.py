@@ -30,6 +30,7 @@ CASES = [
     ("anomalous_cells", K.anomalous_cells_report, S.ANOMALOUS_CELLS_SQL),
     ("threshold_alerts", K.threshold_alerts_report, S.THRESHOLD_ALERTS_SQL),
     ("flag_min_support", K.flag_min_support_report, S.FLAG_MIN_SUPPORT_SQL),
+    ("mart_extracts", K.mart_extracts_report, S.MART_EXTRACTS_SQL),
 ]
 
 
@@ -59,3 +60,28 @@ def test_pooled_shares_and_tiers(spark, sf001):
     assert abs(shares - 100.0) <= 0.06
     tiers = {r.tier for r in K.seller_tiers_report(spark, sf001).collect()}
     assert tiers <= {"insufficient", "excellent", "good", "average", "problematic"}
+
+
+def test_delay_score_relation_matches_direct_statistics(spark, data_root):
+    import os
+    sf001 = os.path.join(data_root, "sf0.1")
+    import math
+    rows = K.delay_score_relation_report(spark, sf001).collect()
+    xs = [r.mean_late_pct for r in rows]
+    ys = [r.mean_score for r in rows]
+    n = len(rows)
+    if n < 3:
+        pytest.skip("too few states with enough orders at this scale")
+
+    def pearson(a, b):
+        ma, mb = sum(a) / n, sum(b) / n
+        cov = sum((x - ma) * (y - mb) for x, y in zip(a, b))
+        return cov / math.sqrt(sum((x - ma) ** 2 for x in a) * sum((y - mb) ** 2 for y in b))
+
+    def ranks(a):
+        s = sorted(a)
+        return [(s.index(v) + 1 + len(s) - s[::-1].index(v)) / 2.0 for v in a]
+
+    assert math.isclose(rows[0].pearson_r, pearson(xs, ys), rel_tol=1e-9)
+    assert math.isclose(rows[0].spearman_rho, pearson(ranks(xs), ranks(ys)), rel_tol=1e-9)
+    assert rows[0].states == n

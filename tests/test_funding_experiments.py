@@ -77,3 +77,30 @@ def test_student_t_tail_known_values():
     assert math.isclose(student_t_sf_scalar(2.042272456301, 30), 0.025, rel_tol=1e-7)
     assert math.isclose(student_t_sf_scalar(1.0, 1), 0.25, rel_tol=1e-12)
     assert math.isclose(student_t_sf_scalar(-1.0, 1), 0.75, rel_tol=1e-12)
+
+
+def test_bonus_tests_match_direct_computation(spark, sf001):
+    from kpiforge.functions.distributions import normal_sf_scalar
+    m = X.experiment_user_metrics_report(spark, sf001).collect()
+    a = [r.revenue for r in m if r.arm == "A"]
+    b = [r.revenue for r in m if r.arm == "B"]
+    got = X.bonus_test_revenue_tests_report(spark, sf001).first()
+    n1, n2 = len(b), len(a)
+    m1, m2 = sum(b) / n1, sum(a) / n2
+    v1 = sum((x - m1) ** 2 for x in b) / (n1 - 1)
+    v2 = sum((x - m2) ** 2 for x in a) / (n2 - 1)
+    t = (m1 - m2) / math.sqrt(v1 / n1 + v2 / n2)
+    assert math.isclose(got.welch_t, t, rel_tol=1e-9)
+    allv = sorted(b + a)
+    rank = {}
+    for v in set(allv):
+        first = allv.index(v)
+        rank[v] = first + (allv.count(v) + 1) / 2.0
+    u = sum(rank[x] for x in b) - n1 * (n1 + 1) / 2
+    ties = sum(allv.count(v) ** 3 - allv.count(v) for v in set(allv))
+    n = n1 + n2
+    sigma = math.sqrt(n1 * n2 / 12.0 * ((n + 1) - ties / (n * (n - 1))))
+    assert math.isclose(got.mw_u, u, rel_tol=1e-12)
+    assert math.isclose(got.mw_p, normal_sf_scalar((u - n1 * n2 / 2 - 0.5) / sigma), rel_tol=1e-9)
+    z = X.bonus_test_ztest_report(spark, sf001).where("scope = 'all'").first()
+    assert (z.n_a, z.n_b) == (n2, n1)

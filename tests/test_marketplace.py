@@ -39,6 +39,9 @@ CASES = [
     ("first_touch_scorecard", M.first_touch_scorecard_report, S.FIRST_TOUCH_SCORECARD_SQL),
     ("category_scorecard", M.category_scorecard_report, S.CATEGORY_SCORECARD_SQL),
     ("top_products", M.top_products_report, S.TOP_PRODUCTS_SQL),
+    ("conversion_rates", M.conversion_rates_report, S.CONVERSION_RATES_SQL),
+    ("funnel_by_segment", M.funnel_by_segment_report, S.FUNNEL_BY_SEGMENT_SQL),
+    ("linear_trend", M.linear_trend_report, S.LINEAR_TREND_SQL),
 ]
 
 

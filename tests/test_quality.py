@@ -28,6 +28,7 @@ CASES = [
     ("histogram", Q.histogram_report, QS.HISTOGRAM_SQL),
     ("box_summary", Q.box_summary_report, QS.BOX_SUMMARY_SQL),
     ("mask_iqr_outliers", Q.mask_iqr_outliers_report, QS.MASK_IQR_OUTLIERS_SQL),
+    ("attrition_report", Q.attrition_report, QS.ATTRITION_REPORT_SQL),
 ]
 
 
