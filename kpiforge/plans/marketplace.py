@@ -79,7 +79,11 @@ def finish_events(ev: DataFrame, catalog: DataFrame) -> DataFrame:
     p = C.json_struct("event_params", ["os", "device"])
     ev = ev.withColumn("_p", p)
     names = catalog.select("product_id", "product_name")
-    out = ev.join(names, "product_id", "left")
+    # Most events carry no product; only product events meet the catalogue, so NULL keys
+    # never pile into one join partition.
+    with_product = ev.where(F.col("product_id").isNotNull()).join(names, "product_id", "left")
+    without = ev.where(F.col("product_id").isNull()).withColumn("product_name", F.lit(None).cast("string"))
+    out = with_product.unionByName(without)
     return out.select(
         "event_id", "user_id", "event_time", "event_type",
         F.lower(C.trim_ws(F.col("_p.os"))).alias("os"), F.lower(C.trim_ws(F.col("_p.device"))).alias("device"),
@@ -153,8 +157,9 @@ def user_days(events: DataFrame) -> DataFrame:
 def active_users(events: DataFrame) -> DataFrame:
     """Distinct active users per day, Monday week and month, as (grain, period_start, active_users).
 
-    Events are first reduced to distinct (user, day) pairs; weeks and months
-    are counted from those pairs, so the raw log is shuffled once.
+    Each grain is a two-phase distinct count: the map side drops repeated
+    (period, user) pairs before anything is shuffled, so a heavy user costs
+    one row per period and task.  Only two columns of the log are read.
     """
     ud = user_days(events)
     parts = []
@@ -374,29 +379,30 @@ def cohort_sizes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.groupBy("cohort_month").agg(F.count_distinct("user_id").alias("users"))
 
 
-def retention_weekly(users: DataFrame, events: DataFrame, weeks: int = 5) -> DataFrame:
-    """Percent of each registration month active on elapsed days 7(k-1)..7(k-1)+6, weeks 2..``weeks``.
+def retention_weekly(users: DataFrame, events: DataFrame, weeks: int = 5, by: str = "cohort_month") -> DataFrame:
+    """Percent of each group active on elapsed days 7(k-1)..7(k-1)+6, weeks 2..``weeks``.
 
-    Week 1 is fixed at 100.  Elapsed days are whole 24-hour days, floored.
-    Cohorts with no returners keep rows with 0.  ``is_observable`` tells
-    whether every member's window had ended by the last event in the data.
+    Groups are registration months by default (``by`` may be any user
+    column, e.g. the acquisition channel).  Week 1 is fixed at 100.  Elapsed
+    days are whole 24-hour days, floored.  Groups with no returners keep rows
+    with 0.  ``is_observable`` tells whether every member's window had ended
+    by the last event in the data.
     """
-    cohort = users.select("user_id", "cohort_month", "registration_date")
-    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"),
-                                               F.max("registration_date").alias("_last_reg"))
+    cohort = users.where(F.col(by).isNotNull()).select("user_id", by, "registration_date")
+    sizes = cohort.groupBy(by).agg(F.count(F.lit(1)).alias("_size"), F.max("registration_date").alias("_last_reg"))
     joined = events.select("user_id", "event_time").join(cohort, "user_id")
     days = C.elapsed_days("registration_date", "event_time", "floor")
-    active = (joined.select("user_id", "cohort_month", (F.floor(days / 7) + 1).cast("int").alias("week"))
+    active = (joined.select("user_id", by, (F.floor(days / 7) + 1).cast("int").alias("week"))
               .where((F.col("week") >= 2) & (F.col("week") <= weeks))
-              .groupBy("cohort_month", "week").agg(F.count_distinct("user_id").alias("_active")))
+              .groupBy(by, "week").agg(F.count_distinct("user_id").alias("_active")))
     last_event = events.agg(F.max("event_time").alias("_last_event"))
     grid = sizes.select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
     grid = join_keys(grid, last_event, [])
-    out = grid.join(active, ["cohort_month", "week"], "left")
+    out = grid.join(active, [by, "week"], "left")
     users_col = F.when(F.col("week") == 1, F.col("_size")).otherwise(F.coalesce(F.col("_active"), F.lit(0)))
     window_end = F.timestamp_add("DAY", (F.col("week") - 1) * 7 + 6, F.col("_last_reg"))
     return out.select(
-        "cohort_month", F.col("week").cast("int").alias("week"), users_col.cast("long").alias("users"),
+        by, F.col("week").cast("int").alias("week"), users_col.cast("long").alias("users"),
         F.when(F.col("week") == 1, F.lit(100.0)).otherwise(C.pct(users_col, "_size")).alias("retention_pct"),
         F.coalesce(window_end <= F.col("_last_event"), F.lit(False)).alias("is_observable"))
 
@@ -406,6 +412,22 @@ def retention_weekly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention_weekly(registered_in(users), events)
 
 
+def retention_by_channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly retention of users registered in the year, per acquisition channel."""
+    users, events, _ = load_clean(spark, base_dir)
+    return retention_weekly(registered_in(users), events, by="acq_channel")
+
+
+def repeat_purchase_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-order month: payers, payers with two or more distinct orders, and their share (2 places)."""
+    _, _, orders = load_clean(spark, base_dir)
+    per_user = orders.groupBy("user_id").agg(F.min("order_date").alias("_first"),
+                                             F.count_distinct("order_id").alias("_orders"))
+    per = per_user.groupBy(C.month_start("_first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("payers"), F.count_if(F.col("_orders") >= 2).alias("repeat_payers"))
+    return per.withColumn("repeat_pct", C.pct("repeat_payers", "payers"))
+
+
 def months_between_starts(later, earlier):
     return (12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)).cast("int")
 

@@ -337,3 +337,24 @@ _REFRESHED = [("app_users_clean", APP_USERS_CLEAN_SQL), ("app_events_clean", APP
 
 MARKETPLACE_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_written" for name, sql in _REFRESHED)
+
+RETENTION_BY_CHANNEL_SQL = with_clean(f"""
+, c AS (SELECT user_id, registration_date, acq_channel FROM u WHERE {year_range('registration_date')} AND acq_channel IS NOT NULL)
+, sz AS (SELECT acq_channel, count(*) AS size, max(registration_date) AS last_reg FROM c GROUP BY 1)
+, le AS (SELECT max(event_time) AS last_event FROM ev)
+, a AS (SELECT c.acq_channel,
+          CAST(floor(floor((epoch_us(e.event_time) - epoch_us(c.registration_date)) / 86400000000.0) / 7) + 1 AS INTEGER) AS week,
+          count(DISTINCT c.user_id) AS active
+        FROM ev e JOIN c ON e.user_id = c.user_id GROUP BY 1, 2)
+, g AS (SELECT acq_channel, size, last_reg, w.week FROM sz, (SELECT unnest([1, 2, 3, 4, 5]) AS week) w)
+SELECT g.acq_channel, CAST(g.week AS INTEGER) AS week,
+  CAST(CASE WHEN g.week = 1 THEN g.size ELSE coalesce(a.active, 0) END AS BIGINT) AS users,
+  CASE WHEN g.week = 1 THEN 100.0 ELSE {pct('coalesce(a.active, 0)', 'g.size')} END AS retention_pct,
+  coalesce(g.last_reg + to_days(CAST((g.week - 1) * 7 + 6 AS INTEGER)) <= le.last_event, false) AS is_observable
+FROM g LEFT JOIN a ON a.acq_channel = g.acq_channel AND a.week = g.week CROSS JOIN le""")
+
+REPEAT_PURCHASE_RATE_SQL = with_clean(f"""
+, pu1 AS (SELECT user_id, min(order_date) AS first, count(DISTINCT order_id) AS n FROM pu GROUP BY 1)
+SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS payers,
+  count(*) FILTER (WHERE n >= 2) AS repeat_payers, {pct('count(*) FILTER (WHERE n >= 2)', 'count(*)')} AS repeat_pct
+FROM pu1 GROUP BY 1""")

@@ -42,6 +42,8 @@ CASES = [
     ("conversion_rates", M.conversion_rates_report, S.CONVERSION_RATES_SQL),
     ("funnel_by_segment", M.funnel_by_segment_report, S.FUNNEL_BY_SEGMENT_SQL),
     ("linear_trend", M.linear_trend_report, S.LINEAR_TREND_SQL),
+    ("retention_by_channel", M.retention_by_channel_report, S.RETENTION_BY_CHANNEL_SQL),
+    ("repeat_purchase_rate", M.repeat_purchase_rate_report, S.REPEAT_PURCHASE_RATE_SQL),
 ]
 
 
