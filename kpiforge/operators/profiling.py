@@ -150,12 +150,12 @@ def id_format_profile(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 def payload_class(c: str, key: str = "os", long_after: int = 1000) -> Column:
     """'null', 'empty', 'invalid', 'no_os', 'long' or 'ok' for a JSON payload; first match wins.
 
-    The payload is parsed once, as a map of its top-level keys; a payload
-    that does not parse as a JSON object gives a NULL map.
+    Only the top-level keys are extracted (``json_object_keys`` is NULL for
+    text that is not a JSON object), which is cheaper than parsing values.
     """
-    parsed = F.from_json(F.col(c), "map<string,string>")
-    return (F.when(F.col(c).isNull(), "null").when(parsed.isNull(), "invalid").when(F.size(parsed) == 0, "empty")
-            .when(~F.map_contains_key(parsed, key), f"no_{key}").when(F.length(c) > long_after, "long")
+    keys = F.json_object_keys(F.col(c))
+    return (F.when(F.col(c).isNull(), "null").when(keys.isNull(), "invalid").when(F.size(keys) == 0, "empty")
+            .when(~F.array_contains(keys, key), f"no_{key}").when(F.length(c) > long_after, "long")
             .otherwise("ok"))
 
 
