@@ -27,6 +27,8 @@ DEFAULT_BUCKETS = 32
 # per group: the whole table is then at most a few tens of MB, so even a group
 # holding all of it fits one task.  Larger tables take the bucketed path.
 SINGLE_TASK_ROWS = 1_000_000
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4_096
 
 
 def _value_filter(c):
@@ -58,13 +60,17 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     """
     by = list(by)
     counts = materialize(counts)
-    if counts.count() <= SINGLE_TASK_ROWS:
+    rows = counts.count()
+    if rows <= SINGLE_TASK_ROWS:
         return _rank_counts_small(counts, by)
+    # enough buckets that even a group holding every value keeps ~ROWS_PER_BUCKET values per window task
+    buckets = int(min(MAX_BUCKETS, max(buckets, math.ceil(rows / ROWS_PER_BUCKET))))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, 2_000).alias("_bounds"),
+    accuracy = max(2_000, 10 * buckets)
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, accuracy).alias("_bounds"),
                                      F.sum("_cnt").alias("_n"))
     with_b = join_keys(counts, bounds, by).withColumn(
-        "_b", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("_v")))).drop("_bounds")
+        "_b", _bucket_of(F.col("_bounds"), F.col("_v"), buckets)).drop("_bounds")
     bucket_tot = with_b.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bt"), F.first("_n").alias("_n"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_tab = bucket_tot.withColumn("_boff", F.coalesce(F.sum("_bt").over(w_b), F.lit(0)).cast("long"))
@@ -75,6 +81,20 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     return ranked, bucket_tab, bounds.drop("_bounds")
 
 
+def _bucket_of(bounds, v, buckets: int):
+    """Number of bucket bounds below ``v`` (the bucket index), by binary search over the sorted bounds.
+
+    A linear scan of thousands of bounds per value would dominate the cost;
+    the search takes log2(buckets) comparisons, unrolled into the expression.
+    """
+    lo, hi = F.lit(0), F.lit(buckets - 1)
+    for _ in range(max(1, math.ceil(math.log2(buckets)))):
+        mid = ((lo + hi) / 2).cast("int")
+        below = F.coalesce(F.try_element_at(bounds, mid + 1) < v, F.lit(False))
+        lo, hi = F.when(below & (lo < hi), mid + 1).otherwise(lo), F.when(~below & (lo < hi), mid).otherwise(hi)
+    return lo
+
+
 def _rank_counts_small(counts: DataFrame, by: list[str]):
     """Ranking of a count table whose size was checked to be small (one bucket per group)."""
     sizes = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))

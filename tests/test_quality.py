@@ -49,9 +49,11 @@ def _brute_linear(vals, p):
     return s[lo] + (h - lo) * (s[hi] - s[lo])
 
 
-@pytest.mark.parametrize("single_task_rows", [R.SINGLE_TASK_ROWS, 0], ids=["one_window", "bucketed"])
-def test_exact_quantiles_both_paths(spark, monkeypatch, single_task_rows):
+@pytest.mark.parametrize("single_task_rows,rows_per_bucket", [(R.SINGLE_TASK_ROWS, R.ROWS_PER_BUCKET), (0, R.ROWS_PER_BUCKET),
+                                                           (0, 2)], ids=["one_window", "bucketed", "many_buckets"])
+def test_exact_quantiles_both_paths(spark, monkeypatch, single_task_rows, rows_per_bucket):
     monkeypatch.setattr(R, "SINGLE_TASK_ROWS", single_task_rows)
+    monkeypatch.setattr(R, "ROWS_PER_BUCKET", rows_per_bucket)
     # a hot group holding most rows, many ties, a NULL group and NULL/NaN values
     rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i)) for i in range(7)]
     rows += [(None, 5.0), (None, 1.0), ("cold", None), ("cold", float("nan"))]
