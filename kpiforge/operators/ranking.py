@@ -69,8 +69,10 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     accuracy = max(2_000, 10 * buckets)
     bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, accuracy).alias("_bounds"),
                                      F.sum("_cnt").alias("_n"))
+    stride = max(1, math.isqrt(buckets))
+    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda x, i: (i + 1) % stride == 0))
     with_b = join_keys(counts, bounds, by).withColumn(
-        "_b", _bucket_of(F.col("_bounds"), F.col("_v"), buckets)).drop("_bounds")
+        "_b", _bucket_of(F.col("_bounds"), F.col("_coarse"), F.col("_v"), stride)).drop("_bounds", "_coarse")
     bucket_tot = with_b.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bt"), F.first("_n").alias("_n"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_tab = bucket_tot.withColumn("_boff", F.coalesce(F.sum("_bt").over(w_b), F.lit(0)).cast("long"))
@@ -78,21 +80,19 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DE
     within = with_b.withColumn("_within", F.coalesce(F.sum("_cnt").over(w_v), F.lit(0)))
     ranked = join_keys(within, bucket_tab.select(*by, "_b", "_boff"), by + ["_b"]).withColumn(
         "_before", (F.col("_boff") + F.col("_within")).cast("long")).drop("_boff", "_within")
-    return ranked, bucket_tab, bounds.drop("_bounds")
+    return ranked, bucket_tab, bounds.drop("_bounds", "_coarse")
 
 
-def _bucket_of(bounds, v, buckets: int):
-    """Number of bucket bounds below ``v`` (the bucket index), by binary search over the sorted bounds.
+def _bucket_of(bounds, coarse, v, stride: int):
+    """Number of sorted bucket bounds below ``v``, found with two short scans.
 
-    A linear scan of thousands of bounds per value would dominate the cost;
-    the search takes log2(buckets) comparisons, unrolled into the expression.
+    ``coarse`` holds every ``stride``-th bound, so the first scan finds the
+    block and the second scans one block: about 2 * sqrt(buckets)
+    comparisons per value instead of one per bound.
     """
-    lo, hi = F.lit(0), F.lit(buckets - 1)
-    for _ in range(max(1, math.ceil(math.log2(buckets)))):
-        mid = ((lo + hi) / 2).cast("int")
-        below = F.coalesce(F.try_element_at(bounds, mid + 1) < v, F.lit(False))
-        lo, hi = F.when(below & (lo < hi), mid + 1).otherwise(lo), F.when(~below & (lo < hi), mid).otherwise(hi)
-    return lo
+    c = F.size(F.filter(coarse, lambda x: x < v))
+    block = F.slice(bounds, c * stride + 1, stride)
+    return c * stride + F.size(F.filter(block, lambda x: x < v))
 
 
 def _rank_counts_small(counts: DataFrame, by: list[str]):
