@@ -51,7 +51,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         value = tempfile.mkdtemp(prefix="kpiforge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value
