@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", replace_partitions_only: bool = False) -> DataFrame:
     """Write ``df`` to ``path`` (overwrite) and return a DataFrame reading it back.
 
-    With ``partition_by`` and dynamic partition overwrite enabled only the
-    partitions present in ``df`` are replaced.
+    The whole table is replaced, whatever the session's partition overwrite
+    mode; with ``replace_partitions_only`` only the partitions present in
+    ``df`` are replaced (for incremental loads).
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    mode = "dynamic" if replace_partitions_only else "static"
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
