@@ -19,10 +19,21 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """Top ``k`` rows per group for aggregated inputs (one row per item) via a partitioned rank."""
+def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_col: str = "rank",
+                    slices: int = 64) -> DataFrame:
+    """Top ``k`` rows per group, ranked 1..k, without a whole group in one task.
+
+    Rows are first spread over ``slices`` hash slices of each group and every
+    slice keeps its own best ``k``; the final rank then sees at most
+    ``k * slices`` rows per group, however large the group.  ``order`` should
+    be total (end with a unique column) for a deterministic result.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices))
+    w_slice = Window.partitionBy(group, "__slice").orderBy(*order)
+    best = (df.withColumn("__slice", spread).withColumn("__r", F.row_number().over(w_slice))
+            .where(F.col("__r") <= k).drop("__slice", "__r"))
     w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+    return best.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
 def with_share(df: DataFrame, value: str, out: str, by: list[str] | tuple = (), digits: int | None = 2) -> DataFrame:

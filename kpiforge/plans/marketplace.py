@@ -488,8 +488,11 @@ def cumulative_ltv(orders: DataFrame, bucket_days: int = 30) -> DataFrame:
     Age = floor(whole days since the first order / 30) + 1.  Every age from 1
     to the cohort's oldest is present; an overall row set has cohort NULL.
     """
-    firsts = first_orders(orders)
-    lines = with_revenue(orders).select("user_id", "order_date", "revenue").join(firsts, "user_id")
+    # one row per (payer, order time) before meeting the per-payer first order: a heavy buyer's
+    # lines are summed map-side instead of crossing the join one by one
+    per_order = with_revenue(orders).groupBy("user_id", "order_date").agg(F.sum("revenue").alias("revenue"))
+    firsts = first_orders(per_order)
+    lines = per_order.join(firsts, "user_id")
     age = (F.floor(C.elapsed_days("_first", "order_date", "floor") / bucket_days) + 1).cast("int")
     per_age = lines.groupBy("_cohort", age.alias("age")).agg(F.sum("revenue").alias("_rev"))
     payers = firsts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("payers"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions import columns as C
 from kpiforge.operators import cleaning as CL
 from kpiforge.operators.joins import join_keys, mark
-from kpiforge.operators.reshape import step_conversions, top_k
+from kpiforge.operators.reshape import step_conversions, top_k, top_k_per_group
 
 
 def test_title_case_and_trim_match_python(spark):
@@ -76,6 +76,21 @@ def test_top_k_ranks_with_tie_break(spark):
     assert got == [(1, "c"), (2, "a"), (3, "b")]
 
 
+
+def test_top_k_per_group_matches_brute_force_on_a_hot_group(spark):
+    # one group holds most rows, another a handful, a third fewer rows than k; NULL values and ties included
+    rows = [("hot", i, float(i % 97) if i % 11 else None) for i in range(3000)]
+    rows += [("warm", i, float(i % 5)) for i in range(12)] + [("cold", 0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    order = [F.desc_nulls_last("v"), F.asc("id")]
+    got = sorted((r.g, r["rank"], r.id) for r in top_k_per_group(df, "g", order, 4, slices=7).collect())
+    want = []
+    for g in ("hot", "warm", "cold"):
+        members = sorted((r for r in rows if r[0] == g),
+                         key=lambda r: (r[2] is None, -(r[2] or 0.0), r[1]))
+        want += [(g, i + 1, r[1]) for i, r in enumerate(members[:4])]
+    assert got == sorted(want)
+
 def test_label_spine_keeps_absent_labels(spark):
     df = spark.createDataFrame([("high", 3)], "tier string, n int")
     got = [(r.tier, r.n) for r in CL.with_all_labels(df, "tier", ["low", "medium", "high", "critical"]).collect()]
