@@ -516,6 +516,49 @@ def cumulative_ltv_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return cumulative_ltv(orders)
 
 
+
+def cohort_ltv_matrix(users: DataFrame, orders: DataFrame, budgets: DataFrame, year: int = REPORT_YEAR,
+                      bucket_days: int = 30) -> DataFrame:
+    """Cumulative revenue by registration month and 30-day age since registration, next to that month's CAC.
+
+    The cohort is every account registered in ``year``; age = floor(whole
+    days from registration to the order / 30) + 1, with an order stamped
+    before its registration counted at age 1.  Each cohort gets every age
+    from 1 to its oldest order (age 1 alone when nobody paid).  ``payers``
+    are the cohort's accounts with an order in the year, the same base as
+    the acquisition cost, so ``ltv_per_payer / cac`` compares like with like.
+    """
+    cohort = registered_in(users, year).select("user_id", "registration_date", "cohort_month")
+    # order lines summed per (account, order time) map-side before they meet the accounts
+    per_order = with_revenue(orders).groupBy("user_id", "order_date").agg(F.sum("revenue").alias("revenue"))
+    lines = per_order.join(cohort, "user_id")
+    days = F.greatest(C.elapsed_days("registration_date", "order_date", "floor"), F.lit(0))
+    per_age = lines.groupBy("cohort_month", (F.floor(days / bucket_days) + 1).cast("int").alias("age")).agg(
+        F.sum("revenue").alias("_rev"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    payers = lines.select("cohort_month", "user_id").distinct().groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("payers"))
+    max_age = per_age.groupBy("cohort_month").agg(F.max("age").alias("_max"))
+    heads = join_keys(join_keys(join_keys(sizes, payers, ["cohort_month"], "left"), max_age, ["cohort_month"], "left"),
+                      monthly_budget(budgets), ["cohort_month"], "left")
+    grid = heads.select("cohort_month", "cohort_users", F.coalesce("payers", F.lit(0)).alias("payers"), "budget",
+                        F.explode(F.sequence(F.lit(1), F.coalesce("_max", F.lit(1)))).alias("age"))
+    filled = join_keys(grid, per_age, ["cohort_month", "age"], "left")
+    w = Window.partitionBy("cohort_month").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = F.sum(F.coalesce(F.col("_rev"), F.lit(0.0))).over(w)
+    out = filled.select("cohort_month", F.col("age").cast("int").alias("age"),
+                        F.col("cohort_users").cast("long").alias("cohort_users"),
+                        F.col("payers").cast("long").alias("payers"), "budget",
+                        C.safe_div("budget", "payers").alias("cac"), cum.alias("cumulative_revenue"))
+    ltv_payer = C.safe_div("cumulative_revenue", "payers")
+    return out.select("*", C.safe_div("cumulative_revenue", "cohort_users").alias("ltv_per_user"),
+                      ltv_payer.alias("ltv_per_payer"), C.safe_div(ltv_payer, "cac").alias("ltv_cac"))
+
+
+def cohort_ltv_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    users, _, orders = load_clean(spark, base_dir)
+    return cohort_ltv_matrix(users, orders, read_table(spark, base_dir, "channel_budgets"))
+
 def payer_ltv(orders: DataFrame) -> DataFrame:
     """One row: total commission revenue / distinct payers."""
     return with_revenue(orders).agg((F.sum("revenue") / F.count_distinct("user_id")).alias("ltv"))

@@ -358,3 +358,27 @@ REPEAT_PURCHASE_RATE_SQL = with_clean(f"""
 SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS payers,
   count(*) FILTER (WHERE n >= 2) AS repeat_payers, {pct('count(*) FILTER (WHERE n >= 2)', 'count(*)')} AS repeat_pct
 FROM pu1 GROUP BY 1""")
+
+COHORT_LTV_MATRIX_SQL = with_clean(f"""
+, c AS (SELECT user_id, registration_date, cohort_month FROM u WHERE {year_range('registration_date')})
+, po AS (SELECT user_id, order_date, sum(total_price * 0.05) AS rev FROM pu GROUP BY 1, 2)
+, l AS (SELECT c.cohort_month, c.user_id,
+          CAST(floor(greatest(floor((epoch_us(po.order_date) - epoch_us(c.registration_date)) / 86400000000.0), 0) / 30) + 1
+               AS INTEGER) AS age, po.rev
+        FROM po JOIN c ON po.user_id = c.user_id)
+, pa AS (SELECT cohort_month, age, sum(rev) AS rev FROM l GROUP BY 1, 2)
+, sz AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1)
+, py AS (SELECT cohort_month, count(DISTINCT user_id) AS payers, max(age) AS m FROM l GROUP BY 1)
+, b AS (SELECT spend_month AS cohort_month, sum(budget) AS budget FROM channel_budgets GROUP BY 1)
+, g AS (SELECT sz.cohort_month, sz.cohort_users, coalesce(py.payers, 0) AS payers, b.budget,
+          unnest(range(1, coalesce(py.m, 1) + 1)) AS age
+        FROM sz LEFT JOIN py ON sz.cohort_month = py.cohort_month LEFT JOIN b ON sz.cohort_month = b.cohort_month)
+, m AS (SELECT g.cohort_month, CAST(g.age AS INTEGER) AS age, CAST(g.cohort_users AS BIGINT) AS cohort_users,
+          CAST(g.payers AS BIGINT) AS payers, g.budget, g.budget / NULLIF(g.payers, 0) AS cac,
+          sum(coalesce(pa.rev, 0.0)) OVER (PARTITION BY g.cohort_month ORDER BY g.age
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+        FROM g LEFT JOIN pa ON pa.cohort_month = g.cohort_month AND pa.age = g.age)
+SELECT *, cumulative_revenue / NULLIF(cohort_users, 0) AS ltv_per_user,
+  cumulative_revenue / NULLIF(payers, 0) AS ltv_per_payer,
+  cumulative_revenue / NULLIF(payers, 0) / NULLIF(cac, 0) AS ltv_cac
+FROM m""")

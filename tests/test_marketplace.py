@@ -44,6 +44,7 @@ CASES = [
     ("linear_trend", M.linear_trend_report, S.LINEAR_TREND_SQL),
     ("retention_by_channel", M.retention_by_channel_report, S.RETENTION_BY_CHANNEL_SQL),
     ("repeat_purchase_rate", M.repeat_purchase_rate_report, S.REPEAT_PURCHASE_RATE_SQL),
+    ("cohort_ltv_matrix", M.cohort_ltv_matrix_report, S.COHORT_LTV_MATRIX_SQL),
 ]
 
 
