@@ -648,22 +648,23 @@ def funnel_by_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     on it, and buyers among its users.
     """
     users, events, orders = load_clean(spark, base_dir)
-    fe = events.where(F.col("event_type").isin(FUNNEL_EVENTS))
     buyers = orders.select("user_id")
+    flag_cols = [f"_{e}" for e in FUNNEL_EVENTS]
+    # one pass over the event log: funnel flags per (user, device); the per-user flags and the
+    # device rows below are both small derivations of it, so the log is shuffled once
+    per_device = _funnel_flags(events, ["user_id", "device"])
+    per_user = per_device.groupBy("user_id").agg(*[F.max(c).alias(c) for c in flag_cols])
     seg_users = unpivot_columns(users.select("user_id", "registration_date", "acq_channel", "region"),
                                 ["user_id", "registration_date"], ["acq_channel", "region"], "dimension", "segment")
     seg_users = seg_users.where(F.col("segment").isNotNull())
-    flagged = mark(seg_users.join(_funnel_flags(fe, ["user_id"]), "user_id", "left"), buyers, ["user_id"], "_purchase")
+    flagged = mark(seg_users.join(per_user, "user_id", "left"), buyers, ["user_id"], "_purchase")
     by_user_seg = flagged.groupBy("dimension", "segment").agg(
         F.count_if(C.year_range("registration_date", REPORT_YEAR)).alias("base"),
         *[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS], F.count_if("_purchase").alias("purchase")
     ).withColumn("_base_name", F.lit("registered"))
 
-    dev = events.where(F.col("device").isNotNull())
-    dev_users = dev.select("user_id", F.col("device").alias("segment")).distinct()
-    dev_flags = _funnel_flags(dev.where(F.col("event_type").isin(FUNNEL_EVENTS)).withColumnRenamed("device", "segment"),
-                              ["user_id", "segment"])
-    dev_rows = mark(dev_users.join(dev_flags, ["user_id", "segment"], "left"), buyers, ["user_id"], "_purchase")
+    dev_rows = mark(per_device.where(F.col("device").isNotNull()).withColumnRenamed("device", "segment"),
+                    buyers, ["user_id"], "_purchase")
     by_device = dev_rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("base"), *[F.count_if(f"_{e}").alias(e) for e in FUNNEL_EVENTS],
         F.count_if("_purchase").alias("purchase")).select(
