@@ -88,9 +88,12 @@ def category_profile(df: DataFrame, cols: list[str]) -> DataFrame:
 def time_coverage(df: DataFrame, ts: str) -> DataFrame:
     """Rows per calendar month plus whole-table span, distinct weeks and months on every row."""
     t = df.select(F.col(ts).alias("_t")).where(F.col("_t").isNotNull())
-    per_month = t.groupBy(C.month_start("_t").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min("_t").alias("_min"), F.max("_t").alias("_max"))
-    weeks = t.select(C.week_start("_t").alias("_w")).distinct().agg(F.count(F.lit(1)).alias("distinct_weeks"))
+    # one pass over the rows into (month, week) cells; months and distinct weeks both come from the cells
+    cells = t.groupBy(C.month_start("_t").alias("month"), C.week_start("_t").alias("_w")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_t").alias("_cmin"), F.max("_t").alias("_cmax"))
+    per_month = cells.groupBy("month").agg(
+        F.sum("_rows").alias("rows"), F.min("_cmin").alias("_min"), F.max("_cmax").alias("_max"))
+    weeks = cells.select("_w").distinct().agg(F.count(F.lit(1)).alias("distinct_weeks"))
     span = per_month.agg(F.min("_min").alias("min_time"), F.max("_max").alias("max_time"),
                          F.count(F.lit(1)).alias("distinct_months"))
     out = join_keys(join_keys(per_month, span, []), weeks, [])

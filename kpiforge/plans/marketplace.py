@@ -349,17 +349,22 @@ def conversion_rates_report(spark: SparkSession, base_dir: str, year: int = REPO
     reg = mark(registered_in(users, year).select("user_id", "cohort_month"), orders.select("user_id"),
                ["user_id"], "ever_paid")
 
-    def block(month_expr_e, month_expr_o, month_expr_r):
-        act = events.groupBy(month_expr_e.alias("month")).agg(F.count_distinct("user_id").alias("active_users"))
-        pay = orders.groupBy(month_expr_o.alias("month")).agg(F.count_distinct("user_id").alias("payers"))
+    # distinct (user, month) pairs are taken once from each log; the overall and the monthly
+    # figures both count them, so neither log is shuffled twice
+    active_months = events.select("user_id", F.col("event_month").alias("_m")).distinct()
+    paying_months = orders.select("user_id", F.col("order_month").alias("_m")).distinct()
+
+    def block(month_expr, month_expr_r):
+        act = active_months.groupBy(month_expr.alias("month")).agg(F.count_distinct("user_id").alias("active_users"))
+        pay = paying_months.groupBy(month_expr.alias("month")).agg(F.count_distinct("user_id").alias("payers"))
         rg = reg.groupBy(month_expr_r.alias("month")).agg(F.count(F.lit(1)).alias("registered"),
                                                           F.count_if("ever_paid").alias("registered_payers"))
         return act, pay, rg
 
     null_month = F.lit(None).cast("date")
-    a0, p0, r0 = block(null_month, null_month, null_month)
+    a0, p0, r0 = block(null_month, null_month)
     overall = join_keys(join_keys(a0, p0, ["month"], "full"), r0, ["month"], "full")
-    a1, p1, r1 = block(F.col("event_month"), F.col("order_month"), F.col("cohort_month"))
+    a1, p1, r1 = block(F.col("_m"), F.col("cohort_month"))
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(f"{year}-01-01").cast("date"),
                                                        F.lit(f"{year}-12-01").cast("date"),
                                                        F.expr("interval 1 month"))).alias("month"))
@@ -443,7 +448,7 @@ def retention_monthly(users: DataFrame, events: DataFrame) -> DataFrame:
     um = events.select("user_id", F.col("event_month").alias("month")).distinct()
     active = um.join(cohort, "user_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("_active"))
     present = um.select("month").distinct().withColumn("_present", F.lit(True))
-    last = events.agg(F.max("event_month").alias("_last"))
+    last = um.agg(F.max("month").alias("_last"))
     grid = join_keys(sizes, last, []).select(
         "cohort_month", "_size", F.explode(F.sequence("cohort_month", "_last", F.expr("interval 1 month"))).alias("month"))
     out = grid.join(active, ["cohort_month", "month"], "left").join(present, "month", "left")
