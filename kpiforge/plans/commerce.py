@@ -101,23 +101,40 @@ def sales_mart(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     round_money(F.col("revenue") / F.col("customers")).alias("revenue_per_customer"))
 
 
-def seller_rows(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Lines of delivered orders joined to that order's valid reviews (two reviews, two rows)."""
+def seller_order_facts(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per (delivered order, seller) with the order's valid reviews: line count and review sums.
+
+    Lines are counted per (order, seller) and reviews summed per order before
+    the one-to-one join, so an order with L lines and R reviews stands for
+    its L x R (line, review) rows without those pairs ever being formed.
+    """
     delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id")
-    r = clean_review_scores(reviews).select("order_id", "review_score")
-    return lines.join(delivered, "order_id", "left_semi").join(r, "order_id")
+    per_line = lines.join(delivered, "order_id", "left_semi").groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.max("seller_state").alias("_state"))
+    score = F.col("review_score")
+    per_review = clean_review_scores(reviews).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum(score).alias("_score_sum"),
+        F.count_if(score <= 2).alias("_negative"), F.count_if(score >= 4).alias("_positive"))
+    return per_line.join(per_review, "order_id")
 
 
 def seller_mart(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller: rows, distinct orders, mean score, negative (<=2) and positive (>=4) counts and rates."""
-    rows = seller_rows(orders, lines, reviews)
-    g = rows.groupBy("seller_id").agg(
-        F.max("seller_state").alias("seller_state"), F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("order_id").alias("distinct_orders"), F.avg("review_score").alias("_score"),
-        F.count_if(F.col("review_score") <= 2).alias("negative"),
-        F.count_if(F.col("review_score") >= 4).alias("positive"))
-    return g.select("seller_id", "seller_state", "total_orders", "distinct_orders",
-                    F.round("_score", 2).alias("avg_score"), "negative", "positive",
+    """Per seller: rows, distinct orders, mean score, negative (<=2) and positive (>=4) counts and rates.
+
+    A row is a (line, valid review) pair of a delivered order: an order with
+    two reviews counts twice.  The pair counts come from per-order facts
+    weighted by the line count, so no pair is materialised.
+    """
+    facts = seller_order_facts(orders, lines, reviews)
+    w = F.col("_lines")
+    g = facts.groupBy("seller_id").agg(
+        F.max("_state").alias("seller_state"), F.sum(w * F.col("_reviews")).alias("total_orders"),
+        F.count(F.lit(1)).alias("distinct_orders"), F.sum(w * F.col("_score_sum")).alias("_score_total"),
+        F.sum(w * F.col("_negative")).alias("negative"), F.sum(w * F.col("_positive")).alias("positive"))
+    return g.select("seller_id", "seller_state", F.col("total_orders").cast("long").alias("total_orders"),
+                    F.col("distinct_orders").cast("long").alias("distinct_orders"),
+                    F.round(F.col("_score_total") / F.col("total_orders"), 2).alias("avg_score"),
+                    F.col("negative").cast("long").alias("negative"), F.col("positive").cast("long").alias("positive"),
                     C.pct("negative", "total_orders").alias("negative_rate"),
                     C.pct("positive", "total_orders").alias("positive_rate"))
 

@@ -85,3 +85,33 @@ def test_delay_score_relation_matches_direct_statistics(spark, data_root):
     assert math.isclose(rows[0].pearson_r, pearson(xs, ys), rel_tol=1e-9)
     assert math.isclose(rows[0].spearman_rho, pearson(ranks(xs), ranks(ys)), rel_tol=1e-9)
     assert rows[0].states == n
+
+
+def test_seller_mart_weights_lines_by_reviews_like_the_pair_join(spark):
+    # order o1: two lines of seller s1, one of s2, two valid reviews and one with an invalid score;
+    # o2: one line of s1 and no review; o3 is not delivered; o4: one line of s2 with one review
+    orders = spark.createDataFrame(
+        [("o1", "delivered"), ("o2", "delivered"), ("o3", "canceled"), ("o4", "delivered")],
+        "order_id string, order_status string")
+    lines = spark.createDataFrame(
+        [("o1", 1, "s1", "SP"), ("o1", 2, "s1", "SP"), ("o1", 3, "s2", "RJ"), ("o2", 1, "s1", "SP"),
+         ("o3", 1, "s1", "SP"), ("o4", 1, "s2", "RJ")],
+        "order_id string, order_item_id int, seller_id string, seller_state string")
+    reviews = spark.createDataFrame(
+        [("r1", "o1", "1"), ("r2", "o1", " 5 "), ("r3", "o1", "x"), ("r4", "o3", "2"), ("r5", "o4", "4")],
+        "review_id string, order_id string, review_score string").withColumns(
+        {"review_creation_date": F.lit(None).cast("string"), "review_answer_timestamp": F.lit(None).cast("string")})
+    got = {r.seller_id: r.asDict() for r in K.seller_mart(orders, lines, reviews).collect()}
+    # brute force: every (line, valid review) pair of a delivered order is one row
+    valid = {"o1": [1, 5], "o4": [4]}
+    pairs = {}
+    for o, _, seller, _ in [("o1", 1, "s1", "SP"), ("o1", 2, "s1", "SP"), ("o1", 3, "s2", "RJ"), ("o4", 1, "s2", "RJ")]:
+        pairs.setdefault(seller, []).extend((o, s) for s in valid[o])
+    assert set(got) == set(pairs)
+    for seller, rows in pairs.items():
+        scores = [s for _, s in rows]
+        assert got[seller]["total_orders"] == len(rows)
+        assert got[seller]["distinct_orders"] == len({o for o, _ in rows})
+        assert got[seller]["avg_score"] == round(sum(scores) / len(scores), 2)
+        assert got[seller]["negative"] == sum(s <= 2 for s in scores)
+        assert got[seller]["positive"] == sum(s >= 4 for s in scores)
