@@ -91,10 +91,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def sales_mart(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (year, month, customer state): orders, revenue, AOV, customers and revenue per customer."""
     o = parsed_orders(orders).where((F.col("order_status") == DELIVERED) & F.col("customer_state").isNotNull())
+    # order ids are unique in the orders table and lines are summed to one row per order, so each
+    # row is one order: a plain count, leaving customers as the only distinct count (no Expand)
     rows = o.join(order_totals(lines), "order_id")
     g = rows.groupBy(F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"),
                      "customer_state").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("order_value").cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"), F.sum("order_value").cast(MONEY).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"))
     return g.select("year", "month", "customer_state", "orders", "revenue",
                     round_money(F.col("revenue") / F.col("orders")).alias("aov"), "customers",
