@@ -76,3 +76,16 @@ def scans(df: DataFrame) -> list[tuple[str, str, str]]:
 
     walk(physical_plan(df))
     return out
+
+
+def node_names(df: DataFrame) -> list[str]:
+    """Class names of every node of ``df``'s physical plan."""
+    out = []
+
+    def walk(node):
+        out.append(_name(node))
+        for child in _children(node):
+            walk(child)
+
+    walk(physical_plan(df))
+    return out

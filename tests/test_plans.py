@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kpiforge.plans import commerce, experiments, funding, listening, listings, marketplace, quality
-from tests.plan_shape import scans, unreduced_nodes
+from tests.plan_shape import node_names, scans, unreduced_nodes
 
 REPORTS = [(f"{mod.__name__.rsplit('.', 1)[-1]}.{name}", fn)
            for mod in (commerce, experiments, funding, listening, listings, marketplace, quality)
@@ -44,3 +44,9 @@ def test_delay_report_reads_only_ids_and_times(spark, sf001):
     (_, schema, _), = scans(quality.late_arrival_report(spark, sf001))
     assert all(c in schema for c in ("event_id", "event_time", "received_at"))
     assert not any(c in schema for c in ("event_params", "user_id", "event_type"))
+
+
+def test_sales_mart_needs_no_row_expansion(spark, sf001):
+    # orders are counted directly (one row per unique order), so only customers need a distinct count
+    tables = [spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("shop_orders", "shop_lines")]
+    assert "ExpandExec" not in node_names(commerce.sales_mart(*tables))
