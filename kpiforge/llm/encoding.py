@@ -7,6 +7,7 @@ put together.  Natural text repeats its fragments, so most of the work becomes a
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -14,18 +15,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
-
-#: White space as the vocabularies' split patterns see it.
-_BLANK = r"\t-\r \x85\xa0  -     　"
-#: A fragment: white space with the word after it, or what white space ends a text.
-SPACED = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-#: A fragment without its white space, for vocabularies that ignore it.
-BARE = re.compile(f"[^{_BLANK}]+")
+from tokenizers import Tokenizer
+
 #: Distinct fragments that a task remembers at once.
 REMEMBERED = 1 << 18
+#: Text with characters from here on goes the slow way: libraries may differ in what they call a letter.
+_LATIN_END = "\u0250"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -34,86 +33,185 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def regular_words(text: str) -> list[str] | None:
+    """The words of a text in which one space or line feed stands between any two, and none around them."""
+    found = text.split()
+    return found if len(found) == text.count(" ") + text.count("\n") + 1 else None
+
+
 class Fragments:
-    """Encode texts fragment by fragment, remembering what each distinct fragment gave.
+    """Encode fragments of texts, remembering what each distinct one gave.
 
     Results are kept in two generations: when the young one is full it becomes the old one, and
     what is used again moves back, so frequent fragments stay and memory is bounded.
     """
 
-    def __init__(self, cut: re.Pattern, encode: Callable[[list[str]], list]):
-        self.cut, self.encode, self.known, self.older = cut, encode, {}, {}
-
-    def __call__(self, text: str) -> list:
-        fragments = self.cut.findall(text)
-        new = set(fragments).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, self.older, new = {}, self.known, set(fragments)
-            again = new.intersection(self.older)
-            self.known.update((x, self.older[x]) for x in again)
-            new = list(new.difference(again))
-            self.known.update(zip(new, self.encode(new), strict=True))
-        return list(map(self.known.__getitem__, fragments))
-
-
-@functools.lru_cache(2)
-def byte_encoder(tokenizer_json: str) -> Fragments:
-    """Ids by a byte-level vocabulary, as little-endian 32-bit numbers."""
+    def __init__(self, encode: Callable[[list[str]], list]):
+        self.encode, self.known, self.older = encode, {}, {}
+
+    def __call__(self, fragments: list[str]) -> list:
+        found = list(map(self.known.get, fragments))
+        if None in found:
+            places = [i for i, x in enumerate(found) if x is None]
+            missing = dict.fromkeys(map(fragments.__getitem__, places))
+            if len(self.known) + len(missing) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            new = []
+            for fragment in missing:
+                missing[fragment] = self.older.get(fragment)
+                if missing[fragment] is None:
+                    new.append(fragment)
+            missing.update(zip(new, self.encode(new) if new else [], strict=True))
+            self.known.update(missing)
+            for i in places:
+                found[i] = missing[fragments[i]]
+        return found
+
+
+def _untouched(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer without truncation and padding, on one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Fragments(SPACED, lambda new: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    return tokenizer
+
+
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves, others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {**{chr(b): b for b in printable}, **{chr(256 + i): b for i, b in enumerate(others)}}
+
+
+def _plain(text: str) -> bool:
+    """No special token, no mark of ours, and only letters that all libraries know."""
+    return "<|" not in text and "\0" not in text and "\1" not in text and (text.isascii() or max(text) < _LATIN_END)
+
+
+class BytePieces:
+    """Ids by a byte-level vocabulary, as little-endian 32-bit numbers."""
+
+    def __init__(self, tokenizer_json: str):
+        parts, self.whole = json.loads(tokenizer_json), _untouched(tokenizer_json)
+        codes = _byte_characters()
+        special = {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(map(codes.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in special}
+        self.sizes = np.zeros(1 + max(ranks.values()), np.int64)  # bytes of each token
+        for token, i in ranks.items():
+            self.sizes[i] = len(token)
+        pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+        self.fast = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+        self.remembered = Fragments(self.encode_all)
+
+    def __call__(self, text: str) -> bytes:
+        if regular_words(text) is None:
+            return self._slowly(text)
+        # a line feed before a word is a token of its own, so one can be put before the text and its id taken away
+        fragments = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            fragments.append("\n" + first)
+            fragments += rest
+        return b"".join(self.remembered(fragments))[4:]
+
+    def encode_all(self, fragments: list[str]) -> list[bytes]:
+        """Ids of words after a space, or after the line feed that they begin with.
+
+        A token never crosses from a word to white space, so the words can follow one another in
+        one text and stay apart.
+        """
+        run = [x if x[0] == "\n" else " " + x for x in fragments]
+        text = "".join(run)
+        if not _plain(text):
+            return list(map(self._slowly, run))
+        ids = np.array(self.fast.encode_ordinary(text), "<u4")
+        sizes = list(map(len, run)) if text.isascii() else [len(x.encode()) for x in run]
+        data, ends = ids.tobytes(), (4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 4).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _slowly(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@functools.lru_cache(2)
+def byte_encoder(tokenizer_json: str) -> BytePieces:
+    """The encoder of a vocabulary, with what this process remembers of it."""
+    return BytePieces(tokenizer_json)
 
 
 class WordPieces:
     """Ids and token texts by a vocabulary with word ends, cut wherever no token can cross.
 
     Two neighbouring bytes that stand inside no token of the vocabulary can never be merged, so
-    the word is cut between them and its parts are encoded independently.
+    the word is cut between them and its parts are encoded independently.  In the joined text that
+    is encoded at once, a zero byte marks a word's end and a one byte a forced boundary.
     """
 
     def __init__(self, tokenizer_json: str):
-        parts = json.loads(tokenizer_json)
-        model = parts["model"]
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.suffix = model["end_of_word_suffix"]
-        self.whole = Tokenizer.from_str(tokenizer_json)
-        self.whole.no_truncation()
-        self.whole.no_padding()
-        self.special = [t["content"] for t in parts["added_tokens"]]
-        self.names = {i: t for t, i in self.whole.get_vocab(with_added_tokens=True).items()}
-        self.last = models.BPE(model["vocab"], merges, end_of_word_suffix=self.suffix)
-        self.inner = models.BPE(model["vocab"], merges)
-        self.joined = {a + b for t in model["vocab"] for s in (t.removesuffix(self.suffix),) for a, b in zip(s, s[1:])}
-
-    def cut(self, word: str) -> list[str]:
-        """The parts of a word between its forced boundaries; ``word`` has one character a byte."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
-
-    def encode(self, fragment: str) -> list[int]:
-        """Ids of a text without white space."""
-        if any(s in fragment for s in self.special):
-            return self.whole.encode(fragment, add_special_tokens=False).ids
-        ids = []
-        for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(fragment)):
-            *before, end = self.cut(word)
-            for part in before:
-                ids += [t.id for t in self.inner.tokenize(part)]
-            ids += [t.id for t in self.last.tokenize(end)]
-        return ids
+        parts, self.whole = json.loads(tokenizer_json), _untouched(tokenizer_json)
+        model, codes = parts["model"], _byte_characters()
+        suffix = model["end_of_word_suffix"]
+        special = {t["content"] for t in parts["added_tokens"]}
+
+        def raw(token: str) -> bytes:
+            return bytes(map(codes.__getitem__, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix)
+
+        merged = [a + b for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"])]
+        order = {bytes([b]): b for b in range(256)}
+        for token in [*(c + suffix for c in codes), *merged]:
+            order.setdefault(raw(token), len(order))
+        self.fast = tiktoken.Encoding("words", pat_str="[^\\x00\\x01]*[\\x00\\x01]", mergeable_ranks=order, special_tokens={})
+        tokens = {raw(t): (i, t) for t, i in model["vocab"].items() if t not in special}
+        self.ids, self.names, self.ends = np.zeros(len(order), "<i4"), [""] * len(order), np.zeros(len(order), bool)
+        for token, rank in order.items():
+            self.ids[rank], self.names[rank] = tokens.get(token, (0, ""))
+            self.ends[rank] = token.endswith(b"\0")
+        self.joined = np.zeros(1 << 16, bool)
+        for token in tokens:
+            for a, b in zip(token, token[1:]):
+                self.joined[a << 8 | b] = True
+        self.joined[:256] = self.joined[256:512] = True  # what follows a word's end is cut already
+        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.remembered = Fragments(self.encode_all)
+
+    def cut(self, marked: str) -> str:
+        """Put a one byte at every forced boundary between two characters."""
+        data = np.frombuffer(marked.encode(), np.uint8)
+        pairs = data[:-1].astype(np.int64) << 8 | data[1:]
+        forced = np.flatnonzero(~self.joined[pairs] & (data[1:] & 0xC0 != 0x80)) + 1
+        return np.insert(data, forced, 1).tobytes().decode()
+
+    def __call__(self, text: str) -> tuple[bytes, str]:
+        fragments = regular_words(text)
+        if fragments is None:
+            fragments = [x for x in re.split("[ \t\n\r]+", text) if x]
+        found = self.remembered(fragments)
+        return b"".join([ids for ids, _ in found]), " ".join([tokens for _, tokens in found if tokens])
 
     def encode_all(self, fragments: list[str]) -> list[tuple[bytes, str]]:
-        encoded = map(self.encode, fragments)
-        return [(np.array(ids, "<i4").tobytes(), " ".join(map(self.names.__getitem__, ids))) for ids in encoded]
+        """Ids and tokens of texts without white space."""
+        if not _plain("".join(fragments)):
+            return list(map(self._slowly, fragments))
+        words = [self.words.findall(x) for x in "\n".join(fragments).lower().split("\n")]
+        marked = "\0".join(itertools.chain.from_iterable(words))
+        ranks = np.array(self.fast.encode_ordinary(self.cut(marked + "\0") if marked else ""), np.int64)
+        ranks = ranks[ranks != 1]
+        ids, names = self.ids[ranks].tobytes(), list(map(self.names.__getitem__, ranks.tolist()))
+        ends = np.concatenate([[0], np.flatnonzero(self.ends[ranks]) + 1])
+        places = ends[np.cumsum([0, *map(len, words)])].tolist()
+        return [(ids[4 * a:4 * b], " ".join(names[a:b])) for a, b in zip(places, places[1:])]
+
+    def _slowly(self, fragment: str) -> tuple[bytes, str]:
+        found = self.whole.encode(fragment, add_special_tokens=False)
+        return np.array(found.ids, "<i4").tobytes(), " ".join(found.tokens)
 
 
 @functools.lru_cache(2)
-def word_encoder(tokenizer_json: str) -> Fragments:
-    """Ids and token texts by a vocabulary with word ends."""
-    return Fragments(BARE, WordPieces(tokenizer_json).encode_all)
+def word_encoder(tokenizer_json: str) -> WordPieces:
+    """The encoder of a vocabulary, with what this process remembers of it."""
+    return WordPieces(tokenizer_json)
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -126,15 +224,15 @@ def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = word_encoder(shared.value)
+        encoder = word_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [fragments(text or "") for text in part.column(1).to_pylist()]
-                ids = [b"".join([x[0] for x in f]) for f in found]
+                found = [encoder(text or "") for text in part.column(1).to_pylist()]
+                ids = [x[0] for x in found]
                 places = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                decoded = pa.array([" ".join([x[1] for x in f if x[1]]) for f in found], pa.string())
+                decoded = pa.array([x[1] for x in found], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, decoded], ["doc_id", "ids", "decoded"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
@@ -145,11 +243,11 @@ def encoded_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = byte_encoder(shared.value)
+        encoder = byte_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                ids = pa.array([b"".join(fragments(text or "")) for text in part.column(1).to_pylist()], pa.binary())
+                ids = pa.array([encoder(text or "") for text in part.column(1).to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
