@@ -89,6 +89,10 @@ def _plain(text: str) -> bool:
     return "<|" not in text and "\0" not in text and "\1" not in text and (text.isascii() or max(text) < _LATIN_END)
 
 
+#: Stands for fragments that can't be encoded apart from their text.
+_ALONE = b"alone"
+
+
 class BytePieces:
     """Ids by a byte-level vocabulary, as little-endian 32-bit numbers."""
 
@@ -106,22 +110,20 @@ class BytePieces:
         self.remembered = Fragments(self.encode_all)
 
     def __call__(self, text: str) -> bytes:
-        if regular_words(text) is None:
-            return self._slowly(text)
         # a line feed before a word is a token of its own, so one can be put before the text and its id taken away
-        fragments = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            fragments.append("\n" + first)
-            fragments += rest
-        return b"".join(self.remembered(fragments))[4:]
+        found = self.remembered(("\n" + text).split(" "))
+        return self._slowly(text) if _ALONE in found else b"".join(found)[4:]
 
     def encode_all(self, fragments: list[str]) -> list[bytes]:
-        """Ids of words after a space, or after the line feed that they begin with.
+        """Ids of what stands between single spaces, with the space before it.
 
-        A token never crosses from a word to white space, so the words can follow one another in
-        one text and stay apart.
+        A token never crosses from a word to a space, so such fragments can follow one another in
+        one text and stay apart.  Where white space meets the space, the text must be encoded whole.
         """
+        apart = [bool(x) and not x[-1].isspace() and not x.removeprefix("\n")[0].isspace() for x in fragments]
+        if not all(apart):
+            rest = iter(self.encode_all([x for x, a in zip(fragments, apart, strict=True) if a]))
+            return [next(rest) if a else _ALONE for a in apart]
         run = [x if x[0] == "\n" else " " + x for x in fragments]
         text = "".join(run)
         if not _plain(text):
