@@ -33,22 +33,25 @@ def nearest_by_collisions(rows: DataFrame, k: int = 20, every: int = 20) -> Data
 def search_by_collisions(k: int):
     """A shard search (see ``vector_shards``) that verifies only vectors with enough collisions."""
     def search(vectors: np.ndarray, queries: np.ndarray, own: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-        rows, width = vectors.shape
+        # with one more component all rows are equally long, and the nearest row has the largest inner product
+        lengths = np.linalg.norm(vectors, axis=1)
+        most = lengths.max()
+        level = np.column_stack([vectors, np.sqrt(np.maximum(most ** 2 - lengths ** 2, 0))])
+        rows, width = level.shape
         random = np.random.default_rng(width)
         directions = np.hstack([np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(-(-PROJECTIONS // width))])[:, :PROJECTIONS]
-        # vectors are compared by direction: the inner product with a query of any length ranks alike
-        projected = vectors @ directions
+        projected = level @ directions
         order = np.argsort(projected, axis=0).T.copy()
         arrays = np.take_along_axis(projected.T, order, axis=1)
         spread = projected.std() or 1.0
-        centres = queries @ directions
+        centres = queries @ directions[:-1] * (most / np.linalg.norm(queries, axis=1, keepdims=True))
         needed = int(np.ceil(COLLISIONS * PROJECTIONS))
         found = []
         for query, centre, mine in zip(queries, centres, own, strict=True):
             counts = np.zeros(rows, np.int16)
             low = high = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centre, strict=True)])
             half = FIRST_WIDTH * spread
-            enough = min(rows, max(4 * k + len(mine), int(VERIFIED * rows)))
+            enough = min(rows, max(20 * k + len(mine), int(VERIFIED * rows)))
             while True:
                 wider_low = np.array([np.searchsorted(a, c - half) for a, c in zip(arrays, centre, strict=True)])
                 wider_high = np.array([np.searchsorted(a, c + half, "right") for a, c in zip(arrays, centre, strict=True)])

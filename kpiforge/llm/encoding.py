@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct fragments that a task remembers at once.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Text with characters from here on goes the slow way: libraries may differ in what they call a letter.
 _LATIN_END = "\u0250"
 

@@ -38,7 +38,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[
     left = np.repeat(count, count) - place
     for k in range(size):
         ahead = np.zeros(len(hashes), np.uint64)
-        ahead[:len(hashes) - k] = hashes[k:]
+        ahead[:max(0, len(hashes) - k)] = hashes[k:]
         sums += np.where(left > k, mix(ahead + np.uint64(k)), np.uint64(0))
     keep = (left >= size) | (place == 0)
     return mix(sums[keep]), np.concatenate([[0], np.cumsum(keep)])[found.first]

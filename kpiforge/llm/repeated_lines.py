@@ -22,12 +22,9 @@ from kpiforge.session import materialize
 MIN_WORDS = 50
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
-
-
-def _content(line: Column) -> Column:
-    return F.trim(F.translate(line, "\t\r\f\v", "    "))
+def _bare(text: Column) -> Column:
+    """Without the white space around it."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
 
 
 def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -37,10 +34,10 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     not blank), words, and r0, r1, ... the rank by the first 1, 2, 4, ... lines; null if no other
     suffix begins with the same ones.
     """
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.filter(_lines(F.col("text")), lambda x: _content(x) != "").alias("lines"))
-    line = _content(F.col("content"))
+    keyed = documents.filter("text is not null").select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.split(_bare(F.col("text")), r"\n\s*").alias("lines"))
+    line = _bare(F.col("content"))
     lines = keyed.select("doc_id", "row", F.posexplode("lines").alias("line", "content")).select(
-        "doc_id", "row", "line", F.size(F.split(line, " +")).alias("words"), F.xxhash64(line).alias("r0"))
+        "doc_id", "row", "line", F.size(F.array_remove(F.split(line, " "), "")).alias("words"), F.xxhash64(line).alias("r0")).filter("words > 0")
     many = lines.groupBy("r0").count().filter("count > 1").select("r0")
     suffixes = materialize(lines.join(many, "r0").dropDuplicates(["row", "line"]))
 
@@ -127,7 +124,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     text = F.col("document.text")
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("_row"), F.struct(*documents.columns).alias("document"))
     copy = F.row_number().over(Window.partitionBy("_row").orderBy("document.doc_id"))
-    long = F.size(F.split(F.trim(text), "\\s+")) >= min_words
+    long = F.size(F.split(_bare(text), r"\s+")) >= min_words
     keyed = keyed.withColumn("_copy", copy).filter((F.col("_copy") == 1) | text.isNull() | ~long)
 
     @F.pandas_udf("string")

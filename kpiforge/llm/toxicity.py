@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.llm.text import Words, byte_blocks, in_fold, words
+from kpiforge.session import materialize
 
 #: Labelled documents that the fit reads at most, toxic and clean, and the marks that it may keep.
 TOXIC_SAMPLE, CLEAN_SAMPLE, MARKS = 2000, 6000, 50_000
 #: A mark stands in at least so many toxic documents, and is so much likelier (as a logarithm) there than in clean ones.
 LEAST_DOCUMENTS, LEAST_ODDS = 4, 2.0
 PREFIXES = (3, 4, 5, 6, 8)
-SEGMENT, SEGMENTS = 128, 4000
+SEGMENT, SEGMENTS, CONTEXT = 128, 4000, 24
 
 
 class Chain(NamedTuple):
@@ -106,27 +107,34 @@ def fit_chain(observed: np.ndarray, labels: np.ndarray, rounds: int = 150) -> np
 
 
 def word_chances(observed: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Probability of each word to be toxic, given the whole text that it stands in."""
+    """Probability of each word to be toxic, given the text that it stands in.
+
+    Long texts go in segments that overlap by CONTEXT words on both sides; what stands further away
+    changes a probability by less than rounding does.
+    """
     sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    lengths, starts = sizes[order], first[:-1][order]
+    segments = -(-sizes // SEGMENT)
+    order = np.arange(segments.sum()) - np.repeat(np.cumsum(segments) - segments, segments)
+    core = np.repeat(first[:-1], segments) + order * SEGMENT
+    low, high = np.repeat(first[:-1], segments), np.repeat(first[1:], segments)
     enter, leave, stay = np.exp(weights[2:])
     local = np.exp(np.clip(weights[0] * observed + weights[1], -50, 50))
-    ahead, behind, before = np.zeros(len(observed)), np.ones(len(observed)), np.zeros(len(order))
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0))
-    for step, n in enumerate(active.tolist()):
-        at = starts[:n] + step
-        before = before[:n]
-        before = (enter + before * stay) / (1 + before * leave) * local[at]
-        ahead[at] = before
-    after = np.zeros(0)
-    for step in range(len(active) - 1, 0, -1):
-        n = active[step]
-        at = starts[:n] + step
-        after = np.concatenate([after, np.ones(n - len(after))]) * local[at]
-        after = (leave + stay * after) / (1 + enter * after)
-        behind[at - 1] = after
-    odds = ahead * behind
+    steps = SEGMENT + 2 * CONTEXT
+    at = core - CONTEXT + np.arange(steps)[:, None]
+    inside = (at >= low) & (at < high)
+    scores = np.where(inside, local[np.clip(at, 0, max(0, len(local) - 1))], 1.0) if len(local) else np.ones(at.shape)
+    ahead, behind = np.empty_like(scores), np.empty_like(scores)
+    before, after = np.zeros(len(core)), np.ones(len(core))
+    for step in range(steps):
+        before = np.where(inside[step], (enter + before * stay) / (1 + before * leave) * scores[step], 0.0)
+        ahead[step] = before
+    for step in range(steps - 1, -1, -1):
+        behind[step] = after
+        rest = scores[step] * after
+        after = np.where(inside[step], (leave + stay * rest) / (1 + enter * rest), 1.0)
+    odds = np.zeros(len(observed))
+    own = slice(CONTEXT, CONTEXT + SEGMENT)
+    odds[at[own][inside[own]]] = (ahead[own] * behind[own])[inside[own]]
     return odds / (1 + odds)
 
 
@@ -149,7 +157,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> Cha
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = [known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id")).limit(most) for value, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
     ids = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most the two samples' ids
-    sample = documents.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic").dropDuplicates(["text"])
+    sample = materialize(documents.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic").dropDuplicates(["text"]))
     totals = sample.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
     toxic, clean = int(totals.get(1, 0)), int(totals.get(0, 0))
     counts = sample.mapInArrow(_count_marks, "mark long, toxic long, documents long").groupBy("mark").agg(F.sum("toxic").alias("t"), F.sum("documents").alias("n"))
@@ -166,7 +174,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> Cha
             for row, data, offsets in byte_blocks(batch.column(0)):
                 found = words(data, offsets)
                 seen = evidence(found, hashes, values)
-                parts = [(int(toxic_rows[row + d]), seen[a:a + SEGMENT]) for d in range(len(offsets) - 1) for a in range(found.first[d], found.first[d + 1] - SEGMENT + 1, SEGMENT)]
+                parts = [(int(toxic_rows[row + d]), np.resize(np.append(seen[a:min(a + SEGMENT, found.first[d + 1])], np.zeros(SEGMENT)), SEGMENT))
+                         for d in range(len(offsets) - 1) for a in range(found.first[d], found.first[d + 1], SEGMENT)]
                 yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in parts], pa.int32()), pa.array([x.astype(np.float32).tobytes() for _, x in parts], pa.binary())], ["toxic", "seen"])
 
     def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
