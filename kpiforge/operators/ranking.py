@@ -2,33 +2,24 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer and an unpartitioned ``rank()`` sorts a whole column in
-one task.  Here values are first counted per (group, value), the counts are
-split into ordered buckets whose bounds come from an approximate quantile
-sketch, running counts are taken inside each bucket, and per-bucket offsets
-(a table of groups x buckets rows) are added back.  The per-value count
-table is checkpointed once, so the several branches that read it stay
-small plans.  From the resulting exact
-"rows before this value" column we read linear and discrete quantiles and
-average ranks (midranks).
+one task.  Here values are first counted per (group, value) and dealt into
+ordered buckets by their magnitude, running counts are taken inside each
+bucket, and per-bucket offsets (a table of groups x buckets rows) are added
+back.  The bucket of a value depends on nothing but the value, so the plan is
+the same at every size and stays lazy.  From the resulting exact "rows before
+this value" column we read linear and discrete quantiles and average ranks
+(midranks).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators.joins import join_keys
-from kpiforge.session import materialize
 
-DEFAULT_BUCKETS = 32
-# Count tables up to this many (group, value) rows are ranked with one window
-# per group: the whole table is then at most a few tens of MB, so even a group
-# holding all of it fits one task.  Larger tables take the bucketed path.
-SINGLE_TASK_ROWS = 1_000_000
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4_096
+#: Buckets for each doubling of the value: more of them make smaller window tasks.
+BUCKETS_PER_DOUBLING = 64
 
 
 def _value_filter(c):
@@ -50,60 +41,32 @@ def count_values(df: DataFrame, value: str, by: list[str] | tuple = (), weights:
     return base.groupBy(*by, "_v").agg(*aggs)
 
 
-def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DEFAULT_BUCKETS):
-    """Attach ``_before`` (rows with a smaller value in the group) and ``_n`` (group rows).
+def _bucket_of(value: Column, per_doubling: int) -> Column:
+    """A whole number that never falls when ``value`` rises."""
+    v = value.cast("double")
+    # logarithms of doubles lie between -1075 and 1024, so this keeps both signs apart from 0
+    size = F.floor(F.log2(F.least(F.abs(v), F.lit(1.7e308))) * per_doubling) + 1100 * per_doubling
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0).cast("long")
+
+
+def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = BUCKETS_PER_DOUBLING):
+    """Attach ``_before`` (rows with a smaller value in the group).
 
     ``counts`` has columns ``by + ['_v', '_cnt', ...]`` with one row per
-    (group, value).  Returns ``(ranked, bucket_table, group_sizes)``; the
-    bucket table has ``by + ['_b', '_bt', '_boff', '_n']`` and the group sizes
-    ``by + ['_n']``.
+    (group, value) of a numeric ``_v``.  Returns ``(ranked, bucket_table,
+    group_sizes)``; the bucket table has ``by + ['_b', '_bt', '_boff']`` and
+    the group sizes ``by + ['_n']``.
     """
     by = list(by)
-    counts = materialize(counts)
-    rows = counts.count()
-    if rows <= SINGLE_TASK_ROWS:
-        return _rank_counts_small(counts, by)
-    # enough buckets that even a group holding every value keeps ~ROWS_PER_BUCKET values per window task
-    buckets = int(min(MAX_BUCKETS, max(buckets, math.ceil(rows / ROWS_PER_BUCKET))))
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(2_000, 10 * buckets)
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", probs, accuracy).alias("_bounds"),
-                                     F.sum("_cnt").alias("_n"))
-    stride = max(1, math.isqrt(buckets))
-    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda x, i: (i + 1) % stride == 0))
-    with_b = join_keys(counts, bounds, by).withColumn(
-        "_b", _bucket_of(F.col("_bounds"), F.col("_coarse"), F.col("_v"), stride)).drop("_bounds", "_coarse")
-    bucket_tot = with_b.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bt"), F.first("_n").alias("_n"))
+    with_b = counts.withColumn("_b", _bucket_of(F.col("_v"), buckets))
+    bucket_tot = with_b.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bt"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_tab = bucket_tot.withColumn("_boff", F.coalesce(F.sum("_bt").over(w_b), F.lit(0)).cast("long"))
     w_v = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     within = with_b.withColumn("_within", F.coalesce(F.sum("_cnt").over(w_v), F.lit(0)))
     ranked = join_keys(within, bucket_tab.select(*by, "_b", "_boff"), by + ["_b"]).withColumn(
         "_before", (F.col("_boff") + F.col("_within")).cast("long")).drop("_boff", "_within")
-    return ranked, bucket_tab, bounds.drop("_bounds", "_coarse")
-
-
-def _bucket_of(bounds, coarse, v, stride: int):
-    """Number of sorted bucket bounds below ``v``, found with two short scans.
-
-    ``coarse`` holds every ``stride``-th bound, so the first scan finds the
-    block and the second scans one block: about 2 * sqrt(buckets)
-    comparisons per value instead of one per bound.
-    """
-    c = F.size(F.filter(coarse, lambda x: x < v))
-    block = F.slice(bounds, c * stride + 1, stride)
-    return c * stride + F.size(F.filter(block, lambda x: x < v))
-
-
-def _rank_counts_small(counts: DataFrame, by: list[str]):
-    """Ranking of a count table whose size was checked to be small (one bucket per group)."""
-    sizes = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_b", F.lit(0)).withColumn(
-        "_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("long"))
-    bucket_tab = sizes.select(*by, F.lit(0).alias("_b"), F.col("_n").alias("_bt"), F.lit(0).cast("long").alias("_boff"),
-                              "_n")
-    return ranked, bucket_tab, sizes
+    return ranked, bucket_tab, bucket_tot.groupBy(*by).agg(F.sum("_bt").alias("_n"))
 
 
 def _values_at(ranked: DataFrame, bucket_tab: DataFrame, targets: DataFrame, by: list[str]) -> DataFrame:
@@ -117,7 +80,7 @@ def _values_at(ranked: DataFrame, bucket_tab: DataFrame, targets: DataFrame, by:
 
 
 def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | tuple = (),
-              method: str = "linear", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              method: str = "linear", buckets: int = BUCKETS_PER_DOUBLING) -> DataFrame:
     """Exact quantiles per group: one row per (by, p) with columns ``by + ['p', 'value']``.
 
     ``linear`` interpolates between the order statistics around position
@@ -161,12 +124,7 @@ def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: lis
     return long.groupBy(*by).agg(*aggs)
 
 
-def midranks(counts: DataFrame, by: list[str] | tuple = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def midranks(counts: DataFrame, by: list[str] | tuple = (), buckets: int = BUCKETS_PER_DOUBLING) -> DataFrame:
     """Average 1-based rank of each distinct value (ties share the mean of their ranks) as ``_rank``."""
     ranked, _, _ = rank_counts(counts, by, buckets)
     return ranked.withColumn("_rank", F.col("_before").cast("double") + (F.col("_cnt").cast("double") + 1.0) / 2.0)
-
-
-def discrete_position(n: int, p: float) -> int:
-    """0-based position of the discrete p-quantile among n sorted values (for checks)."""
-    return max(math.ceil(n * p) - 1, 0)

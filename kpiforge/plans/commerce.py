@@ -25,8 +25,11 @@ MIN_ORDERS = 20          # minimum rows for a state or month to be reported
 MONEY = "decimal(38,2)"
 
 
-def round_money(c) -> "F.Column":
-    return F.round(c, 2).cast(MONEY)
+def money_per(total: str, count: str) -> "F.Column":
+    """Money per item, rounded once, half up, in whole cents; NULL if there are no items."""
+    cents, n = (F.abs(F.col(total)) * 100).cast("long"), F.nullif(F.col(count).cast("long"), F.lit(0))
+    rounded = F.call_function("div", 2 * cents + n, 2 * n).cast("decimal(36,0)")
+    return (F.signum(total).cast("decimal(1,0)") * rounded * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -99,8 +102,8 @@ def sales_mart(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("order_value").cast(MONEY).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"))
     return g.select("year", "month", "customer_state", "orders", "revenue",
-                    round_money(F.col("revenue") / F.col("orders")).alias("aov"), "customers",
-                    round_money(F.col("revenue") / F.col("customers")).alias("revenue_per_customer"))
+                    money_per("revenue", "orders").alias("aov"), "customers",
+                    money_per("revenue", "customers").alias("revenue_per_customer"))
 
 
 def seller_order_facts(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -250,12 +253,12 @@ def sales_summary_report(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
             F.sum("customers").alias("customer_months")]
     monthly = mart.groupBy("year", "month").agg(*aggs).select(
         F.lit("month").alias("scope"), "year", "month", F.lit(None).cast("string").alias("customer_state"),
-        "orders", "revenue", "customer_months", round_money(F.col("revenue") / F.col("orders")).alias("aov"))
+        "orders", "revenue", "customer_months", money_per("revenue", "orders").alias("aov"))
     states = mart.groupBy("customer_state").agg(*aggs)
     states = top_k(states, [F.desc("revenue"), F.asc("customer_state")], k).select(
         F.lit("state").alias("scope"), F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
         "customer_state", "orders", "revenue", "customer_months",
-        round_money(F.col("revenue") / F.col("orders")).alias("aov"))
+        money_per("revenue", "orders").alias("aov"))
     return monthly.unionByName(states)
 
 
@@ -295,7 +298,7 @@ def hierarchical_aov_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, "state").when(F.col("_gid") == 1, "year").otherwise("total")
     return r.select(level.alias("level"), "year", "customer_state", "orders", "revenue",
-                    round_money(F.col("revenue") / F.col("orders")).alias("aov"))
+                    money_per("revenue", "orders").alias("aov"))
 
 
 def kpi_summary_report(spark: SparkSession, base_dir: str, months: tuple | None = None,
@@ -321,7 +324,7 @@ def kpi_summary_report(spark: SparkSession, base_dir: str, months: tuple | None
     d = filt(rows).agg(C.pct(F.count_if("is_late"), F.count(F.lit(1)), None).alias("late_pct"),
                        F.avg("review_score").alias("avg_score"))
     out = join_keys(s, d, [])
-    return out.select("revenue", "orders", round_money(F.col("revenue") / F.col("orders")).alias("aov"),
+    return out.select("revenue", "orders", money_per("revenue", "orders").alias("aov"),
                       "late_pct", "avg_score")
 
 

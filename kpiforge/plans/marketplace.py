@@ -79,11 +79,10 @@ def finish_events(ev: DataFrame, catalog: DataFrame) -> DataFrame:
     p = C.json_struct("event_params", ["os", "device"])
     ev = ev.withColumn("_p", p)
     names = catalog.select("product_id", "product_name")
-    # Most events carry no product; only product events meet the catalogue, so NULL keys
-    # never pile into one join partition.
-    with_product = ev.where(F.col("product_id").isNotNull()).join(names, "product_id", "left")
-    without = ev.where(F.col("product_id").isNull()).withColumn("product_name", F.lit(None).cast("string"))
-    out = with_product.unionByName(without)
+    # Most events carry no product: they get many keys that no product has, all below 0, so
+    # they never pile into one join partition.
+    key = F.coalesce(F.col("product_id"), -1 - F.pmod("event_id", F.lit(1000)))
+    out = ev.withColumn("_key", key).join(names.where("product_id >= 0").withColumnRenamed("product_id", "_key"), "_key", "left")
     return out.select(
         "event_id", "user_id", "event_time", "event_type",
         F.lower(C.trim_ws(F.col("_p.os"))).alias("os"), F.lower(C.trim_ws(F.col("_p.device"))).alias("device"),
@@ -441,7 +440,8 @@ def retention_monthly(users: DataFrame, events: DataFrame) -> DataFrame:
     """Percent of each registration month active in each later calendar month up to the last event month.
 
     The cell is NULL for a month in which the data has no events at all;
-    cohorts with no returners still get every month.
+    cohorts with no returners still get every month, and one that registered
+    after the last event its own month.
     """
     cohort = users.select("user_id", "cohort_month")
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
@@ -450,7 +450,7 @@ def retention_monthly(users: DataFrame, events: DataFrame) -> DataFrame:
     present = um.select("month").distinct().withColumn("_present", F.lit(True))
     last = um.agg(F.max("month").alias("_last"))
     grid = join_keys(sizes, last, []).select(
-        "cohort_month", "_size", F.explode(F.sequence("cohort_month", "_last", F.expr("interval 1 month"))).alias("month"))
+        "cohort_month", "_size", F.explode(F.sequence("cohort_month", F.greatest("_last", "cohort_month"), F.expr("interval 1 month"))).alias("month"))
     out = grid.join(active, ["cohort_month", "month"], "left").join(present, "month", "left")
     users_col = F.coalesce(F.col("_active"), F.lit(0)).cast("long")
     return out.select("cohort_month", months_between_starts("month", "cohort_month").alias("offset"),
@@ -566,7 +566,7 @@ def cohort_ltv_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payer_ltv(orders: DataFrame) -> DataFrame:
     """One row: total commission revenue / distinct payers."""
-    return with_revenue(orders).agg((F.sum("revenue") / F.count_distinct("user_id")).alias("ltv"))
+    return with_revenue(orders).agg(C.safe_div(F.sum("revenue"), F.count_distinct("user_id")).alias("ltv"))
 
 
 def marketing_roi_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -576,8 +576,8 @@ def marketing_roi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     monthly = cac.select("cohort_month", "cac")
     overall = cac.agg(F.avg("cac").alias("cac")).select(F.lit(None).cast("date").alias("cohort_month"), "cac")
     rows = join_keys(monthly.unionByName(overall), payer_ltv(orders), [])
-    return rows.select("cohort_month", "cac", "ltv", (F.col("ltv") / F.col("cac")).alias("ltv_cac"),
-                       (100.0 * (F.col("ltv") - F.col("cac")) / F.col("cac")).alias("roi_pct"))
+    return rows.select("cohort_month", "cac", "ltv", C.safe_div("ltv", "cac").alias("ltv_cac"),
+                       C.safe_div(100.0 * (F.col("ltv") - F.col("cac")), "cac").alias("roi_pct"))
 
 
 def payback_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -601,7 +601,7 @@ def marketing_unit_economics_report(spark: SparkSession, base_dir: str, horizon:
         F.min(F.when(F.col("cumulative_ltv") >= F.col("avg_cac"), F.col("age"))).cast("int").alias("payback_month"))
     rows = join_keys(cac, payer_ltv(orders), []).join(payback, "cohort_month", "left")
     return rows.select("cohort_month", "payers", "budget", "cac", "ltv",
-                       (100.0 * (F.col("ltv") - F.col("cac")) / F.col("cac")).alias("roi_pct"), "payback_month")
+                       C.safe_div(100.0 * (F.col("ltv") - F.col("cac")), "cac").alias("roi_pct"), "payback_month")
 
 
 # ---------------------------------------------------------------- funnels

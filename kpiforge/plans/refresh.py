@@ -37,7 +37,7 @@ def marketplace_refresh(spark: SparkSession, base_dir: str, out_root: str, year:
     put("cac_by_cohort", M.cac_by_cohort(users, orders, budgets))
     put("cumulative_ltv", M.cumulative_ltv(orders))
     put("segment_scorecard", M.segment_scorecard(M.user_summary(users, events, orders)))
-    put("funnel_reach", M.funnel_reach(users, events, orders))
+    put("funnel_reach", M.funnel_reach(users, events, orders, year))
     parts = [df.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written")
              for name, df in written]
     out = parts[0]

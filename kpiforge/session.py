@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -79,10 +78,10 @@ def output_root(spark: SparkSession) -> str:
 
 
 def dataset_slot(spark: SparkSession, job: str, dataset_dir: str, fresh: bool = False) -> str:
-    """A stable folder for one job over one dataset, so reruns land in the same place.
+    """A stable folder for one job over one dataset, named by its path as given, so reruns land in the same place.
 
     With ``fresh`` a new unique folder is returned instead, for one-off runs.
     """
-    digest = hashlib.sha1(os.path.abspath(dataset_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(dataset_dir.rstrip("/").encode()).hexdigest()[:12]
     base = f"{output_root(spark)}/{job}/{digest}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base

@@ -49,18 +49,15 @@ def _brute_linear(vals, p):
     return s[lo] + (h - lo) * (s[hi] - s[lo])
 
 
-@pytest.mark.parametrize("single_task_rows,rows_per_bucket", [(R.SINGLE_TASK_ROWS, R.ROWS_PER_BUCKET), (0, R.ROWS_PER_BUCKET),
-                                                           (0, 2)], ids=["one_window", "bucketed", "many_buckets"])
-def test_exact_quantiles_both_paths(spark, monkeypatch, single_task_rows, rows_per_bucket):
-    monkeypatch.setattr(R, "SINGLE_TASK_ROWS", single_task_rows)
-    monkeypatch.setattr(R, "ROWS_PER_BUCKET", rows_per_bucket)
+@pytest.mark.parametrize("buckets", [1, R.BUCKETS_PER_DOUBLING])
+def test_exact_quantiles(spark, buckets):
     # a hot group holding most rows, many ties, a NULL group and NULL/NaN values
-    rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i)) for i in range(7)]
+    rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i) * (-1) ** i) for i in range(7)]
     rows += [(None, 5.0), (None, 1.0), ("cold", None), ("cold", float("nan"))]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, r.p): r.value for r in R.quantiles(df, "x", probs, ["g"]).collect()}
-    disc = {(r.g, r.p): r.value for r in R.quantiles(df, "x", probs, ["g"], method="discrete").collect()}
+    got = {(r.g, r.p): r.value for r in R.quantiles(df, "x", probs, ["g"], buckets=buckets).collect()}
+    disc = {(r.g, r.p): r.value for r in R.quantiles(df, "x", probs, ["g"], method="discrete", buckets=buckets).collect()}
     import math
     for g in ("hot", "cold", None):
         vals = [x for gg, x in rows if gg == g and x is not None and not math.isnan(x)]
@@ -71,8 +68,7 @@ def test_exact_quantiles_both_paths(spark, monkeypatch, single_task_rows, rows_p
             assert disc[(g, p)] == s[k]
 
 
-def test_midranks_match_average_ranks(spark, monkeypatch):
-    monkeypatch.setattr(R, "SINGLE_TASK_ROWS", 0)
+def test_midranks_match_average_ranks(spark):
     vals = [3.0, 1.0, 3.0, 2.0, 3.0, 5.0, 1.0]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     ranks = {r._v: r._rank for r in R.midranks(R.count_values(df, "x")).collect()}
