@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.encoding import encoded_texts
+from kpiforge.session import materialize
 
 #: Lengths are summed in runs of so many, so that no task sees all of them.
 RUN = 1024
@@ -24,7 +25,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     texts that the limit leaves whole, so the q-quantile of the length is the first row with
     share_within >= q.  Rows with a null length are left out; an empty table gives no rows.
     """
-    counts = lengths.filter(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # read twice below: without the checkpoint every text would be encoded twice
+    counts = materialize(lengths.filter(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count("*").alias("documents")))
     counts = counts.withColumn("run", F.floor(F.col("n_tokens") / RUN))
     runs = counts.groupBy("run").agg(F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("n_tokens")).alias("t"))
     # one row for every RUN lengths: a few thousand even for texts of millions of tokens
