@@ -122,6 +122,16 @@ def season(month) -> Column:
             .when(m.isin(6, 7, 8), "summer").otherwise("autumn"))
 
 
+def is_one_json_value(c) -> Column:
+    """Whether a text is one JSON value and nothing after it; NULL and invalid text give false.
+
+    JSON readers stop at the end of the first value.  With a second value put behind the text,
+    they only reach that one if nothing else stands between.
+    """
+    pair = F.concat(F.lit("["), col(c), F.lit(',"end"]'))
+    return F.coalesce(F.get_json_object(pair, "$[1]") == "end", F.lit(False))
+
+
 def json_struct(c, fields: list[str]) -> Column:
     """Parse a JSON object once and return a struct of its top-level values as text.
 
@@ -132,16 +142,5 @@ def json_struct(c, fields: list[str]) -> Column:
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(col(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    bad = parsed.isNull() | parsed["_corrupt"].isNotNull()
+    bad = parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_json_value(c)
     return F.struct(*[F.when(~bad, parsed[f]).alias(f) for f in fields])
-
-
-def json_key_count(c) -> Column:
-    """Number of top-level keys of a JSON object; NULL when it does not parse as an object."""
-    return F.size(F.from_json(col(c), "map<string,string>"))
-
-
-def is_valid_json_object(c) -> Column:
-    schema = T.StructType([T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(col(c), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()

@@ -87,7 +87,8 @@ def category_profile(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def time_coverage(df: DataFrame, ts: str) -> DataFrame:
     """Rows per calendar month plus whole-table span, distinct weeks and months on every row."""
-    t = df.select(F.col(ts).alias("_t")).where(F.col("_t").isNotNull())
+    time = C.parse_ts(ts) if isinstance(df.schema[ts].dataType, T.StringType) else F.col(ts)
+    t = df.select(time.alias("_t")).where(F.col("_t").isNotNull())
     # one pass over the rows into (month, week) cells; months and distinct weeks both come from the cells
     cells = t.groupBy(C.month_start("_t").alias("month"), C.week_start("_t").alias("_w")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_t").alias("_cmin"), F.max("_t").alias("_cmax"))
@@ -153,12 +154,12 @@ def id_format_profile(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 def payload_class(c: str, key: str = "os", long_after: int = 1000) -> Column:
     """'null', 'empty', 'invalid', 'no_os', 'long' or 'ok' for a JSON payload; first match wins.
 
-    Only the top-level keys are extracted (``json_object_keys`` is NULL for
-    text that is not a JSON object), which is cheaper than parsing values.
+    Only the top-level keys are extracted, which is cheaper than parsing values; JSON that is
+    not an object has none.
     """
     keys = F.json_object_keys(F.col(c))
-    return (F.when(F.col(c).isNull(), "null").when(keys.isNull(), "invalid").when(F.size(keys) == 0, "empty")
-            .when(~F.array_contains(keys, key), f"no_{key}").when(F.length(c) > long_after, "long")
+    return (F.when(F.col(c).isNull(), "null").when(~C.is_one_json_value(c), "invalid").when(F.size(keys) == 0, "empty")
+            .when(keys.isNull() | ~F.array_contains(keys, key), f"no_{key}").when(F.length(c) > long_after, "long")
             .otherwise("ok"))
 
 

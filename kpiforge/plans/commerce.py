@@ -301,6 +301,23 @@ def hierarchical_aov_report(spark: SparkSession, base_dir: str) -> DataFrame:
                     money_per("revenue", "orders").alias("aov"))
 
 
+def state_order_value(mart: DataFrame, k: int = 15) -> DataFrame:
+    """Average order value per customer state over all months, ranked, with the first ``k`` marked.
+
+    States are ranked by whole cents per order, which gives equal values for equal averages.
+    """
+    per = mart.groupBy("customer_state").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    exact = C.safe_div((F.col("revenue") * 100).cast("long"), "orders")
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last(exact), "customer_state"))  # one row per state
+    return per.withColumn("aov_rank", rank).select(
+        "customer_state", "orders", "revenue", money_per("revenue", "orders").alias("aov"), "aov_rank", (F.col("aov_rank") <= k).alias("top_15"))
+
+
+def state_order_value_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, lines, _ = load_marts(spark, base_dir)
+    return state_order_value(sales_mart(orders, lines))
+
+
 def kpi_summary_report(spark: SparkSession, base_dir: str, months: tuple | None = None,
                        states: list[str] | None = None) -> DataFrame:
     """Revenue, AOV, orders, late share and mean score under optional (year, month) range and state filters.
@@ -346,6 +363,12 @@ def seller_tiers_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return seller_tiers(_sellers(spark, base_dir))
 
 
+def seller_tier_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers per quality tier, as count and share of all sellers."""
+    per = seller_tiers(_sellers(spark, base_dir)).groupBy("tier").agg(F.count(F.lit(1)).alias("sellers"))
+    return with_share(per, "sellers", "share_pct", digits=None)
+
+
 def problem_seller_share_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tiers = seller_tiers(_sellers(spark, base_dir))
     per = tiers.groupBy("seller_state").agg(F.count(F.lit(1)).alias("sellers"),

@@ -7,11 +7,12 @@ fences are grouped aggregations joined back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
 from kpiforge.operators.joins import join_keys
+from kpiforge.operators.outliers import mask_iqr
 from kpiforge.operators.ranking import quantile_columns
 from kpiforge.operators.reshape import top_k, unpivot_columns, with_share
 from kpiforge.session import dataset_slot
@@ -159,6 +160,33 @@ def growing_segments_report(spark: SparkSession, base_dir: str, base_year: int =
                       F.round(100.0 * (F.col("current_total") / F.col("base_total") - 1.0), 2).alias("growth_pct"))
 
 
+def growing_segment_years_report(spark: SparkSession, base_dir: str, base_year: int = 2013, current_year: int = 2014,
+                                 exclude=("MID", "NICHE", UNKNOWN_MARKET)) -> DataFrame:
+    """Totals of every year for the markets that grew between two years, to tell a trend from a rebound."""
+    pop = population(cleaned(spark, base_dir)).where(~F.col("market_group").isin(*exclude))
+    per = pop.groupBy("market_group", "year").agg(F.sum("funding_total_usd").alias("total"))
+    market = Window.partitionBy("market_group")
+    before, after = (F.max(F.when(F.col("year") == y, F.col("total"))).over(market) for y in (base_year, current_year))
+    grown = per.withColumn("_grown", (before > 0) & (after > before)).where("_grown AND total > 0")
+    return grown.select("market_group", F.col("year").cast("int").alias("year"), F.col("total").cast("long").alias("total"))
+
+
+def return_ratios(companies: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned over invested dollars per funding year and type; ratios outside their type's IQR fences are NULL.
+
+    ``returns`` is in millions of dollars.  A year and type with returns but no investment has no ratio.
+    """
+    yearly = companies.groupBy(F.year("mid_funding_at").cast("long").alias("year")).agg(*[F.sum(t).alias(t) for t in FUNDING_TYPES])
+    invested = unpivot_columns(yearly, ["year"], FUNDING_TYPES, "funding_type", "invested", cast="double")
+    both = returns.withColumn("returned", F.col("returned") * 1e6).join(invested, ["year", "funding_type"], "left")
+    ratios = both.withColumn("ratio", C.safe_div("returned", "invested"))
+    return mask_iqr(ratios, "ratio", ["funding_type"]).select("year", "funding_type", "invested", "returned", "ratio")
+
+
+def return_ratios_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return return_ratios(cleaned(spark, base_dir), read_table(spark, base_dir, "startup_returns"))
+
+
 def instrument_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per funding type: total amount, companies with a positive amount and share of all types.
 

@@ -25,6 +25,9 @@ COMMISSION = 0.05             # platform take rate on order value
 REPORT_YEAR = 2024
 # The four funnel event types, in funnel order.
 FUNNEL_EVENTS = ["product_view", "add_to_cart", "checkout_start", "checkout_complete"]
+#: Events equal in these are deliveries of one event.
+EVENT_KEY = ["user_id", "event_time", "event_type", "product_id"]
+SESSION_GAP_MINUTES = 30
 USER_ATTRIBUTES = ["age", "gender", "region", "acq_channel", "buyer_segment"]
 
 
@@ -52,42 +55,54 @@ def product_names(catalog: DataFrame) -> DataFrame:
     return catalog.select("product_id", "product_name", F.lower(C.trim_ws("category_name")).alias("category_name"))
 
 
-def clean_events(events: DataFrame, catalog: DataFrame, year: int = REPORT_YEAR,
-                 exclude_user: int | None = LOAD_TEST_USER) -> DataFrame:
-    """One year of the event log without the load-test account and repeated deliveries.
+def year_of_events(events: DataFrame, year: int = REPORT_YEAR, exclude_user: int | None = LOAD_TEST_USER) -> DataFrame:
+    """One year of the raw log without the load-test account; a range on the raw time, so it reaches the scan."""
+    ev = events.where(C.year_range("event_time", year))
+    return ev if exclude_user is None else ev.where(F.col("user_id") != exclude_user)
+
+
+def with_periods(events: DataFrame) -> DataFrame:
+    return events.withColumns({"event_week": C.week_start("event_time"), "event_month": C.month_start("event_time")})
+
+
+def activity(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Who did what and when in one year, repeated deliveries included.
 
-    Events equal in (user, time, type, product) -- NULLs equal -- are one
-    event; the smallest event id wins.  os and device come from the JSON
-    payload (trimmed, lower-cased), product names from the catalogue.  The
-    year filter is a range on the raw timestamp, so it reaches the scan.
+    For reports that count distinct users or set flags per user: a repeat cannot change
+    them, so the log need not be shuffled to remove it.
     """
-    ev = events.where(C.year_range("event_time", year))
-    if exclude_user is not None:
-        ev = ev.where(F.col("user_id") != exclude_user)
-    return finish_events(dedup_events(ev), catalog)
+    return with_periods(year_of_events(events, year).select("user_id", "event_time", "event_type"))
+
+
+def unique_events(events: DataFrame) -> DataFrame:
+    """Events once each, with os and device (trimmed, lower-cased) in place of the payload.
+
+    The two short values are taken out before the shuffle, so payloads never cross it.
+    """
+    payload = C.json_struct("event_params", ["os", "device"])
+    flat = events.select("event_id", *EVENT_KEY, payload.alias("_p")).select(
+        "event_id", *EVENT_KEY, *[F.lower(C.trim_ws(F.col(f"_p.{c}"))).alias(c) for c in ("os", "device")])
+    return with_periods(dedup_events(flat))
 
 
 def dedup_events(ev: DataFrame) -> DataFrame:
-    """Keep the smallest event id per (user, time, type, product); map-side combined per key."""
-    keys = ["user_id", "event_time", "event_type", "product_id"]
-    return ev.groupBy(*keys).agg(F.min(F.struct("event_id", "event_params")).alias("_first")).select(
-        F.col("_first.event_id").alias("event_id"), *keys, F.col("_first.event_params").alias("event_params"))
+    """Keep the smallest event id per (user, time, type, product), NULLs equal; map-side combined per key."""
+    rest = [c for c in ev.columns if c not in EVENT_KEY and c != "event_id"]
+    return ev.groupBy(*EVENT_KEY).agg(F.min(F.struct("event_id", *rest)).alias("_first")).select(
+        F.col("_first.event_id").alias("event_id"), *EVENT_KEY, *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 
-def finish_events(ev: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Flatten os/device, attach product names and add week and month columns."""
-    p = C.json_struct("event_params", ["os", "device"])
-    ev = ev.withColumn("_p", p)
+def clean_events(events: DataFrame, catalog: DataFrame, year: int = REPORT_YEAR,
+                 exclude_user: int | None = LOAD_TEST_USER) -> DataFrame:
+    """One year of unique events of all accounts but the load-test one, with product names."""
+    ev = unique_events(year_of_events(events, year, exclude_user))
     names = catalog.select("product_id", "product_name")
     # Most events carry no product: they get many keys that no product has, all below 0, so
     # they never pile into one join partition.
     key = F.coalesce(F.col("product_id"), -1 - F.pmod("event_id", F.lit(1000)))
     out = ev.withColumn("_key", key).join(names.where("product_id >= 0").withColumnRenamed("product_id", "_key"), "_key", "left")
-    return out.select(
-        "event_id", "user_id", "event_time", "event_type",
-        F.lower(C.trim_ws(F.col("_p.os"))).alias("os"), F.lower(C.trim_ws(F.col("_p.device"))).alias("device"),
-        "product_id", "product_name",
-        C.week_start("event_time").alias("event_week"), C.month_start("event_time").alias("event_month"))
+    return out.select("event_id", "user_id", "event_time", "event_type", "os", "device", "product_id", "product_name",
+                      "event_week", "event_month")
 
 
 def clean_purchases(purchases: DataFrame, catalog: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -110,14 +125,19 @@ def clean_budgets(budgets: DataFrame) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR):
-    """(users, events, purchases) cleaned from the raw tables of ``base_dir``."""
+    """(users, activity, purchases) of ``base_dir``; see :func:`load_events` where every event must count once."""
     catalog = read_table(spark, base_dir, "catalog")
     users = clean_users(read_table(spark, base_dir, "app_users"))
-    events = clean_events(read_table(spark, base_dir, "app_events"), catalog, year)
+    events = activity(read_table(spark, base_dir, "app_events"), year)
     orders = clean_purchases(read_table(spark, base_dir, "purchases"), catalog, year)
     return users, events, orders
 
 
+def load_events(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """One year of unique events with os and device."""
+    return unique_events(year_of_events(read_table(spark, base_dir, "app_events"), year))
+
+
 def registered_in(users: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return users.where(C.year_range("registration_date", year))
 
@@ -177,7 +197,7 @@ def active_users_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_active_users_report(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Active users per day, week and month with HyperLogLog++ sketches (relative std error ``rsd``).
 
-    Sketches merge map-side, so no shuffle carries user ids; at rsd = 1% a 5%
+    Sketches merge map-side, so the shuffles carry sketches instead of user ids; at rsd = 1% a 5%
     error is a five-sigma event.  The set of periods is exact.
     """
     _, events, _ = load_clean(spark, base_dir)
@@ -223,7 +243,7 @@ def dau_rolling_mean_report(spark: SparkSession, base_dir: str, window_rows: int
 
 def event_volume_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, distinct users and share of all events per event type (load-test account excluded)."""
-    _, events, _ = load_clean(spark, base_dir)
+    events = load_events(spark, base_dir)
     per_type = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"),
                                                 F.count_distinct("user_id").alias("users"))
     return with_share(per_type, "events", "share_pct")
@@ -235,7 +255,7 @@ def monthly_event_pivot_report(spark: SparkSession, base_dir: str) -> DataFrame:
     The pivot values are passed explicitly, so Spark runs no extra job to
     discover them.
     """
-    _, events, _ = load_clean(spark, base_dir)
+    events = load_events(spark, base_dir)
     wide = (events.where(F.col("event_type").isin(FUNNEL_EVENTS))
             .groupBy("event_month").pivot("event_type", FUNNEL_EVENTS).agg(F.count(F.lit(1))))
     return wide.select("event_month", *[F.coalesce(F.col(e), F.lit(0)).cast("long").alias(e) for e in FUNNEL_EVENTS])
@@ -394,7 +414,11 @@ def retention_weekly(users: DataFrame, events: DataFrame, weeks: int = 5, by: st
     """
     cohort = users.where(F.col(by).isNotNull()).select("user_id", by, "registration_date")
     sizes = cohort.groupBy(by).agg(F.count(F.lit(1)).alias("_size"), F.max("registration_date").alias("_last_reg"))
-    joined = events.select("user_id", "event_time").join(cohort, "user_id")
+    # the first and the last event of a user's day fall into the same weeks as all events between
+    # them, so only these two meet the accounts
+    ends = events.groupBy("user_id", F.to_date("event_time").alias("_day")).agg(
+        F.array(F.min("event_time"), F.max("event_time")).alias("_ends"))
+    joined = ends.select("user_id", F.explode("_ends").alias("event_time")).join(cohort, "user_id")
     days = C.elapsed_days("registration_date", "event_time", "floor")
     active = (joined.select("user_id", by, (F.floor(days / 7) + 1).cast("int").alias("week"))
               .where((F.col("week") >= 2) & (F.col("week") <= weeks))
@@ -487,19 +511,26 @@ def first_orders(orders: DataFrame) -> DataFrame:
         "_cohort", C.month_start("_first"))
 
 
+def revenue_by_age(orders: DataFrame, bucket_days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """(first order of each payer, revenue of each payer's orders with their age in 30-day steps from 1).
+
+    Lines are summed per (payer, order time) before they meet the first order, so those of a
+    heavy buyer are combined map-side instead of crossing the join one by one.
+    """
+    per_order = with_revenue(orders).groupBy("user_id", "order_date").agg(F.sum("revenue").alias("revenue"))
+    firsts = first_orders(per_order)
+    age = (F.floor(C.elapsed_days("_first", "order_date", "floor") / bucket_days) + 1).cast("int")
+    return firsts, per_order.join(firsts, "user_id").select("user_id", "_cohort", age.alias("age"), "revenue")
+
+
 def cumulative_ltv(orders: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Cumulative commission revenue per payer by 30-day age since the first order, per first-order month.
 
     Age = floor(whole days since the first order / 30) + 1.  Every age from 1
     to the cohort's oldest is present; an overall row set has cohort NULL.
     """
-    # one row per (payer, order time) before meeting the per-payer first order: a heavy buyer's
-    # lines are summed map-side instead of crossing the join one by one
-    per_order = with_revenue(orders).groupBy("user_id", "order_date").agg(F.sum("revenue").alias("revenue"))
-    firsts = first_orders(per_order)
-    lines = per_order.join(firsts, "user_id")
-    age = (F.floor(C.elapsed_days("_first", "order_date", "floor") / bucket_days) + 1).cast("int")
-    per_age = lines.groupBy("_cohort", age.alias("age")).agg(F.sum("revenue").alias("_rev"))
+    firsts, lines = revenue_by_age(orders, bucket_days)
+    per_age = lines.groupBy("_cohort", "age").agg(F.sum("revenue").alias("_rev"))
     payers = firsts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("payers"))
     overall_age = per_age.groupBy("age").agg(F.sum("_rev").alias("_rev")).withColumn(
         "_cohort", F.lit(None).cast("date"))
@@ -591,6 +622,37 @@ def payback_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(F.col("cumulative_ltv") >= F.col("threshold"), F.col("age"))).cast("int").alias("payback_age"))
 
 
+def channel_payback(users: DataFrame, orders: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Channels ranked by the 30-day age at which revenue per payer reaches what a payer cost.
+
+    first_pct and recovered_pct are the shares of that cost earned by age 1 and by the last age.
+    A channel without payers or without a budget has no cost and no rank.
+    """
+    known = users.where(F.col("acq_channel").isNotNull() & (F.col("user_id") != LOAD_TEST_USER)).select("user_id", "acq_channel")
+    firsts, lines = revenue_by_age(orders)
+    payers = mark(known, firsts.select("user_id"), ["user_id"], "_pays").groupBy("acq_channel").agg(F.count_if("_pays").alias("payers"))
+    budget = clean_budgets(budgets).where(F.col("acq_channel").isNotNull()).groupBy("acq_channel").agg(F.sum("budget").alias("budget"))
+    channels = payers.join(budget, "acq_channel", "full").select(
+        "acq_channel", F.coalesce("payers", F.lit(0)).alias("payers"), C.safe_div("budget", "payers").alias("cac"))
+    per_age = lines.join(known, "user_id").groupBy("acq_channel", "age").agg(F.sum("revenue").alias("_rev"))
+    so_far = F.sum("_rev").over(Window.partitionBy("acq_channel").orderBy("age"))
+    curve = per_age.withColumn("_sum", so_far).join(channels, "acq_channel").withColumn("_ltv", F.col("_sum") / F.col("payers"))
+    per = curve.groupBy("acq_channel").agg(
+        F.min(F.when(F.col("_ltv") >= F.col("cac"), F.col("age"))).alias("payback_age"),
+        F.max(F.when(F.col("age") == 1, F.col("_ltv"))).alias("_first"), F.max_by("_ltv", "age").alias("_last"))
+    share = {name: C.safe_div(100.0 * F.col(c), "cac") for name, c in (("first_pct", "_first"), ("recovered_pct", "_last"))}
+    out = channels.join(per, "acq_channel", "left").withColumns(share)
+    order = Window.partitionBy(F.col("cac").isNull()).orderBy(
+        F.asc_nulls_last("payback_age"), F.desc_nulls_last("recovered_pct"), "acq_channel")
+    return out.select("acq_channel", F.col("payers").cast("long").alias("payers"), "cac", "first_pct", "recovered_pct", "payback_age",
+                      F.when(F.col("cac").isNotNull(), F.row_number().over(order)).alias("payback_rank"))
+
+
+def channel_payback_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    users, _, orders = load_clean(spark, base_dir)
+    return channel_payback(users, orders, read_table(spark, base_dir, "channel_budgets"))
+
+
 def marketing_unit_economics_report(spark: SparkSession, base_dir: str, horizon: int = 12) -> DataFrame:
     """Per registration month: payers, budget, CAC, global payer LTV, ROI and payback month (ages 1-12)."""
     users, _, orders = load_clean(spark, base_dir)
@@ -644,6 +706,54 @@ def funnel_depth_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return step_conversions(rows).select("step_no", "step", "users", "pct_of_previous", "pct_of_first")
 
 
+def active_user_funnel(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Two funnels from active users: who does each step at all (reach), and who gets at least that far (depth)."""
+    flags = mark(_funnel_flags(events, ["user_id"]), orders.select("user_id"), ["user_id"], "_buyer")
+    did = [F.col(f"_{e}") for e in FUNNEL_EVENTS]
+    far = [F.greatest(*did[i:], F.lit(False)) for i in range(len(did))]
+    names = ["active", *FUNNEL_EVENTS, "purchase"]
+    reach = flags.agg(F.count(F.lit(1)).alias("active"), *[F.count_if(c).alias(e) for c, e in zip(did, FUNNEL_EVENTS)])
+    reach = join_keys(reach, orders.agg(F.count_distinct("user_id").alias("purchase")), [])
+    depth = flags.agg(F.count(F.lit(1)).alias("active"), *[F.count_if(c).alias(e) for c, e in zip(far, FUNNEL_EVENTS)],
+                      F.count_if(F.col("_buyer") & far[0]).alias("purchase"))
+    wide = reach.select(F.lit("reach").alias("funnel"), *names).unionByName(depth.select(F.lit("depth").alias("funnel"), *names))
+    rows = unpivot_columns(wide, ["funnel"], names, "step", "users", cast="long")
+    rows = rows.withColumn("step_no", F.array_position(F.array(*[F.lit(n) for n in names]), F.col("step")).cast("int"))
+    first = F.col("step_no") == 1
+    return step_conversions(rows, ["funnel"]).select(
+        "funnel", "step_no", "step", "users", "pct_of_previous",
+        F.when(first, 100.0).otherwise(F.col("pct_of_first")).alias("pct_of_first"))
+
+
+def active_user_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, events, orders = load_clean(spark, base_dir)
+    return active_user_funnel(events, orders)
+
+
+def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits: a user's events, each at most ``gap_minutes`` after the one before, with the furthest funnel step.
+
+    Visits are first cut within each day, so a very active user is spread over many groups;
+    only those few rows are then joined across midnight.
+    """
+    steps = F.create_map(*[x for i, e in enumerate(FUNNEL_EVENTS, 1) for x in (F.lit(e), F.lit(i))])
+    step = F.coalesce(F.try_element_at(steps, F.col("event_type")), F.lit(0))
+    daily = events.select("user_id", "event_time", step.alias("_step"), F.to_date("event_time").alias("_day")).groupBy(
+        "user_id", "_day", F.session_window("event_time", f"{gap_minutes} minutes")).agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_end"), F.count(F.lit(1)).alias("_events"), F.max("_step").alias("_depth"))
+    per_user = Window.partitionBy("user_id").orderBy("_start")
+    pause = F.col("_start") > F.timestamp_add("MINUTE", F.lit(gap_minutes), F.lag("_end").over(per_user))
+    numbered = daily.withColumn("_new", F.coalesce(pause, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(per_user))
+    return numbered.groupBy("user_id", "_visit").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"), F.max("_depth").alias("depth")).drop("_visit")
+
+
+def app_sessions_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the visits of the year as a table and return it read back."""
+    return write_table(sessions(load_events(spark, base_dir)), dataset_slot(spark, "app_sessions", base_dir))
+
+
 def funnel_by_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reach funnel per acquisition channel and region (base: registered) and per device (base: active).
 
@@ -652,7 +762,8 @@ def funnel_by_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     buyers; for a device, users active on it, those with each funnel event
     on it, and buyers among its users.
     """
-    users, events, orders = load_clean(spark, base_dir)
+    users, _, orders = load_clean(spark, base_dir)
+    events = load_events(spark, base_dir)
     buyers = orders.select("user_id")
     flag_cols = [f"_{e}" for e in FUNNEL_EVENTS]
     # one pass over the event log: funnel flags per (user, device); the per-user flags and the
@@ -751,7 +862,7 @@ def first_touch_scorecard_report(spark: SparkSession, base_dir: str) -> DataFram
     """Score devices by each user's first device (earliest event with a device, ties by event id)."""
     users, events, orders = load_clean(spark, base_dir)
     summary = user_summary(users, events, orders)
-    first = events.where(F.col("device").isNotNull()).groupBy("user_id").agg(
+    first = load_events(spark, base_dir).where(F.col("device").isNotNull()).groupBy("user_id").agg(
         F.min_by("device", F.struct("event_time", "event_id")).alias("device"))
     joined = first.join(summary.select("user_id", "is_paying", "orders", "gross_value", "revenue"), "user_id")
     per = joined.groupBy("device").agg(

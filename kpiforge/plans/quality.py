@@ -37,13 +37,13 @@ def category_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.category_profile(attrs, ["gender", "region", "acq_channel", "buyer_segment"])
 
 
-def time_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.time_coverage(read_table(spark, base_dir, "app_events"), "event_time")
+def time_coverage_report(spark: SparkSession, base_dir: str, table: str = "app_events", column: str = "event_time") -> DataFrame:
+    return P.time_coverage(read_table(spark, base_dir, table), column)
 
 
-def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Repeated order-line keys (order, product) in the raw purchases."""
-    return P.duplicate_report(read_table(spark, base_dir, "purchases"), ["order_id", "product_id"])
+def duplicate_report(spark: SparkSession, base_dir: str, table: str = "purchases", keys=("order_id", "product_id")) -> DataFrame:
+    """Repeated keys of a table, by default of the raw order lines; without ``keys``, repeated rows."""
+    return P.duplicate_report(read_table(spark, base_dir, table), list(keys))
 
 
 def integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,13 +93,24 @@ def payload_pattern_profile_report(spark: SparkSession, base_dir: str) -> DataFr
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))
 
 
-def multiplicity_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events per user in the raw log (the load-test account shows as the far tail)."""
-    return P.multiplicity_profile(read_table(spark, base_dir, "app_events"), "user_id")
+def multiplicity_profile_report(spark: SparkSession, base_dir: str, table: str = "app_events", entity: str = "user_id",
+                                value: str | None = None) -> DataFrame:
+    """Rows, or distinct values, per entity; by default events per user in the raw log (the load-test account is the far tail)."""
+    return P.multiplicity_profile(read_table(spark, base_dir, table), entity, value)
 
 
-def value_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.value_counts(read_table(spark, base_dir, "shop_orders"), "order_status")
+def values_per_entity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many devices a user has, how many tests a user is in, and from how many cities a listener listens."""
+    profiles = {"devices_per_user": (M.load_events(spark, base_dir), "user_id", "device"),
+                "tests_per_user": (read_table(spark, base_dir, "test_assignments"), "user_id", "ab_test"),
+                "cities_per_listener": (read_table(spark, base_dir, "book_usage"), "puid", "usage_geo_id")}
+    parts = [P.multiplicity_profile(df.where(F.col(entity).isNotNull()), entity, value).select(F.lit(name).alias("profile"), "*")
+             for name, (df, entity, value) in profiles.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def value_counts_report(spark: SparkSession, base_dir: str, table: str = "shop_orders", column: str = "order_status") -> DataFrame:
+    return P.value_counts(read_table(spark, base_dir, table), column)
 
 
 def attrition_report(spark: SparkSession, base_dir: str, year: int = M.REPORT_YEAR) -> DataFrame:

@@ -1,138 +1,72 @@
 """Streaming upserts of the cleaned event and purchase tables, and live daily active users.
 
-Sources are the raw tables read as file streams (new files in the table's
-folder are new data).  Upserts run in ``foreachBatch``: the micro-batch is
-cleaned, merged with the target partitions it touches (partition pruning
-keeps the read to those months), checkpointed to cut lineage and written
-back with dynamic partition overwrite.  Merging is a minimum per key, so a
-replayed micro-batch after a failure writes the same rows again.  Offsets
-and state live in the stream's checkpoint folder, so a stopped job resumes
-where it left off.
+Sources are the raw tables read as file streams: new files named like the table, or new files
+in the table's folder, are new data.  Each micro-batch is cleaned and appended to a log of rows,
+and readers merge the log by key (a minimum per key).  Nothing is ever overwritten, so a stop at
+any moment loses no row, and rows that a restart writes a second time change no result.  Events
+may be late by any time.  Offsets live in the stream's checkpoint folder, so a stopped job
+resumes where it left off.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
 from kpiforge.plans import marketplace as M
-from kpiforge.session import dataset_slot, materialize
+from kpiforge.session import dataset_slot
 from kpiforge.sources import read_table
 from kpiforge.sources.tables import SCHEMAS
 
-EVENT_KEY = ["user_id", "event_time", "event_type", "product_id"]
 LINE_KEY = ["order_id", "product_id"]
-LATE_DAYS = 20                      # events may arrive this many days after they happened
-DAY_PARTITION = "part_day"          # partition column of the streamed tables (day of the event or order)
-
-
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw table as a file stream: every new Parquet file named like the table is new input."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(folder))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_partitions(batch: DataFrame, target: str, key: list[str], order: list[str], day_of: str) -> None:
-    """Merge cleaned rows into the day-partitioned table at ``target``: per key the row smallest in ``order`` wins.
-
-    Every key lies in one day (the day of ``day_of``), so only the day
-    partitions present in the batch are read and rewritten; a late event
-    rewrites its day, not its month.  The list of touched days is collected
-    to the driver; it is bounded by the days a batch spans, not by rows.
-    """
-    spark = batch.sparkSession
-    batch = batch.withColumn(DAY_PARTITION, F.to_date(day_of))
-    days = [r[0] for r in batch.select(DAY_PARTITION).distinct().collect()]
-    if not days:
-        return
-    rows = batch
-    if _exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(DAY_PARTITION).isin(days)).select(*batch.columns)
-        rows = rows.unionByName(current)
-    others = [c for c in batch.columns if c not in key and c not in order]
-    merged = rows.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("_w")).select(
-        *key, *[F.col(f"_w.{c}").alias(c) for c in order + others]).select(*batch.columns)
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY_PARTITION).parquet(target))
-
-
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+FILES_PER_BATCH = 1000
 
 
-def upsert_events(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
-                  year: int = M.REPORT_YEAR) -> DataFrame:
-    """Stream the raw event log into the cleaned events table (same rows and rules as the batch clean)."""
-    stream = table_stream(spark, source_dir, "app_events")
-    stream = stream.where(C.year_range("event_time", year) & (F.col("user_id") != M.LOAD_TEST_USER))
+def append_stream(spark: SparkSession, folder: str, name: str, clean: Callable[[DataFrame], DataFrame], log: str,
+                  checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Append the cleaned new rows of a raw table to the ``log`` folder and return all of the log."""
+    stream = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        cleaned = M.finish_events(M.dedup_events(batch), catalog)
-        merge_partitions(cleaned, target, EVENT_KEY, ["event_id"], "event_time")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        clean(batch).write.mode("append").parquet(log)
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    cols = ["event_id", "user_id", "event_time", "event_type", "os", "device", "product_id", "product_name",
-            "event_week", "event_month"]
-    return spark.read.parquet(target).select(*cols)
+    stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(log)
 
 
-def upsert_purchases(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
-                     year: int = M.REPORT_YEAR) -> DataFrame:
-    """Stream raw order lines into the cleaned purchases table, one row per (order, product)."""
-    stream = table_stream(spark, source_dir, "purchases").where(C.year_range("order_date", year))
+def upsert_events(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
+                  year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the raw event log into the cleaned events table (same rows and rules as the batch clean)."""
+    log = append_stream(spark, source_dir, "app_events", lambda batch: M.clean_events(batch, catalog, year),
+                        target, checkpoint, files_per_batch)
+    return M.dedup_events(log).select(*log.columns)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        cleaned = M.clean_purchases(batch, catalog, year)
-        merge_partitions(cleaned, target, LINE_KEY, ["user_id", "order_date"], "order_date")
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    cols = ["order_id", "user_id", "order_date", "product_id", "product_name", "category_name", "quantity",
-            "unit_price", "total_price", "order_week", "order_month"]
-    return spark.read.parquet(target).select(*cols)
+def upsert_purchases(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
+                     year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream raw order lines into the cleaned purchases table, one row per (order, product)."""
+    log = append_stream(spark, source_dir, "purchases", lambda batch: M.clean_purchases(batch, catalog, year),
+                        target, checkpoint, files_per_batch)
+    rest = ["user_id", "order_date", *[c for c in log.columns if c not in (*LINE_KEY, "user_id", "order_date")]]
+    merged = log.groupBy(*LINE_KEY).agg(F.min(F.struct(*rest)).alias("_line"))
+    return merged.select(*LINE_KEY, "_line.*").select(*log.columns)
 
 
 def live_daily_active(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                      year: int = M.REPORT_YEAR, late_days: int = LATE_DAYS) -> DataFrame:
-    """Maintain daily active users from the event stream.
-
-    (user, day) pairs are deduplicated in streaming state bounded by a
-    watermark of ``late_days`` plus two days of slack, so repeated and late
-    deliveries never count twice.  Each micro-batch adds the counts of its
-    new pairs as its own epoch partition (rewritten identically on replay);
-    the daily table is the sum over epochs.
-    """
-    stream = table_stream(spark, source_dir, "app_events")
-    stream = stream.where(C.year_range("event_time", year) & (F.col("user_id") != M.LOAD_TEST_USER))
-    pairs = (stream.select("user_id", F.date_trunc("day", "event_time").alias("day_ts"))
-             .withWatermark("day_ts", f"{late_days + 2} days").dropDuplicates(["user_id", "day_ts"]))
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy(F.to_date("day_ts").alias("day")).agg(F.count(F.lit(1)).alias("new_users"))
-        (counts.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(target))
-
-    _run(pairs.writeStream.foreachBatch(apply), checkpoint)
-    if not _exists(spark, target):
-        return spark.createDataFrame([], "day date, active_users bigint")
-    return spark.read.parquet(target).groupBy("day").agg(F.sum("new_users").cast("long").alias("active_users"))
+                      year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Daily active users from the event stream: the log holds (user, day) pairs, which are counted once each."""
+    log = append_stream(spark, source_dir, "app_events", lambda batch: M.user_days(M.activity(batch, year)),
+                        target, checkpoint, files_per_batch)
+    return log.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
 
 
 def _slot(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
     root = dataset_slot(spark, job, base_dir)
-    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+    return f"{root}/log", f"{root}/offsets"
 
 
 def events_stream_upsert_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ def test_shares_sum_to_100(spark, sf001):
 
 
 def test_clean_tables_are_idempotent(spark, sf001):
-    users, events, orders = M.load_clean(spark, sf001)
+    _, _, orders = M.load_clean(spark, sf001)
+    events = M.load_events(spark, sf001)
     assert events.count() == M.dedup_events(events.withColumn("event_params", F.lit(None))).count()
     assert orders.count() == orders.dropDuplicates(["order_id", "product_id"]).count()

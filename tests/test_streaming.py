@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -91,3 +92,26 @@ def test_live_daily_active_matches_batch(spark, sf001, stream_dirs):
     _, events, _ = M.load_clean(spark, sf001)
     expected = M.active_users(events).where("grain = 'day'").select("period_start", "active_users")
     assert _same_rows(got, expected.withColumnRenamed("period_start", "day"))
+
+
+def test_tables_stored_as_folders_and_very_late_events(spark, tmp_path):
+    rows = "event_id long, user_id long, event_time timestamp_ntz, received_at timestamp_ntz, event_type string, product_id long, event_params string"
+    table = str(tmp_path / "app_events.parquet")
+
+    def deliver(*events):
+        made = [(i, user, dt.datetime.fromisoformat(day), dt.datetime(2024, 12, 1), "login", None, None) for i, user, day in events]
+        spark.createDataFrame(made, rows).write.mode("append").parquet(table)
+        found = S.live_daily_active(spark, str(tmp_path), str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
+        return {str(r.day): r.active_users for r in found.collect()}
+
+    assert deliver((1, 5, "2024-06-01"), (2, 6, "2024-06-01"), (3, 5, "2024-11-30")) == {"2024-06-01": 2, "2024-11-30": 1}
+    # half a year late, and one repeat
+    assert deliver((4, 7, "2024-06-01"), (1, 5, "2024-06-01")) == {"2024-06-01": 3, "2024-11-30": 1}
+
+
+def test_rows_written_twice_by_a_restart_change_nothing(spark, sf001, tmp_path):
+    catalog = read_table(spark, sf001, "catalog")
+    log = str(tmp_path / "t")
+    M.clean_events(read_table(spark, sf001, "app_events"), catalog).limit(500).write.parquet(log)
+    got = S.upsert_events(spark, sf001, catalog, log, str(tmp_path / "c"))
+    assert _same_rows(got, M.clean_events(read_table(spark, sf001, "app_events"), catalog))
