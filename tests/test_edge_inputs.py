@@ -112,12 +112,16 @@ def test_return_ratios_hide_outliers_of_their_type(spark):
 def test_added_reports_agree_with_those_they_sum_up(spark, sf001):
     tiers = {r.tier: r.sellers for r in commerce.seller_tier_summary_report(spark, sf001).collect()}
     assert tiers == {r.tier: r["count"] for r in commerce.seller_tiers_report(spark, sf001).groupBy("tier").count().collect()}
-    grown = {r.market_group: (r.base_total, r.current_total) for r in funding.growing_segments_report(spark, sf001).collect()}
-    totals = {(r.market_group, r.year): r.total for r in funding.growing_segment_years_report(spark, sf001).collect()}
-    assert {m for m, _ in totals} == set(grown)
-    assert all((totals[m, 2013], totals[m, 2014]) == pair for m, pair in grown.items())
     visits = marketplace.sessions(marketplace.load_events(spark, sf001)).agg(F.sum("events")).first()[0]
     assert visits == marketplace.load_events(spark, sf001).count()
     profiles = quality.values_per_entity_report(spark, sf001).groupBy("profile").agg(F.sum("entities").alias("n"))
     tests = spark.read.parquet(f"{sf001}/test_assignments.parquet")
     assert {r.profile: r.n for r in profiles.collect()}["tests_per_user"] == tests.select("user_id").distinct().count()
+
+
+def test_yearly_totals_of_grown_markets(spark, data_root):
+    folder = f"{data_root}/sf0.1"  # smaller tables have no such market
+    grown = {r.market_group: (r.base_total, r.current_total) for r in funding.growing_segments_report(spark, folder).collect()}
+    totals = {(r.market_group, r.year): r.total for r in funding.growing_segment_years_report(spark, folder).collect()}
+    assert grown and {m for m, _ in totals} == set(grown)
+    assert all((totals[m, 2013], totals[m, 2014]) == pair for m, pair in grown.items())
