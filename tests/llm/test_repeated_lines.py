@@ -52,6 +52,13 @@ def test_odd_rows(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_words_parted_by_any_white_space(spark):
+    for space in ("\t", "\f", "\v", "\r", " \t"):
+        table = "\n".join(space.join(f"cell{row}.{k}" for k in range(10)) for row in range(6))
+        frame = spark.createDataFrame([Row(doc_id=1, text=table), Row(doc_id=2, text="x\n" + table)])
+        assert {r.doc_id: r.text for r in without_repeated_lines(frame).collect()} == {1: table, 2: "x"}
+
+
 def test_long_one_word_lines(spark):
     text = "\n".join(f"w{i}" for i in range(70))
     frame = spark.createDataFrame([Row(doc_id=1, text=text), Row(doc_id=2, text="x\n" + text)])
