@@ -35,6 +35,8 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 def regular_words(text: str) -> list[str] | None:
     """The words of a text in which one space or line feed stands between any two, and none around them."""
+    if any(x in text for x in "\x1c\x1d\x1e\x1f"):  # split() takes them for white space, vocabularies don't
+        return None
     found = text.split()
     return found if len(found) == text.count(" ") + text.count("\n") + 1 else None
 

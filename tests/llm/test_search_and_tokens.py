@@ -14,7 +14,7 @@ from kpiforge.llm.packing import pack, pieces, plan
 from kpiforge.llm.token_counts import length_histogram, quantile, tokens_at_limit
 
 TEXTS = ["", None, "  ", "a  b", "\t x\n\n y ", "It's O'REILLY's <|endoftext|> x<|startoftext|>", "ÅΣΑΣ ΟΔΟΣ. ß İi", "word\x1c!\x85z\xa0q　你好!!! 123",
-         "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu"]
+         "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu", "a \x1cb", "a\x1f b", "a\nb\x1d"]
 
 
 @pytest.fixture(scope="module")
