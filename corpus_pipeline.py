@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.llm import jaccard_join, language, queries, repeated_lines, toxicity
+from kpiforge.llm import encoding, jaccard_join, language, packing, queries, repeated_lines, toxicity
 from kpiforge.session import output_root
 
 
@@ -37,8 +37,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, dataset_dir: str
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, dataset_dir: str) -> DataFrame:
-    """Every piece of every text with its place in a training sequence."""
-    return queries.packed(documents)
+    """Every piece of every text with its token ids (little-endian 32-bit numbers) and its place in a training sequence."""
+    return packing.pack(packing.pieces(documents, encoding.vocabulary(queries.BYTE_VOCABULARY)))
 
 
 STAGES = [

@@ -109,12 +109,18 @@ class BytePieces:
         pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
         self.fast = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
+        self.space = self._slowly(" ")
         self.remembered = Fragments(self.encode_all)
 
     def __call__(self, text: str) -> bytes:
         # a line feed before a word is a token of its own, so one can be put before the text and its id taken away
-        found = self.remembered(("\n" + text).split(" "))
-        return self._slowly(text) if _ALONE in found else b"".join(found)[4:]
+        fragments = ("\n" + text).split(" ")
+        found = self.remembered(fragments)
+        if _ALONE in found:
+            return self._slowly(text)
+        if " \n" in text:  # there the space is a token of its own, too
+            found[1:] = [self.space + ids if x[0] == "\n" else ids for x, ids in zip(fragments[1:], found[1:], strict=True)]
+        return b"".join(found)[4:]
 
     def encode_all(self, fragments: list[str]) -> list[bytes]:
         """Ids of what stands between single spaces, with the space before it.

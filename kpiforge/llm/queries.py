@@ -41,17 +41,12 @@ def near_duplicate_classes(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(_table(spark, dataset_dir, "documents"))
 
 
-def packed(documents: DataFrame) -> DataFrame:
+def packed_sequences(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Every piece of every text with its place in a training sequence, and a checksum of its token ids."""
-    pieces = packing.pieces(documents, encoding.vocabulary(BYTE_VOCABULARY))
+    pieces = packing.pieces(_table(spark, dataset_dir, "documents"), encoding.vocabulary(BYTE_VOCABULARY))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_sequences(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed(_table(spark, dataset_dir, "documents"))
-
-
 def context_limits(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """What every context limit keeps of the corpus, in texts and tokens."""
     return token_counts.length_histogram(token_counts.document_lengths(_table(spark, dataset_dir, "documents"), encoding.vocabulary(BYTE_VOCABULARY)))

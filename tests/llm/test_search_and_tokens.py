@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from kpiforge.llm.collision_search import nearest_by_collisions
 from kpiforge.llm.encoding import encode_and_decode, encoded_texts, vocabulary
 from kpiforge.llm.impact_search import top_by_inner_product
@@ -14,7 +15,7 @@ from kpiforge.llm.packing import pack, pieces, plan
 from kpiforge.llm.token_counts import length_histogram, quantile, tokens_at_limit
 
 TEXTS = ["", None, "  ", "a  b", "\t x\n\n y ", "It's O'REILLY's <|endoftext|> x<|startoftext|>", "ÅΣΑΣ ΟΔΟΣ. ß İi", "word\x1c!\x85z\xa0q　你好!!! 123",
-         "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu", "a \x1cb", "a\x1f b", "a\nb\x1d"]
+         "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu", "a \x1cb", "a\x1f b", "a\nb\x1d", "Space before \na line feed. \nEnd"]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,15 @@ def test_packing(spark):
     assert pack(cut.limit(0), 64).count() == 0
 
 
+def test_sequences_hold_their_tokens(spark):
+    texts = {1: "Two lines, \nof plain text.", 2: "Another text.", 3: "word " * 3000}
+    library = Tokenizer.from_str(vocabulary("byte_bpe_50k.json"))
+    rows = pack_sequences(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").orderBy("doc_id", "piece").collect()
+    for i, text in texts.items():
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == i), "<u4").tolist()
+        assert library.decode(ids[:-1]) == text and ids == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_length_histogram(spark):
     lengths = [0, 3, 3, 5, 2000, 5000, None]
     histogram = length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
