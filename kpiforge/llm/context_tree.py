@@ -274,7 +274,7 @@ def _score(shards: int, depth: int, tokens: int, distinct: int, endings: int):
         floor = math.log10(tokens + 0.1 * (distinct + 1))
         for row, data, offsets in byte_blocks(texts["text"]):
             codes, places = byte_strings(data, offsets, depth)
-            total = np.add.reduceat(values[index.get_indexer(codes)], places[:-1])
+            total, n_bytes = np.add.reduceat(values[index.get_indexer(codes)], places[:-1]), np.diff(places).astype(np.int64)
             found = words(data, offsets)
             seen = values[index.get_indexer(found.hashes | _WORD)] if len(found.hashes) else np.zeros(0)
             base = np.concatenate([[0], np.cumsum(np.log10(seen + 0.1) - floor)])[found.first]
@@ -282,7 +282,8 @@ def _score(shards: int, depth: int, tokens: int, distinct: int, endings: int):
             part = texts.slice(row, len(offsets) - 1)
             parts.append(pa.table({
                 "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": np.diff(found.first) + 1, "n_known": np.diff(known) + int(endings > 0),
-                "train_tokens": np.full(part.num_rows, tokens, np.int64), "base_score": np.diff(base) + math.log10(endings + 0.1) - floor, "score": total}))
+                "train_tokens": np.full(part.num_rows, tokens, np.int64), "base_score": np.diff(base) + math.log10(endings + 0.1) - floor, "score": total,
+                "n_bytes": n_bytes, "bits_per_byte": -total * math.log2(10) / n_bytes}))
         return pa.concat_tables(parts)
 
     return score
@@ -293,7 +294,8 @@ def score_documents(documents: DataFrame, folds: int = 10, depth: int = DEPTH) -
 
     Both learn from the rows whose id is outside the held-out fold (``text.in_fold``).  The word
     model (``base_score``) adds 0.1 to the count of each word and counts the end of a text as a
-    word.  A null text counts as empty and scores its end alone; repeated rows are scored each;
+    word.  ``n_bytes`` is the number of bytes that ``score`` covers, with white space normalised and
+    the end of the text as one byte; ``bits_per_byte`` compares texts of any length.  A null text counts as empty and scores its end alone; repeated rows are scored each;
     an empty table gives no rows; columns other than ``doc_id`` and ``text`` are not read.
     """
     spark = documents.sparkSession
@@ -322,4 +324,4 @@ def score_documents(documents: DataFrame, folds: int = 10, depth: int = DEPTH) -
     replies = model.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(_answer(depth, weights), "block long, shard long, replies binary")
     return placed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         _score(shards, depth, plain[0] + size[1], plain[1] + int(size[1] > 0), size[1]),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long, bits_per_byte double")

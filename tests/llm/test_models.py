@@ -41,7 +41,7 @@ def test_word_chances_match_all_labellings():
 def test_context_tree_learns_and_base_is_exact(spark):
     random.seed(3)
     rows = [(i, " ".join(random.choice(["alpha", "beta", "gamma delta", "Epsilon"]) for _ in range(40)), None, None) for i in range(80)]
-    rows += [(90, None, None, None), (91, "", "x", None), (92, "unseen", None, "x")]
+    rows += [(90, None, None, None), (91, "", "x", None), (92, "unseen", None, "x"), (93, "  two \n\n words\t", None, "x")]
     found = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, TEXTS)).collect()}
     counts = {}
     for i, text, _, _ in rows:
@@ -54,6 +54,8 @@ def test_context_tree_learns_and_base_is_exact(spark):
         base = sum(math.log10((counts.get(t, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
         assert found[i].base_score == pytest.approx(base) and found[i].n_tokens == len(tokens)
         assert found[i].n_known == sum(t in counts for t in tokens) and found[i].train_tokens == total
+        assert found[i].n_bytes == len(" ".join((text or "").split())) + 1
+        assert found[i].bits_per_byte == pytest.approx(-found[i].score / math.log10(2) / found[i].n_bytes)
     long = [r for r in found.values() if r.n_tokens > 20 and r.held_out]
     assert long and all(r.score > r.base_score for r in long) and all(r.score < 0 for r in found.values())
 
