@@ -23,18 +23,20 @@ def null_profile_report(spark: SparkSession, base_dir: str, table: str = "startu
     return P.null_profile(read_table(spark, base_dir, table))
 
 
-def numeric_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Listing measures per settlement type."""
-    ads = read_table(spark, base_dir, "flat_ads")
-    cols = ["last_price", "total_area", "rooms", "ceiling_height", "days_exposition"]
-    return P.numeric_profile(ads, cols, ["settlement_type"])
+def numeric_profile_report(spark: SparkSession, base_dir: str, table: str = "flat_ads",
+                           columns=("last_price", "total_area", "rooms", "ceiling_height", "days_exposition"),
+                           by=("settlement_type",)) -> DataFrame:
+    """Numeric columns of a table per group, by default listing measures per settlement type."""
+    return P.numeric_profile(read_table(spark, base_dir, table), list(columns), list(by))
 
 
-def category_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw account attributes (before normalisation), to expose case and spacing variants."""
-    users = read_table(spark, base_dir, "app_users")
-    attrs = users.select(C.json_struct("user_params", M.USER_ATTRIBUTES).alias("a")).select("a.*")
-    return P.category_profile(attrs, ["gender", "region", "acq_channel", "buyer_segment"])
+def category_profile_report(spark: SparkSession, base_dir: str, table: str = "app_users",
+                            columns=("gender", "region", "acq_channel", "buyer_segment")) -> DataFrame:
+    """Text columns of a table, by default raw account attributes (before normalisation), to expose case and spacing variants."""
+    df = read_table(spark, base_dir, table)
+    if table == "app_users":
+        df = df.select("*", C.json_struct("user_params", M.USER_ATTRIBUTES).alias("a")).select("*", "a.*")
+    return P.category_profile(df, list(columns))
 
 
 def time_coverage_report(spark: SparkSession, base_dir: str, table: str = "app_events", column: str = "event_time") -> DataFrame:
@@ -149,26 +151,31 @@ def reconcile_totals_report(spark: SparkSession, base_dir: str, tol: float = 0.0
         "order_id", "product_id", "total_price", derived.alias("derived"), (F.col("total_price") - derived).alias("diff"))
 
 
-def histogram_report(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
-    """Listing price histogram per settlement type."""
-    ads = read_table(spark, base_dir, "flat_ads")
-    h = O.histogram(ads, "last_price", bins, ["settlement_type"])
-    return h.select(F.col("settlement_type").alias("group_value"), "bin", "lo", "hi", "rows")
+def _grouped(spark: SparkSession, base_dir: str, table: str, group: str | None) -> DataFrame:
+    """A table with its group as text in ``group_value``; without a group, all rows are one, named null."""
+    return read_table(spark, base_dir, table).withColumn("group_value", (F.col(group) if group else F.lit(None)).cast("string"))
 
 
-def box_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Box-plot numbers of listening hours per city."""
-    u = read_table(spark, base_dir, "book_usage")
-    b = O.box_summary(u, "hours", ["usage_geo_id_name"])
-    return b.select(F.col("usage_geo_id_name").alias("group_value"), "n", "q1", "median", "q3", "iqr",
+def histogram_report(spark: SparkSession, base_dir: str, bins: int = 50, table: str = "flat_ads", column: str = "last_price",
+                     group: str | None = "settlement_type") -> DataFrame:
+    """Histogram of a column per group, by default of listing prices per settlement type."""
+    h = O.histogram(_grouped(spark, base_dir, table, group), column, bins, ["group_value"])
+    return h.select("group_value", "bin", "lo", "hi", "rows")
+
+
+def box_summary_report(spark: SparkSession, base_dir: str, table: str = "book_usage", column: str = "hours",
+                       group: str | None = "usage_geo_id_name") -> DataFrame:
+    """Box-plot numbers of a column per group, by default of listening hours per city."""
+    b = O.box_summary(_grouped(spark, base_dir, table, group), column, ["group_value"])
+    return b.select("group_value", "n", "q1", "median", "q3", "iqr",
                     "whisker_low", "whisker_high", "outliers")
 
 
-def approx_quantiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sketch quantiles of order-line totals per quantity."""
-    p = read_table(spark, base_dir, "purchases")
-    q = O.approx_quantiles(p.withColumn("_g", F.col("quantity").cast("string")), "total_price", ["_g"])
-    return q.select(F.col("_g").alias("group_value"), "p", "value")
+def approx_quantiles_report(spark: SparkSession, base_dir: str, table: str = "purchases", column: str = "total_price",
+                            group: str | None = "quantity") -> DataFrame:
+    """Sketch quantiles of a column per group, by default of order-line totals per quantity."""
+    q = O.approx_quantiles(_grouped(spark, base_dir, table, group), column, ["group_value"])
+    return q.select("group_value", "p", "value")
 
 
 def mask_iqr_outliers_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,17 @@ def test_midranks_match_average_ranks(spark):
     assert ranks == {1.0: 1.5, 2.0: 3.0, 3.0: 5.0, 5.0: 7.0}
 
 
+def test_profiles_of_other_tables(spark, sf001):
+    hours = spark.read.parquet(f"{sf001}/book_usage.parquet").where("hours is not null and not isnan(hours)").count()
+    for group in (None, "usage_geo_id_name"):
+        assert sum(r.rows for r in Q.histogram_report(spark, sf001, 10, "book_usage", "hours", group).collect()) == hours
+    total = spark.read.parquet(f"{sf001}/purchases.parquet").where("total_price is not null").count()
+    assert [(r.group_value, r.n) for r in Q.box_summary_report(spark, sf001, "purchases", "total_price", None).collect()] == [(None, total)]
+    assert sum(r["count"] for r in Q.numeric_profile_report(spark, sf001, "purchases", ["total_price"], ["quantity"]).collect()) == total
+    assert [r.column_name for r in Q.category_profile_report(spark, sf001, "app_events", ["event_type"]).collect()] == ["event_type"]
+    assert len(Q.approx_quantiles_report(spark, sf001, "book_usage", "hours", None).collect()) == 5
+
+
 def test_approx_quantiles_rank_error(spark, sf001):
     eps = 0.001
     q = Q.approx_quantiles_report(spark, sf001).collect()
