@@ -41,6 +41,12 @@ def regular_words(text: str) -> list[str] | None:
     return found if len(found) == text.count(" ") + text.count("\n") + 1 else None
 
 
+def model_file(name: str, folder: str | None = None) -> bytes:
+    """The content of a binary tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 class Fragments:
     """Encode fragments of texts, remembering what each distinct one gave.
 

@@ -6,13 +6,16 @@ returned as digests, so that results stay small.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import collision_search, context_tree, encoding, impact_search, jaccard_join, language, packing, repeated_lines, token_counts, toxicity
+from kpiforge.llm import centroids, collision_search, context_tree, encoding, impact_search, jaccard_join, language, packing, repeated_lines, sentence_pieces, token_counts, toxicity
 from kpiforge.llm.text import in_fold
+from kpiforge.session import materialize
 
-WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
@@ -74,3 +77,22 @@ def close_vectors(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """The documents without later copies of repeated line runs."""
     return repeated_lines.without_repeated_lines(_table(spark, dataset_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The cluster of each vector and how far it is from the centroid, with each cluster's spread and a digest of its centroid."""
+    vectors = centroids.whole_vectors(_table(spark, dataset_dir, "embeddings"), width=64, scale=256)
+    fitted = centroids.fit_centroids(vectors, k=40, rounds=5, width=64, seed="2")
+    assigned = materialize(centroids.assign(vectors, fitted))
+    spread = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}  # a row per cluster
+    total = sum(spread.values())
+    described = [(i, spread.get(i, 0), total, hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for i, x in enumerate(fitted.tolist())]
+    clusters = spark.createDataFrame(described, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", *assigned.columns[1:], *clusters.columns[1:])
+
+
+def piece_digests(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Digests of each text's SentencePiece ids and of what they decode to."""
+    encoded = sentence_pieces.encode_with_spans(_table(spark, dataset_dir, "documents"), encoding.model_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
