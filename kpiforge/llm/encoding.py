@@ -21,8 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Distinct fragments that a task remembers at once.
-REMEMBERED = 1 << 17
+#: Bytes that a worker spends on remembered fragments, about, in each of two generations.
+REMEMBERED = 12 << 20
+#: What a remembered fragment takes besides its text.
+ENTRY = 160
+#: Characters of a long text that are encoded at a time.
+STRETCH = 1 << 20
+#: White space as the vocabularies see it; Python's own class differs.
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Text with characters from here on goes the slow way: libraries may differ in what they call a letter.
 _LATIN_END = "\u0250"
 
@@ -47,6 +53,18 @@ def model_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def stretches(text: str) -> Iterator[str]:
+    """Cut a long text before single spaces between words, where no token can cross."""
+    start = 0
+    while len(text) - start > STRETCH and (cut := _BETWEEN_WORDS.search(text, start + STRETCH)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:] if start else text
+
+
+_BETWEEN_WORDS = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
+
+
 class Fragments:
     """Encode fragments of texts, remembering what each distinct one gave.
 
@@ -55,22 +73,24 @@ class Fragments:
     """
 
     def __init__(self, encode: Callable[[list[str]], list]):
-        self.encode, self.known, self.older = encode, {}, {}
+        self.encode, self.known, self.older, self.size = encode, {}, {}, 0
 
     def __call__(self, fragments: list[str]) -> list:
         found = list(map(self.known.get, fragments))
         if None in found:
             places = [i for i, x in enumerate(found) if x is None]
             missing = dict.fromkeys(map(fragments.__getitem__, places))
-            if len(self.known) + len(missing) > REMEMBERED:
-                self.known, self.older = {}, self.known
+            if self.size > REMEMBERED:
+                self.known, self.older, self.size = {}, self.known, 0
             new = []
             for fragment in missing:
                 missing[fragment] = self.older.get(fragment)
                 if missing[fragment] is None:
                     new.append(fragment)
             missing.update(zip(new, self.encode(new) if new else [], strict=True))
-            self.known.update(missing)
+            short = {x: ids for x, ids in missing.items() if len(x) <= ENTRY}
+            self.known.update(short)
+            self.size += sum(map(len, short)) + ENTRY * len(short)
             for i in places:
                 found[i] = missing[fragments[i]]
         return found
@@ -97,15 +117,15 @@ def _plain(text: str) -> bool:
     return "<|" not in text and "\0" not in text and "\1" not in text and (text.isascii() or max(text) < _LATIN_END)
 
 
-#: Stands for fragments that can't be encoded apart from their text.
-_ALONE = b"alone"
-
-
 class BytePieces:
-    """Ids by a byte-level vocabulary, as little-endian 32-bit numbers."""
+    """Ids by a byte-level vocabulary, as little-endian 32-bit numbers.
+
+    A text falls into words, each with the single space before it, and runs of other white space;
+    tokens never cross from one to the next.
+    """
 
     def __init__(self, tokenizer_json: str):
-        parts, self.whole = json.loads(tokenizer_json), _untouched(tokenizer_json)
+        parts = json.loads(tokenizer_json)
         codes = _byte_characters()
         special = {t["content"] for t in parts["added_tokens"]}
         ranks = {bytes(map(codes.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in special}
@@ -114,41 +134,33 @@ class BytePieces:
             self.sizes[i] = len(token)
         pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
         self.fast = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-        self.space = self._slowly(" ")
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.parts = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[^{WHITE}]+|[{WHITE}]")
+        self.whole = functools.cache(lambda: _untouched(tokenizer_json))  # made when a text needs it
         self.remembered = Fragments(self.encode_all)
 
     def __call__(self, text: str) -> bytes:
-        # a line feed before a word is a token of its own, so one can be put before the text and its id taken away
-        fragments = ("\n" + text).split(" ")
-        found = self.remembered(fragments)
-        if _ALONE in found:
+        if self.special.search(text):
             return self._slowly(text)
-        if " \n" in text:  # there the space is a token of its own, too
-            found[1:] = [self.space + ids if x[0] == "\n" else ids for x, ids in zip(fragments[1:], found[1:], strict=True)]
-        return b"".join(found)[4:]
+        return b"".join([ids for stretch in stretches(text) for ids in self.remembered(self.parts.findall(stretch))])
 
     def encode_all(self, fragments: list[str]) -> list[bytes]:
-        """Ids of what stands between single spaces, with the space before it.
-
-        A token never crosses from a word to a space, so such fragments can follow one another in
-        one text and stay apart.  Where white space meets the space, the text must be encoded whole.
-        """
-        apart = [bool(x) and not x[-1].isspace() and not x.removeprefix("\n")[0].isspace() for x in fragments]
-        if not all(apart):
-            rest = iter(self.encode_all([x for x, a in zip(fragments, apart, strict=True) if a]))
-            return [next(rest) if a else _ALONE for a in apart]
-        run = [x if x[0] == "\n" else " " + x for x in fragments]
+        """Ids of words and runs of white space, each as if it stood alone."""
+        joint = [_plain(x) and (x[0] == " " or not x[0].isspace()) and not x[-1].isspace() for x in fragments]
+        # a word that no space leads gets a line feed, whose token is then taken away
+        run = ["\n" * (x[0] != " ") + x for x, j in zip(fragments, joint, strict=True) if j]
         text = "".join(run)
-        if not _plain(text):
-            return list(map(self._slowly, run))
         ids = np.array(self.fast.encode_ordinary(text), "<u4")
         sizes = list(map(len, run)) if text.isascii() else [len(x.encode()) for x in run]
-        data, ends = ids.tobytes(), (4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 4).tolist()
-        return [data[a:b] for a, b in zip([0, *ends], ends)]
+        data, ends = ids.tobytes(), (4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 4).tolist() if run else []
+        words = iter([data[a + 4 * (x[0] == "\n"):b] for x, a, b in zip(run, [0, *ends], ends)])
+        return [next(words) if j else self._alone(x) for x, j in zip(fragments, joint, strict=True)]
+
+    def _alone(self, fragment: str) -> bytes:
+        return np.array(self.fast.encode_ordinary(fragment), "<u4").tobytes() if _plain(fragment) else self._slowly(fragment)
 
     def _slowly(self, text: str) -> bytes:
-        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.whole().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.lru_cache(2)
@@ -166,7 +178,8 @@ class WordPieces:
     """
 
     def __init__(self, tokenizer_json: str):
-        parts, self.whole = json.loads(tokenizer_json), _untouched(tokenizer_json)
+        parts = json.loads(tokenizer_json)
+        self.whole = functools.cache(lambda: _untouched(tokenizer_json))  # made when a text needs it
         model, codes = parts["model"], _byte_characters()
         suffix = model["end_of_word_suffix"]
         special = {t["content"] for t in parts["added_tokens"]}
@@ -200,6 +213,10 @@ class WordPieces:
         return np.insert(data, forced, 1).tobytes().decode()
 
     def __call__(self, text: str) -> tuple[bytes, str]:
+        parts = list(map(self._stretch, stretches(text)))
+        return b"".join([ids for ids, _ in parts]), " ".join([tokens for _, tokens in parts if tokens])
+
+    def _stretch(self, text: str) -> tuple[bytes, str]:
         fragments = regular_words(text)
         if fragments is None:
             fragments = [x for x in re.split("[ \t\n\r]+", text) if x]
@@ -220,7 +237,7 @@ class WordPieces:
         return [(ids[4 * a:4 * b], " ".join(names[a:b])) for a, b in zip(places, places[1:])]
 
     def _slowly(self, fragment: str) -> tuple[bytes, str]:
-        found = self.whole.encode(fragment, add_special_tokens=False)
+        found = self.whole().encode(fragment, add_special_tokens=False)
         return np.array(found.ids, "<i4").tobytes(), " ".join(found.tokens)
 
 
@@ -255,7 +272,11 @@ def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
 
 
 def encoded_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Token ids of every whole text by a byte-level vocabulary: doc_id, ids (little-endian 32-bit numbers)."""
+    """Token ids of every whole text by a byte-level vocabulary: doc_id, ids (little-endian 32-bit numbers).
+
+    A null text counts as empty and gives no ids; repeated rows are encoded each; an empty table
+    gives no rows; columns other than ``doc_id`` and ``text`` are not read.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,7 +91,7 @@ def _meetings(size: int, runs: int):
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, copies, places = (batch.column(i) for i in (0, 1, 3))
-            for row, data, offsets in byte_blocks(batch.column(2), 1 << 20):
+            for row, data, offsets in byte_blocks(batch.column(2)):
                 tokens, first = shingles(data, offsets, size)
                 rows = []
                 for d in range(len(offsets) - 1):

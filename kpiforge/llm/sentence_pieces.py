@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kpiforge.llm.encoding import Fragments
+from kpiforge.llm.encoding import Fragments, stretches
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
@@ -165,9 +165,17 @@ class SentencePieces:
 
         When a character falls back to bytes, the last of its pieces covers it and the others are empty.
         """
-        if not text:
-            return np.zeros(0, "<i4"), np.zeros(0, np.int64)
+        ids, ends, done = [np.zeros(0, "<i4")], [np.zeros(0, np.int64)], 0
         plain = self.plain and SPACE not in text
+        for stretch in (stretches(text) if plain else [text]) if text else []:
+            # the space before a stretch takes the place of the one that is put before a text
+            found, places = self._stretch(stretch[1:] if done else stretch, plain)
+            ids.append(found)
+            ends.append(places + done + (done > 0))
+            done += len(stretch.encode())
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def _stretch(self, text: str, plain: bool) -> tuple[np.ndarray, np.ndarray]:
         normal, source = (text, None) if plain else self.normalise(text)
         words = normal.split(" ")
         if "" in words:  # spaces in a row may form pieces of their own

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,12 +40,15 @@ _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the step and of its inverse; those of longer blocks are made anew, so that none stay in memory."""
     global _powers
-    if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        _powers = tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size - 1, x, np.uint64))])
-                        for x in (_STEP, _STEP_INVERSE))
-    return _powers
+    if len(_powers[0]) >= n:
+        return _powers
+    size = max(n, BLOCK_BYTES + 1)
+    made = tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size - 1, x, np.uint64))]) for x in (_STEP, _STEP_INVERSE))
+    if size == BLOCK_BYTES + 1:
+        _powers = made
+    return made
 
 
 class Words(NamedTuple):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from kpiforge.llm import encoding
 from kpiforge.llm.encoding import model_file
 from kpiforge.llm.sentence_pieces import SentencePieces, Normaliser, character_map, encode_with_spans
 
@@ -22,7 +23,9 @@ def random_texts(seed, n):
     return ["".join(random.choice(letters, size)) for size in random.integers(0, 60, n)]
 
 
-def test_pieces_equal_the_library(model):
+@pytest.mark.parametrize("length", [1 << 20, 7])
+def test_pieces_equal_the_library(model, length, monkeypatch):
+    monkeypatch.setattr(encoding, "STRETCH", length)
     encoder, library = SentencePieces(model), SentencePieceProcessor(model_proto=model)
     for text in TEXTS + random_texts(3, 3000):
         ids, ends = encoder(text)
