@@ -18,7 +18,6 @@ from kpiforge.llm.vector_shards import nearest, usable_vectors
 LEVELS = 16
 #: A search tests whether it may stop after each such share of the segments, and stops once this share of the rows is left.
 TEST_EVERY, SHORT_LIST = 1 / 16, 0.1
-_SEEN = 1 << 40
 
 
 def top_by_inner_product(rows: DataFrame, k: int = 5, every: int = 50, scale: int = 256) -> DataFrame:
@@ -55,17 +54,16 @@ def _possible_members(vectors: np.ndarray, query: np.ndarray, postings: list[np.
     rows, width = vectors.shape
     visits = np.argsort(-impacts)
     step = max(1, int(len(visits) * TEST_EVERY))
-    sums = np.zeros(rows, np.int64)  # impacts so far, and above _SEEN the number of components they are from
+    sums, seen = np.zeros(rows, np.int64), np.zeros(rows, np.int32)  # impacts so far, and the number of components they are from
     for start in range(0, len(visits), step):
-        added = (impacts[visits[start:start + step]] + _SEEN).tolist()
-        for segment, impact in zip(visits[start:start + step].tolist(), added, strict=True):
+        for segment, impact in zip(visits[start:start + step].tolist(), impacts[visits[start:start + step]].tolist(), strict=True):
             sums[postings[segment]] += impact
+            seen[postings[segment]] += 1
         if 3 * start < len(visits):
             continue
-        seen = (sums + _SEEN // 2) >> _SEEN.bit_length() - 1
         following = impacts[visits[start + step]] if start + step < len(visits) else 0
-        bound = sums - seen * (_SEEN + following) + width * following
-        bound[own] = np.iinfo(np.int64).min
+        bound = sums + (width - seen) * following
+        bound[own] = -(1 << 62)  # below any other, and its negative is still a number
         if rows - len(own) <= k:
             break
         best = np.argpartition(-bound, min(4 * k, rows - 1))[:4 * k]
