@@ -3,7 +3,8 @@
 Only lengths matter for a packing, and there are few: the plan is made from the histogram of
 lengths.  Starting with the longest, it looks for one, two or three lengths that fill the rest of
 a sequence exactly, and makes as many such sequences as the counts allow; what cannot be filled
-exactly is packed best fit at the end.  Spark then numbers the documents of each length across
+exactly is packed best fit at the end.  Exact sequences can use up the short documents that others
+need, so plans with fewer kinds of them are made too, and the shortest plan is taken.  Spark then numbers the documents of each length across
 partitions and reads off each one's place.
 """
 
@@ -39,10 +40,14 @@ def pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY)
                       F.substring("all", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids"))
 
 
-def _exact_fill(counts: np.ndarray, gap: int) -> list[int] | None:
-    """One, two or three available lengths that sum to ``gap``, the longest first."""
+def _exact_fill(counts: np.ndarray, gap: int, most: int) -> list[int] | None:
+    """One, two or three available lengths, ``most`` at most, that sum to ``gap``, the longest first."""
+    if not most:
+        return None
     if counts[gap]:
         return [gap]
+    if most == 1:
+        return None
     there = counts[:gap + 1] > 0
     pairs = there & there[::-1]
     if gap % 2 == 0:
@@ -50,35 +55,50 @@ def _exact_fill(counts: np.ndarray, gap: int) -> list[int] | None:
     if pairs.any():
         longest = int(np.flatnonzero(pairs)[-1])
         return [longest, gap - longest]
+    if most == 2:
+        return None
     size = 2 * (gap + 1)
     sums = np.rint(np.fft.irfft(np.fft.rfft(there, size) ** 2, size))[:gap + 1] > 0
     for longest in np.flatnonzero(there & sums[::-1])[::-1]:
         counts[longest] -= 1
-        rest = _exact_fill(counts, gap - longest) if gap > longest else None
+        rest = _exact_fill(counts, gap - longest, 2) if gap > longest else None
         counts[longest] += 1
-        if rest and len(rest) < 3:
+        if rest:
             return [int(longest), *rest]
     return None
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
-    """Where the documents of each length go, for any number of documents.
+    """Where the documents of each length go, for any number of documents, in as few sequences as any plan needs.
 
     A row says that of the documents with this length, those numbered from ``number`` on, in
     ``copies`` sequences from ``sequence`` on, stand at ``offset``.
     """
+    least = -(-sum(length * n for length, n in histogram.items()) // capacity)
+    best = None
+    for most in (3, 2, 1, 0):  # documents that fill a sequence exactly, besides the first; with 0 all are packed best fit
+        made = _plan(histogram, capacity, most)
+        if best is None or made[1] < best[1]:
+            best = made
+        if best[1] == least:
+            break
+    return pd.DataFrame(best[0], columns=["length", "number", "sequence", "copies", "offset"]).astype("int64")
+
+
+def _plan(histogram: dict[int, int], capacity: int, most: int) -> tuple[list[tuple], int]:
+    """Rows of a plan, and how many sequences it needs."""
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
         counts[length] = n
     given, rows, sequence = np.zeros(capacity + 1, np.int64), [], 0
     left = counts.copy()
-    for exact in (True, False):
+    for exact in (True, False) if most else (False,):
         for longest in range(capacity, 0, -1):
             while left[longest]:
                 chosen, gap = [longest], capacity - longest
                 left[longest] -= 1
                 while gap:
-                    filled = _exact_fill(left, gap) if exact else None
+                    filled = _exact_fill(left, gap, most) if exact else None
                     fits = np.flatnonzero(left[:gap + 1]) if filled is None else []
                     more = filled or ([int(fits[-1])] if len(fits) else [])
                     if not more:
@@ -99,7 +119,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
                     left[length] -= copies
                     offset += length
                 sequence += copies
-    return pd.DataFrame(rows, columns=["length", "number", "sequence", "copies", "offset"]).astype("int64")
+    return rows, sequence
 
 
 def pack(rows: DataFrame, capacity: int = CAPACITY) -> DataFrame:
