@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.text import Words, byte_blocks, in_fold, words
+from kpiforge.llm.text import Words, byte_blocks, in_fold, mix, words
 from kpiforge.session import materialize
 
 #: Labelled documents that the fit reads at most, toxic and clean, and the marks that it may keep.
@@ -26,6 +26,7 @@ TOXIC_SAMPLE, CLEAN_SAMPLE, MARKS = 2000, 6000, 50_000
 #: A mark stands in at least so many toxic documents, and is so much likelier (as a logarithm) there than in clean ones.
 LEAST_DOCUMENTS, LEAST_ODDS = 4, 2.0
 PREFIXES = (3, 4, 5, 6, 8)
+#: Words of a segment, segments of the sample that the chain is trained on at most, and words of overlap in scoring.
 SEGMENT, SEGMENTS, CONTEXT = 128, 4000, 24
 
 
@@ -150,7 +151,9 @@ def _cut(peaks: pd.DataFrame) -> float:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> Chain:
     """Learn from documents labelled toxic or not whose id is outside the held-out fold.
 
-    At most TOXIC_SAMPLE toxic and CLEAN_SAMPLE clean ones are read, chosen by a hash of their id.
+    At most TOXIC_SAMPLE toxic and CLEAN_SAMPLE clean ones are read, chosen by a hash of their id;
+    the chain is trained on at most SEGMENTS segments of these, chosen by a hash of their words and
+    place.  Everything else covers all documents.
     Without labelled documents nothing is marked, and every text gets a chance near 0.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~in_fold(F.col("doc_id"), folds))
@@ -174,9 +177,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> Cha
             for row, data, offsets in byte_blocks(batch.column(0)):
                 found = words(data, offsets)
                 seen = evidence(found, hashes, values)
-                parts = [(int(toxic_rows[row + d]), np.resize(np.append(seen[a:min(a + SEGMENT, found.first[d + 1])], np.zeros(SEGMENT)), SEGMENT))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes)])
+                parts = [(int(toxic_rows[row + d]), sums[min(a + SEGMENT, found.first[d + 1])] - sums[a] + np.uint64(a - found.first[d]), np.resize(np.append(seen[a:min(a + SEGMENT, found.first[d + 1])], np.zeros(SEGMENT)), SEGMENT))
                          for d in range(len(offsets) - 1) for a in range(found.first[d], found.first[d + 1], SEGMENT)]
-                yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in parts], pa.int32()), pa.array([x.astype(np.float32).tobytes() for _, x in parts], pa.binary())], ["toxic", "seen"])
+                keys = mix(np.array([key for _, key, _ in parts], np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([t for t, *_ in parts], pa.int32()), pa.array(keys), pa.array([x.astype(np.float32).tobytes() for *_, x in parts], pa.binary())],
+                                                 ["toxic", "key", "seen"])
 
     def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +194,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> Cha
                     peak[filled] = np.maximum.reduceat(evidence(found, hashes, values), found.first[:-1][filled])
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, len(filled)), pa.array(peak)], ["toxic", "peak"])
 
-    rows = sample.mapInArrow(segments, "toxic int, seen binary").orderBy(F.xxhash64("seen")).limit(SEGMENTS).toPandas()
+    rows = sample.mapInArrow(segments, "toxic int, key long, seen binary").orderBy("key", "toxic", "seen").limit(SEGMENTS).toPandas()
     if not len(hashes) or not len(rows):
         return Chain(hashes, values, np.array([1.0, -6.0, -3.0, 0.0, -1.0]))
     observed = np.stack([np.frombuffer(x, np.float32) for x in rows["seen"]], axis=1).astype(float)
@@ -231,7 +237,7 @@ def score_toxicity(documents: DataFrame, model: Chain) -> DataFrame:
 
 
 def keep_clean(documents: DataFrame, model: Chain) -> DataFrame:
-    """The documents that are not more likely toxic than not, with all their columns."""
+    """The documents that are not more likely toxic than not, with all their columns; null and empty texts stay."""
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most MARKS numbers
 
     @F.arrow_udf("double")
