@@ -1,5 +1,6 @@
 """Searches, duplicates, tokens and packing against brute force and exact round trips."""
 
+import bisect
 import random
 
 import numpy as np
@@ -7,12 +8,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
-from kpiforge.llm.collision_search import nearest_by_collisions
-from kpiforge.llm.encoding import encode_and_decode, encoded_texts, vocabulary
-from kpiforge.llm.impact_search import top_by_inner_product
+from kpiforge.llm.collision_search import nearest_by_collisions, search_by_collisions
+from kpiforge.llm import encoding
+from kpiforge.llm.encoding import BytePieces, WordPieces, encode_and_decode, encoded_texts, vocabulary
+from kpiforge.llm.impact_search import search_by_impact, top_by_inner_product
 from kpiforge.llm.jaccard_join import near_duplicates, without_near_duplicates
 from kpiforge.llm.packing import pack, pieces, plan
 from kpiforge.llm.token_counts import length_histogram, quantile, tokens_at_limit
+from kpiforge.llm.vector_shards import everything
 
 TEXTS = ["", None, "  ", "a  b", "\t x\n\n y ", "It's O'REILLY's <|endoftext|> x<|startoftext|>", "ÅΣΑΣ ΟΔΟΣ. ß İi", "word\x1c!\x85z\xa0q　你好!!! 123",
          "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu", "a \x1cb", "a\x1f b", "a\nb\x1d", "Space before \na line feed. \nEnd"]
@@ -50,6 +53,55 @@ def test_approximate_search(vectors, spark):
     assert nearest_by_collisions(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind, width", [("clusters", 96), ("normal", 64), ("uneven", 64)])
+def test_recall_without_comparing_most_rows(kind, width):
+    random = np.random.default_rng(width)
+    vectors = random.normal(size=(20000, width))
+    if kind == "clusters":
+        vectors = 0.3 * vectors + random.normal(size=(200, width))[random.integers(0, 200, 20000)]
+    if kind == "uneven":
+        vectors *= random.lognormal(0, 0.5, size=(20000, 1))
+    asked = np.arange(7, 20000, 400)
+    found = search_by_collisions(20)(vectors, vectors[asked], [np.array([i]) for i in asked])
+    true = everything(vectors, vectors[asked], [np.array([i]) for i in asked])
+    hits = [np.isin(rows[np.argsort(-scores)[:20]], places).sum() for (places, _), (rows, scores) in zip(found, true, strict=True)]
+    assert np.mean(hits) >= 0.9 * 20 and np.mean([len(places) for places, _ in found]) < 0.4 * 20000
+
+
+def test_exact_search_of_large_values_and_repeated_ids(spark):
+    random = np.random.default_rng(9)
+    vectors = random.integers(0, 256, (600, 784)).astype(float)
+    asked = np.arange(0, 600, 30)
+    for (places, scores), query in zip(search_by_impact(5)(vectors, vectors[asked], [np.array([i]) for i in asked]), asked, strict=True):
+        true = vectors @ vectors[query]
+        true[query] = -1
+        assert sorted(scores, reverse=True)[:5] == sorted(true, reverse=True)[:5] and query not in places
+    rows = [(0 if i < 20 else i, random.integers(-9, 9, 8).astype(float).tolist()) for i in range(500)]
+    found = top_by_inner_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 5, 1000, 1).collect()
+    best = sorted((-max(int(np.dot(v, q)) for i, q in rows if i == 0), j) for j, v in rows if j)[:5]
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(j, -s) for s, j in best]
+
+
+def best_fit(lengths, capacity):
+    """Sequences that best-fit decreasing needs."""
+    room = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect.bisect_left(room, length)
+        left = room.pop(place) if place < len(room) else capacity
+        bisect.insort(room, left - length)
+    return len(room)
+
+
+@pytest.mark.parametrize("draw", [lambda r: r.integers(1, 2049, 5000), lambda r: r.integers(600, 1101, 5000), lambda r: np.clip(r.lognormal(6, 1, 8000), 1, 2048).astype(int),
+                                  lambda r: r.choice([700, 683, 682, 1024, 5], 3000)])
+def test_no_more_sequences_than_best_fit(draw):
+    lengths = draw(np.random.default_rng(4))
+    values, counts = np.unique(lengths, return_counts=True)
+    places = plan(dict(zip(values.tolist(), counts.tolist())))
+    assert (places["sequence"] + places["copies"]).max() <= best_fit(lengths.tolist(), 2048)
+    assert places.groupby("length")["copies"].sum().to_dict() == dict(zip(values.tolist(), counts.tolist()))
+
+
 def test_tokens_equal_the_library(spark):
     frame = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
@@ -63,6 +115,20 @@ def test_tokens_equal_the_library(spark):
                 assert np.frombuffer(encoded[i].ids, "<u4").tolist() == ids
 
 
+@pytest.mark.parametrize("make, name", [(WordPieces, "word_bpe_49k.json"), (BytePieces, "byte_bpe_50k.json")])
+def test_irregular_and_long_texts(make, name, monkeypatch):
+    """White space of all kinds and stretches of a few characters give the library's ids."""
+    library, random = Tokenizer.from_str(vocabulary(name)), np.random.default_rng(6)
+    letters = list("ab  \n\t'sé.,1\x1c\x85\xa0　你🙂\r-T")
+    texts = ["".join(random.choice(letters, size)) for size in random.integers(0, 80, 3000)]
+    for length in (1 << 20, 7):
+        monkeypatch.setattr(encoding, "STRETCH", length)
+        encoder = make(vocabulary(name))
+        for text in texts:
+            found = encoder(text)
+            assert np.frombuffer(found if name[0] == "b" else found[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(spark):
     frame = spark.createDataFrame([*enumerate(TEXTS), (9, TEXTS[9])], "doc_id long, text string")
     cut = pieces(frame, vocabulary("byte_bpe_50k.json"), 64)
