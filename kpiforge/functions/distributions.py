@@ -1,4 +1,4 @@
-"""Tail probabilities of the normal and Student t distributions.
+"""Tail probabilities of the normal, Student t and chi-square distributions.
 
 These run as Arrow-batched pandas UDFs on the one result row of a test (the
 data itself is reduced to sufficient statistics by Spark first).  The
@@ -152,3 +152,47 @@ def student_t_sf(t, df) -> Column:
     c = (lambda x: F.col(x) if isinstance(x, str) else x)
     udf = pandas_udf(_student_t_sf_series(), DoubleType())
     return udf(c(t), c(df))
+
+
+def _chi_square_sf_series():
+    """Build a self-contained vectorised chi-square tail: the regularised upper incomplete gamma function Q(df / 2, x / 2)."""
+    import math as _m
+
+    def one(x, df):
+        if pd.isna(x) or pd.isna(df) or df <= 0:
+            return None
+        a, x = float(df) / 2.0, float(x) / 2.0
+        if x <= 0.0:
+            return 1.0
+        front = _m.exp(a * _m.log(x) - x - _m.lgamma(a))
+        if x < a + 1.0:  # power series of the lower tail
+            term = total = 1.0 / a
+            k = a
+            while term > total * 1e-17:
+                k += 1.0
+                term *= x / k
+                total += term
+            return 1.0 - front * total
+        # continued fraction of the upper tail, by modified Lentz
+        b, c = x + 1.0 - a, 1e300
+        d = 1.0 / b
+        h = d
+        for i in range(1, 100_000):
+            n = -i * (i - a)
+            b += 2.0
+            d = 1.0 / (n * d + b)
+            c = b + n / c
+            h *= c * d
+            if abs(c * d - 1.0) < 1e-16:
+                break
+        return front * h
+
+    def sf(x: pd.Series, df: pd.Series) -> pd.Series:
+        return pd.Series([one(a, b) for a, b in zip(x, df)], dtype="float64")
+    return sf
+
+
+def chi_square_sf(x, df) -> Column:
+    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom as a Column (NULL stays NULL)."""
+    c = (lambda v: F.col(v) if isinstance(v, str) else v)
+    return pandas_udf(_chi_square_sf_series(), DoubleType())(c(x), c(df))

@@ -858,13 +858,17 @@ def cac_by_channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
                        C.safe_div(cac, "arppu").alias("cac_over_arppu"))
 
 
+def first_devices(events: DataFrame) -> DataFrame:
+    """The device of each user's earliest event that names one, ties by event id."""
+    return events.where(F.col("device").isNotNull()).groupBy("user_id").agg(
+        F.min_by("device", F.struct("event_time", "event_id")).alias("device"))
+
+
 def first_touch_scorecard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score devices by each user's first device (earliest event with a device, ties by event id)."""
     users, events, orders = load_clean(spark, base_dir)
     summary = user_summary(users, events, orders)
-    first = load_events(spark, base_dir).where(F.col("device").isNotNull()).groupBy("user_id").agg(
-        F.min_by("device", F.struct("event_time", "event_id")).alias("device"))
-    joined = first.join(summary.select("user_id", "is_paying", "orders", "gross_value", "revenue"), "user_id")
+    joined = first_devices(load_events(spark, base_dir)).join(summary.select("user_id", "is_paying", "orders", "gross_value", "revenue"), "user_id")
     per = joined.groupBy("device").agg(
         F.count(F.lit(1)).alias("users"), F.count_if("is_paying").alias("paying"),
         F.sum("orders").alias("_orders"), F.sum("gross_value").alias("_gross"), F.sum("revenue").alias("_rev"))
