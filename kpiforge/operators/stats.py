@@ -7,7 +7,7 @@ row ever reaches the tail-probability helpers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.distributions import normal_sf, student_t_sf
@@ -37,6 +37,34 @@ def proportion_ztest(df: DataFrame, arm: str, flag: str, control: str = "A", tre
     return out.withColumn("significant", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
 
 
+def _welch(rows: DataFrame, is1: Column, is2: Column, by: list[str]) -> DataFrame:
+    """Size, mean and Welch's t with its degrees of freedom for the values ``_x`` of two samples."""
+    moments = rows.groupBy(*by).agg(
+        F.count_if(is1).alias("n1"), F.count_if(is2).alias("n2"),
+        F.avg(F.when(is1, F.col("_x"))).alias("mean1"), F.avg(F.when(is2, F.col("_x"))).alias("mean2"),
+        F.var_samp(F.when(is1, F.col("_x"))).alias("_v1"), F.var_samp(F.when(is2, F.col("_x"))).alias("_v2"))
+    a = F.try_divide(F.col("_v1"), F.col("n1").cast("double"))
+    b = F.try_divide(F.col("_v2"), F.col("n2").cast("double"))
+    moments = moments.withColumn("_a", a).withColumn("_bb", b)
+    se2 = F.col("_a") + F.col("_bb")
+    moments = moments.withColumn("welch_t", F.when(se2 > 0, (F.col("mean1") - F.col("mean2")) / F.sqrt(se2)))
+    dfree = F.try_divide(se2 * se2, F.try_divide(F.col("_a") * F.col("_a"), F.col("n1") - 1.0)
+                         + F.try_divide(F.col("_bb") * F.col("_bb"), F.col("n2") - 1.0))
+    moments = moments.withColumn("welch_df", F.when(se2 > 0, dfree))
+    return moments
+
+
+def welch_test(df: DataFrame, sample: str, value: str, first, second, by: list[str] | tuple = ()) -> DataFrame:
+    """Two-sided Welch t-test of the means of two samples: n1, n2, mean1, mean2, welch_t, welch_p.
+
+    t and p are NULL where a sample has fewer than two values or nothing varies.
+    """
+    by = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(sample).alias("_s"), F.col(value).cast("double").alias("_x"))
+    moments = _welch(rows, F.col("_s") == first, F.col("_s") == second, by)
+    return moments.select(*by, "n1", "n2", "mean1", "mean2", "welch_t", (2 * student_t_sf(F.abs("welch_t"), "welch_df")).alias("welch_p"))
+
+
 def two_sample_tests(df: DataFrame, sample: str, value: str, first, second,
                      by: list[str] | tuple = ()) -> DataFrame:
     """One-sided Welch t-test and Mann-Whitney U test that sample ``first`` is greater than ``second``.
@@ -52,19 +80,7 @@ def two_sample_tests(df: DataFrame, sample: str, value: str, first, second,
     rows = df.where(F.col(sample).isin(first, second) & F.col(value).isNotNull()).select(
         *by, F.col(sample).alias("_s"), F.col(value).cast("double").alias("_x"))
     is1, is2 = F.col("_s") == first, F.col("_s") == second
-    moments = rows.groupBy(*by).agg(
-        F.count_if(is1).alias("n1"), F.count_if(is2).alias("n2"),
-        F.avg(F.when(is1, F.col("_x"))).alias("mean1"), F.avg(F.when(is2, F.col("_x"))).alias("mean2"),
-        F.var_samp(F.when(is1, F.col("_x"))).alias("_v1"), F.var_samp(F.when(is2, F.col("_x"))).alias("_v2"))
-    a = F.try_divide(F.col("_v1"), F.col("n1").cast("double"))
-    b = F.try_divide(F.col("_v2"), F.col("n2").cast("double"))
-    moments = moments.withColumn("_a", a).withColumn("_bb", b)
-    se2 = F.col("_a") + F.col("_bb")
-    moments = moments.withColumn("welch_t", F.when(se2 > 0, (F.col("mean1") - F.col("mean2")) / F.sqrt(se2)))
-    dfree = F.try_divide(se2 * se2, F.try_divide(F.col("_a") * F.col("_a"), F.col("n1") - 1.0)
-                         + F.try_divide(F.col("_bb") * F.col("_bb"), F.col("n2") - 1.0))
-    moments = moments.withColumn("welch_df", F.when(se2 > 0, dfree))
-
+    moments = _welch(rows, is1, is2, by)
     counts = count_values(rows, "_x", by, weights={"_c1": F.col("_s") == first})
     ranked = midranks(counts, by)
     rank_stats = ranked.groupBy(*by).agg(

@@ -188,3 +188,23 @@ MART_EXTRACTS_SQL = "\nUNION ALL\n".join(
         ("sales", SALES_MART_SQL, "year,month,customer_state,orders,revenue,aov,customers,revenue_per_customer"),
         ("seller", SELLER_MART_SQL, "seller_id,seller_state,total_orders,distinct_orders,avg_score,negative,positive,"
                                     "negative_rate,positive_rate")])
+
+
+def _item(stage: str, table: str, item: str, rows: str) -> str:
+    return f"SELECT '{stage}' AS stage, '{table}' AS table_name, '{item}' AS item, CAST(({rows}) AS BIGINT) AS rows"
+
+
+_KEYS = {"dm": "year, month, customer_state", "sm": "year, month, customer_state", "sel": "seller_id"}
+_MARTS = {"delivery_mart": "dm", "sales_mart": "sm", "seller_mart": "sel"}
+SHOP_REFRESH_SQL = "WITH " + _DELIVERY_MART + "," + _SALES_MART + "," + _SELLER_MART + "\n" + "\nUNION ALL ".join(
+    [_item("written", name, "rows", f"SELECT count(*) FROM {t}") for name, t in _MARTS.items()]
+    + [_item("check", name, "duplicate_key", f"SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {t} GROUP BY {_KEYS[t]})") for name, t in _MARTS.items()]
+    + [_item("check", name, "score_range", f"SELECT count(*) FROM {_MARTS[name]} WHERE avg_score NOT BETWEEN 1 AND 5") for name in ("delivery_mart", "seller_mart")]
+    + [_item("check", "delivery_mart", "rate_range", "SELECT count(*) FROM dm WHERE late_pct NOT BETWEEN 0 AND 100"),
+       _item("check", "seller_mart", "rate_range", "SELECT count(*) FROM sel WHERE negative_rate NOT BETWEEN 0 AND 100 OR positive_rate NOT BETWEEN 0 AND 100"),
+       _item("check", "sales_mart", "no_revenue", "SELECT count(*) FROM sm WHERE orders > 0 AND revenue = 0"),
+       _item("check", "sales_mart", "aov_mismatch", "SELECT count(*) FROM sm WHERE abs(aov - revenue / orders) > 0.01"),
+       _item("quarantine", "shop_lines", "unknown_order", "SELECT count(*) FROM shop_lines l WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)"),
+       _item("quarantine", "shop_reviews", "unknown_order", "SELECT count(*) FROM shop_reviews l WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)"),
+       _item("quarantine", "shop_reviews", "bad_score", f"SELECT count(*) - (SELECT count(*) FROM ({REVIEWS_CLEAN})) FROM shop_reviews"),
+       _item("quarantine", "shop_orders", "no_delivery_date", "SELECT count(*) FROM shop_orders WHERE order_status = 'delivered' AND coalesce(order_delivered_customer_date, '') = ''")])

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
-from kpiforge.functions.distributions import normal_ppf
+from kpiforge.functions.distributions import normal_ppf, normal_sf
 from kpiforge.operators.joins import join_keys, mark
 from kpiforge.operators.reshape import with_share
-from kpiforge.operators.stats import proportion_ztest, two_sample_tests
+from kpiforge.operators.stats import proportion_ztest, two_sample_tests, welch_test
 from kpiforge.plans.marketplace import COMMISSION, FUNNEL_EVENTS, LOAD_TEST_USER
 from kpiforge.sources import read_table
 
@@ -24,6 +24,9 @@ CONTROL, TREATMENT = "A", "B"
 INTERFACE_TEST = "checkout_redesign"
 BONUS_TEST = "bonus_points"
 BONUS_PERIOD = ("2024-11-04", "2024-12-01")     # half-open, on order time
+BEFORE_BONUS = ("2024-10-08", "2024-11-04")     # as long, and ending where the test begins
+#: Half-widths of 95 percent intervals in standard errors: for one metric, and for four together.
+ONE_INTERVAL, FOUR_INTERVALS = 1.959964, 2.497705
 
 
 def clean_assignments(assignments: DataFrame) -> DataFrame:
@@ -208,3 +211,42 @@ def bonus_test_ztest_report(spark: SparkSession, base_dir: str, alpha: float = 0
 def bonus_test_revenue_tests_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch t and Mann-Whitney tests of revenue per participant (zeros included), B above A."""
     return two_sample_tests(_bonus_metrics(spark, base_dir), "arm", "revenue", TREATMENT, CONTROL)
+
+
+def pre_test_check_report(spark: SparkSession, base_dir: str, period: tuple[str, str] = BEFORE_BONUS, alpha: float = 0.05) -> DataFrame:
+    """Whether the bonus test's arms already differed in buying before it began: share of buyers and revenue, both two-sided.
+
+    What can't be computed (an empty arm, no variance) is NULL, and so is the verdict if neither test could be made.
+    """
+    users = experiment_user_metrics(read_table(spark, base_dir, "test_assignments"), read_table(spark, base_dir, "purchases"), BONUS_TEST, period)
+    buyers = proportion_ztest(users, "arm", "purchased", CONTROL, TREATMENT).withColumn("z_p_value", 2 * normal_sf(F.abs("z")))
+    revenue = welch_test(users, "arm", "revenue", TREATMENT, CONTROL)
+    rows = join_keys(buyers.select("n_a", "n_b", "x_a", "x_b", "z", "z_p_value"), revenue, [])
+    least = F.least("z_p_value", "welch_p")  # of those that are not NULL
+    return rows.select(F.col("n_a").alias("users_a"), F.col("n_b").alias("users_b"), F.col("x_a").alias("buyers_a"), F.col("x_b").alias("buyers_b"), "z", "z_p_value",
+                       F.col("mean2").alias("arpu_a"), F.col("mean1").alias("arpu_b"), F.col("welch_t").alias("t"), F.col("welch_p").alias("t_p_value"), (least >= alpha).alias("balanced"))
+
+
+def effect_intervals(users: DataFrame) -> DataFrame:
+    """Difference of treatment and control in four metrics, with confidence intervals for each alone and for all together.
+
+    Each metric is a ratio of two sums over an arm's users; its error comes from how far the users'
+    own values lie from that ratio.
+    """
+    buyer, one = F.col("purchased").cast("double"), F.lit(1.0)
+    ratios = {"conversion_pct": (100 * buyer, one), "arpu": (F.col("revenue"), one), "arppu": (F.col("revenue"), buyer), "aov": (F.col("gross_value"), F.col("order_rows").cast("double"))}
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), x.alias("x"), y.alias("y")) for name, (x, y) in ratios.items()]))
+    rows = users.where(F.col("arm").isin(CONTROL, TREATMENT)).select("arm", cells.alias("c")).select("arm", "c.*")
+    ratio = rows.groupBy("arm", "metric").agg(F.try_divide(F.sum("x"), F.sum("y")).alias("ratio"), F.avg("y").alias("mean_y"))
+    apart = rows.join(F.broadcast(ratio), ["arm", "metric"])  # two arms of four metrics
+    spread = apart.groupBy("arm", "metric").agg(F.first("ratio").alias("ratio"), F.try_divide(F.var_samp(F.col("x") - F.col("ratio") * F.col("y")), F.count("*") * F.pow(F.first("mean_y"), F.lit(2))).alias("error"))
+    names = users.sparkSession.createDataFrame([(name,) for name in ratios], "metric string")
+    out = names.join(spread, "metric", "left").groupBy("metric").agg(*[F.max(F.when(F.col("arm") == arm, F.col(c))).alias(f"{c}_{side}") for c in ("ratio", "error") for arm, side in ((CONTROL, "a"), (TREATMENT, "b"))])
+    diff, error = F.col("ratio_b") - F.col("ratio_a"), F.sqrt(F.col("error_a") + F.col("error_b"))
+    return out.select("metric", F.col("ratio_a").alias("value_a"), F.col("ratio_b").alias("value_b"), diff.alias("diff"), error.alias("se"), (diff - ONE_INTERVAL * error).alias("low"), (diff + ONE_INTERVAL * error).alias("high"),
+                      (diff - FOUR_INTERVALS * error).alias("low_all"), (diff + FOUR_INTERVALS * error).alias("high_all"))
+
+
+def bonus_effect_intervals_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How large the bonus test's effect on conversion, ARPU, ARPPU and order value may be."""
+    return effect_intervals(_bonus_metrics(spark, base_dir))

@@ -68,3 +68,13 @@ c AS (SELECT conversion_pct AS ctrl FROM a WHERE arm = 'A')
 SELECT a.*, a.conversion_pct - c.ctrl AS uplift_pts,
   CASE WHEN a.arm <> 'A' AND c.ctrl <> 0 THEN 100.0 * (a.conversion_pct / c.ctrl - 1) END AS uplift_rel_pct
 FROM a LEFT JOIN c ON true"""
+
+_RATIOS = {"conversion_pct": ("CASE WHEN purchased THEN 100.0 ELSE 0.0 END", "1.0"), "arpu": ("revenue", "1.0"),
+           "arppu": ("revenue", "CASE WHEN purchased THEN 1.0 ELSE 0.0 END"), "aov": ("gross_value", "CAST(order_rows AS DOUBLE)")}
+BONUS_EFFECT_INTERVALS_SQL = "WITH " + _PARTS + _METRICS + """,
+l AS (""" + " UNION ALL ".join(f"SELECT '{name}' AS metric, arm, {x} AS x, {y} AS y FROM m" for name, (x, y) in _RATIOS.items()) + """),
+r AS (SELECT metric, arm, sum(x) / NULLIF(sum(y), 0) AS r FROM l GROUP BY 1, 2),
+e AS (SELECT l.metric, l.arm, any_value(r.r) AS r, var_samp(l.x - r.r * l.y) / (count(*) * pow(avg(l.y), 2)) AS v
+      FROM l JOIN r ON r.metric = l.metric AND r.arm = l.arm GROUP BY 1, 2),
+d AS (SELECT a.metric, a.r AS value_a, b.r AS value_b, b.r - a.r AS diff, sqrt(a.v + b.v) AS se FROM e a JOIN e b ON a.metric = b.metric AND a.arm = 'A' AND b.arm = 'B')
+SELECT *, diff - 1.959964 * se AS low, diff + 1.959964 * se AS high, diff - 2.497705 * se AS low_all, diff + 2.497705 * se AS high_all FROM d"""

@@ -102,3 +102,10 @@ WITH ads AS (SELECT DISTINCT * FROM flat_ads),
 w AS (SELECT CAST(isodow(first_day_exposition) AS INTEGER) AS weekday, count(*) AS publications FROM ads GROUP BY 1)
 SELECT weekday, publications, {round2('100.0 * publications / sum(publications) OVER ()')} AS share_pct,
   publications = max(publications) OVER () AS is_peak FROM w"""
+
+TIME_TO_SALE_CURVE_SQL = "WITH " + _TRIM + """,
+k AS (SELECT CASE WHEN city = 'Northport' THEN 'Northport' ELSE 'Rest of region' END AS region, days_exposition IS NOT NULL AS is_sold,
+        coalesce(days_exposition, CAST(date_diff('day', first_day_exposition, (SELECT max(first_day_exposition) FROM flat_ads)) AS DOUBLE)) AS days FROM t),
+s AS (SELECT region, days, count(*) AS sold FROM k WHERE is_sold GROUP BY 1, 2),
+r AS (SELECT s.*, (SELECT count(*) FROM k WHERE k.region = s.region AND k.days >= s.days) AS at_risk FROM s)
+SELECT region, days, at_risk, sold, product(1.0 - sold / at_risk) OVER (PARTITION BY region ORDER BY days) AS unsold_share FROM r"""
