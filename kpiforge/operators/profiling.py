@@ -7,7 +7,7 @@ number of columns never multiplies the number of scans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from kpiforge.functions import columns as C
 from kpiforge.operators.joins import join_keys
 from kpiforge.operators.ranking import quantiles
 from kpiforge.operators.reshape import with_share
+from kpiforge.session import materialize
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -111,20 +112,32 @@ def duplicate_report(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return per.select(key_text.alias("key_value"), "rows", (F.col("rows") - 1).alias("surplus"))
 
 
-def integrity_report(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                     child_name: str, parent_name: str) -> DataFrame:
-    """Child rows and distinct keys, keys absent from the parent, their rows, and NULL-key rows."""
-    per_key = child.groupBy(F.col(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    flagged = per_key.join(parents.withColumn("_in", F.lit(True)), "_k", "left")
-    one = flagged.agg(
-        F.sum("_rows").alias("child_rows"), F.count_if(F.col("_k").isNotNull()).alias("child_keys"),
-        F.count_if(F.col("_k").isNotNull() & F.col("_in").isNull()).alias("orphan_keys"),
-        F.sum(F.when(F.col("_k").isNotNull() & F.col("_in").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_rows"),
-        F.sum(F.when(F.col("_k").isNull(), F.col("_rows")).otherwise(0)).alias("null_rows"))
-    return one.select(F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"),
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("child_rows", "child_keys", "orphan_keys", "orphan_rows", "null_rows")])
+def integrity_report(tables: dict[str, DataFrame], links: list[tuple[str, str, str, str]]) -> DataFrame:
+    """For each (child, column, parent, column): child rows, distinct keys, keys absent from the parent, their rows, and NULL-key rows.
+
+    Every table is scanned once, whatever the number of its keys: their values are counted, as
+    text, and stored, and the links only compare these counts.
+    """
+    columns: dict[str, set[str]] = {}
+    for child, child_col, parent, parent_col in links:
+        columns.setdefault(child, set()).add(child_col)
+        columns.setdefault(parent, set()).add(parent_col)
+    counts = None
+    for name, keys in columns.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(f"{name}.{c}").alias("_c"), F.col(c).cast("string").alias("_k")) for c in sorted(keys)]))
+        per = tables[name].select(cells.alias("_p")).groupBy("_p._c", "_p._k").agg(F.count(F.lit(1)).alias("_rows"))
+        counts = per if counts is None else counts.unionByName(per)
+    counts = materialize(counts)
+
+    named = counts.sparkSession.createDataFrame([(f"{child}.{cc}", f"{parent}.{pc}") for child, cc, parent, pc in links], "child string, parent string")
+    children = counts.join(F.broadcast(named), F.col("_c") == F.col("child")).select("child", "parent", "_k", "_rows")  # a row per link
+    parents = counts.where(F.col("_k").isNotNull()).select(F.col("_c").alias("parent"), "_k", F.lit(True).alias("_in"))
+    orphan = F.col("_k").isNotNull() & F.col("_in").isNull()
+    counted = children.join(parents, ["parent", "_k"], "left").groupBy("child", "parent").agg(
+        F.sum("_rows").alias("child_rows"), F.count_if(F.col("_k").isNotNull()).alias("child_keys"), F.count_if(orphan).alias("orphan_keys"),
+        F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"), F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))).alias("null_rows"))
+    return named.join(counted, ["child", "parent"], "left").select("child", "parent", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                                                                       for c in ("child_rows", "child_keys", "orphan_keys", "orphan_rows", "null_rows")])
 
 
 def rule_violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
@@ -186,9 +199,29 @@ def attrition(steps: list[tuple[str, DataFrame]], job: str) -> DataFrame:
     for i, (name, df) in enumerate(steps):
         c = df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(i).alias("_i"), F.lit(name).alias("step"), "_n")
         counts = c if counts is None else counts.unionByName(c)
-    from pyspark.sql import Window
-    w = Window.orderBy("_i")
-    prev = F.lag("_n").over(w)
+    return _removed(counts, job)
+
+
+def keyed_attrition(df: DataFrame, filters: dict[str, Column], key: list[str], job: str) -> DataFrame:
+    """Like :func:`attrition` for rows that pass some filters and are then kept once per key, in one scan.
+
+    Rows that a filter removes are counted before the shuffle; only the others cross it, by key.
+    """
+    passed, so_far = F.lit(0), F.lit(True)
+    for condition in filters.values():
+        so_far &= F.coalesce(condition, F.lit(False))
+        passed += so_far.cast("int")
+    kept = F.col("_passed") == len(filters)
+    groups = df.withColumn("_passed", passed).groupBy("_passed", *[F.when(kept, F.col(c)).alias(c) for c in key]).agg(F.count(F.lit(1)).alias("_rows"))
+    names = ["input", *filters]
+    counted = groups.agg(*[F.coalesce(F.sum(F.when(F.col("_passed") >= i, F.col("_rows"))), F.lit(0)).alias(name) for i, name in enumerate(names)], F.count_if(kept).alias("repeats"))
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(name).alias("step"), F.col(name).alias("_n")) for i, name in enumerate([*names, "repeats"])]))
+    return _removed(counted.select(cells.alias("_s")).select("_s.*"), job)
+
+
+def _removed(counts: DataFrame, job: str) -> DataFrame:
+    """Rows before and after each step from the rows that are left after it (``_i``, ``step``, ``_n``), the first being the input."""
+    prev = F.lag("_n").over(Window.orderBy("_i"))
     out = counts.select(F.lit(job).alias("job"), F.col("_i").cast("int").alias("step_no"), "step",
                         prev.alias("rows_before"), F.col("_n").alias("rows_after")).where(F.col("step_no") > 0)
     return out.select("job", "step_no", "step", "rows_before", "rows_after",

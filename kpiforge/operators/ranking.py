@@ -3,10 +3,12 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer and an unpartitioned ``rank()`` sorts a whole column in
 one task.  Here values are first counted per (group, value) and dealt into
-ordered buckets by their magnitude, running counts are taken inside each
-bucket, and per-bucket offsets (a table of groups x buckets rows) are added
-back.  The bucket of a value depends on nothing but the value, so the plan is
-the same at every size and stays lazy.  From the resulting exact "rows before
+ordered buckets by their magnitude and by their place between the group's
+smallest and largest value, so that both far-flung values and neighbouring
+ones spread out.  Running counts are taken inside each bucket, and per-bucket
+offsets (a table of groups x buckets rows) are added back.  The bucket of a
+value rests on nothing but the value and the two ends, so the plan is the same
+at every size and stays lazy.  From the resulting exact "rows before
 this value" column we read linear and discrete quantiles and average ranks
 (midranks).
 """
@@ -20,6 +22,8 @@ from kpiforge.operators.joins import join_keys
 
 #: Buckets for each doubling of the value: more of them make smaller window tasks.
 BUCKETS_PER_DOUBLING = 64
+#: Buckets of equal width between the smallest and the largest value of a group.
+EQUAL_BUCKETS = 1024
 
 
 def _value_filter(c):
@@ -41,12 +45,16 @@ def count_values(df: DataFrame, value: str, by: list[str] | tuple = (), weights:
     return base.groupBy(*by, "_v").agg(*aggs)
 
 
-def _bucket_of(value: Column, per_doubling: int) -> Column:
-    """A whole number that never falls when ``value`` rises."""
-    v = value.cast("double")
+def _bucket_of(value: Column, low: Column, high: Column, per_doubling: int) -> Column:
+    """A whole number that never falls when ``value`` rises, as the sum of two such numbers."""
+    v, low, high = value.cast("double"), low.cast("double"), high.cast("double")
     # logarithms of doubles lie between -1075 and 1024, so this keeps both signs apart from 0
     size = F.floor(F.log2(F.least(F.abs(v), F.lit(1.7e308))) * per_doubling) + 1100 * per_doubling
-    return F.when(v > 0, size).when(v < 0, -size).otherwise(0).cast("long")
+    magnitude = F.when(v > 0, size).when(v < 0, -size).otherwise(0)
+    # halves keep the width of the widest range finite; a range with an infinite end has no equal parts
+    place = F.floor(F.try_divide(v / 2 - low / 2, high / 2 - low / 2) * EQUAL_BUCKETS)
+    equal = F.when((F.abs(low) < float("inf")) & (F.abs(high) < float("inf")), place)
+    return (magnitude * (EQUAL_BUCKETS + 1) + F.coalesce(equal, F.lit(0))).cast("long")
 
 
 def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = BUCKETS_PER_DOUBLING):
@@ -58,7 +66,8 @@ def rank_counts(counts: DataFrame, by: list[str] | tuple = (), buckets: int = BU
     the group sizes ``by + ['_n']``.
     """
     by = list(by)
-    with_b = counts.withColumn("_b", _bucket_of(F.col("_v"), buckets))
+    ends = counts.groupBy(*by).agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    with_b = join_keys(counts, ends, by).withColumn("_b", _bucket_of(F.col("_v"), F.col("_low"), F.col("_high"), buckets)).drop("_low", "_high")
     bucket_tot = with_b.groupBy(*by, "_b").agg(F.sum("_cnt").alias("_bt"))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_tab = bucket_tot.withColumn("_boff", F.coalesce(F.sum("_bt").over(w_b), F.lit(0)).cast("long"))

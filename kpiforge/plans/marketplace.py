@@ -10,6 +10,8 @@ only then joined to users, which keeps joins one-to-one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from kpiforge.functions import columns as C
 from kpiforge.operators.joins import join_keys, mark
 from kpiforge.operators.ranking import quantiles
 from kpiforge.operators.reshape import step_conversions, top_k, unpivot_columns, with_share
-from kpiforge.session import dataset_slot
+from kpiforge.session import dataset_slot, materialize
 from kpiforge.sources import read_table, write_table
 
 LOAD_TEST_USER = 777          # internal load-test account, excluded from activity metrics
@@ -97,10 +99,10 @@ def clean_events(events: DataFrame, catalog: DataFrame, year: int = REPORT_YEAR,
     """One year of unique events of all accounts but the load-test one, with product names."""
     ev = unique_events(year_of_events(events, year, exclude_user))
     names = catalog.select("product_id", "product_name")
-    # Most events carry no product: they get many keys that no product has, all below 0, so
-    # they never pile into one join partition.
-    key = F.coalesce(F.col("product_id"), -1 - F.pmod("event_id", F.lit(1000)))
-    out = ev.withColumn("_key", key).join(names.where("product_id >= 0").withColumnRenamed("product_id", "_key"), "_key", "left")
+    # Most events carry no product: a second key spreads them, so they never pile into one join partition.
+    spread = F.when(F.col("product_id").isNull(), F.pmod("event_id", F.lit(1000)) + 1).otherwise(0)
+    keyed = names.select(F.col("product_id").alias("_key"), F.lit(0).cast("long").alias("_spread"), "product_name")
+    out = ev.withColumns({"_key": F.coalesce("product_id", F.lit(0)), "_spread": spread}).join(keyed, ["_key", "_spread"], "left")
     return out.select("event_id", "user_id", "event_time", "event_type", "os", "device", "product_id", "product_name",
                       "event_week", "event_month")
 
@@ -173,20 +175,23 @@ def user_days(events: DataFrame) -> DataFrame:
     return events.select("user_id", F.to_date("event_time").alias("day")).distinct()
 
 
-def active_users(events: DataFrame) -> DataFrame:
+#: Lengths of periods in which active users are counted, with the first day of a date's period.
+GRAINS = {"day": lambda day: F.col(day), "week": C.week_start, "month": C.month_start}
+
+
+def _periods(day: str, grains: list[str]) -> F.Column:
+    """The periods that a date lies in, one of each length."""
+    return F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), GRAINS[g](day).alias("period_start")) for g in grains])).alias("_p")
+
+
+def active_users(events: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
     """Distinct active users per day, Monday week and month, as (grain, period_start, active_users).
 
-    Each grain is a two-phase distinct count: the map side drops repeated
-    (period, user) pairs before anything is shuffled, so a heavy user costs
-    one row per period and task.  Only two columns of the log are read.
+    The log is read once and reduced to one row per user and day; each of these then counts in one
+    period of every length.
     """
-    ud = user_days(events)
-    parts = []
-    for grain, period in (("day", F.col("day")), ("week", C.week_start("day")), ("month", C.month_start("day"))):
-        parts.append(ud.select("user_id", period.alias("period_start"))
-                     .groupBy("period_start").agg(F.count_distinct("user_id").alias("active_users"))
-                     .select(F.lit(grain).alias("grain"), "period_start", "active_users"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = user_days(events).select("user_id", _periods("day", list(grains))).select("user_id", "_p.*")
+    return rows.groupBy("grain", "period_start").agg(F.count_distinct("user_id").alias("active_users"))
 
 
 def active_users_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,19 +200,17 @@ def active_users_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_active_users_report(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Active users per day, week and month with HyperLogLog++ sketches (relative std error ``rsd``).
+    """Active users per day, week and month with HyperLogLog sketches (relative std error ``rsd``).
 
-    Sketches merge map-side, so the shuffles carry sketches instead of user ids; at rsd = 1% a 5%
-    error is a five-sigma event.  The set of periods is exact.
+    Each day gets a sketch, merged map-side, so the shuffle carries sketches instead of user ids;
+    those of longer periods are unions of the days'.  At rsd = 1% a 5% error is a five-sigma
+    event.  The set of periods is exact.
     """
     _, events, _ = load_clean(spark, base_dir)
-    base = events.select("user_id", F.to_date("event_time").alias("day"))
-    parts = []
-    for grain, period in (("day", F.col("day")), ("week", C.week_start("day")), ("month", C.month_start("day"))):
-        parts.append(base.groupBy(period.alias("period_start"))
-                     .agg(F.approx_count_distinct("user_id", rsd).alias("active_users"))
-                     .select(F.lit(grain).alias("grain"), "period_start", "active_users"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    size = math.ceil(math.log2((1.04 / rsd) ** 2))
+    days = events.groupBy(F.to_date("event_time").alias("day")).agg(F.hll_sketch_agg("user_id", F.lit(size)).alias("_users"))
+    rows = days.select("_users", _periods("day", list(GRAINS))).select("_users", "_p.*")
+    return rows.groupBy("grain", "period_start").agg(F.hll_sketch_estimate(F.hll_union_agg("_users")).alias("active_users"))
 
 
 def daily_active(events: DataFrame) -> DataFrame:
@@ -216,11 +219,9 @@ def daily_active(events: DataFrame) -> DataFrame:
 
 def stickiness(events: DataFrame) -> DataFrame:
     """Per month: mean DAU over days with events, MAU and 100 * mean DAU / MAU (2 places)."""
-    ud = user_days(events)
-    dau = ud.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    mean_dau = dau.groupBy(C.month_start("day").alias("month")).agg(F.avg("dau").alias("mean_dau"))
-    mau = ud.groupBy(C.month_start("day").alias("month")).agg(F.count_distinct("user_id").alias("mau"))
-    out = mean_dau.join(mau, "month")
+    counts = active_users(events, ("day", "month"))
+    out = counts.groupBy(C.month_start("period_start").alias("month")).agg(
+        F.avg(F.when(F.col("grain") == "day", F.col("active_users"))).alias("mean_dau"), F.max(F.when(F.col("grain") == "month", F.col("active_users"))).alias("mau"))
     return out.select("month", "mean_dau", "mau",
                       F.round(100.0 * F.col("mean_dau") / F.col("mau"), 2).alias("stickiness_pct"))
 
@@ -368,28 +369,18 @@ def conversion_rates_report(spark: SparkSession, base_dir: str, year: int = REPO
     reg = mark(registered_in(users, year).select("user_id", "cohort_month"), orders.select("user_id"),
                ["user_id"], "ever_paid")
 
-    # distinct (user, month) pairs are taken once from each log; the overall and the monthly
-    # figures both count them, so neither log is shuffled twice
-    active_months = events.select("user_id", F.col("event_month").alias("_m")).distinct()
-    paying_months = orders.select("user_id", F.col("order_month").alias("_m")).distinct()
-
-    def block(month_expr, month_expr_r):
-        act = active_months.groupBy(month_expr.alias("month")).agg(F.count_distinct("user_id").alias("active_users"))
-        pay = paying_months.groupBy(month_expr.alias("month")).agg(F.count_distinct("user_id").alias("payers"))
-        rg = reg.groupBy(month_expr_r.alias("month")).agg(F.count(F.lit(1)).alias("registered"),
-                                                          F.count_if("ever_paid").alias("registered_payers"))
-        return act, pay, rg
-
-    null_month = F.lit(None).cast("date")
-    a0, p0, r0 = block(null_month, null_month)
-    overall = join_keys(join_keys(a0, p0, ["month"], "full"), r0, ["month"], "full")
-    a1, p1, r1 = block(F.col("_m"), F.col("cohort_month"))
-    spine = spark.range(1).select(F.explode(F.sequence(F.lit(f"{year}-01-01").cast("date"),
-                                                       F.lit(f"{year}-12-01").cast("date"),
-                                                       F.expr("interval 1 month"))).alias("month"))
-    monthly = spine.join(a1, "month", "left").join(p1, "month", "left").join(r1, "month", "left")
-    both = overall.unionByName(monthly).fillna({"active_users": 0, "payers": 0, "registered": 0,
-                                                "registered_payers": 0})
+    # every user counts in the months of their own rows and in the whole year, which has no month
+    def per_month(rows: DataFrame, month: str) -> DataFrame:
+        return rows.select("*", F.explode(F.array(F.col(month), F.lit(None).cast("date"))).alias("month")).groupBy("month")
+
+    active = per_month(events.select("user_id", "event_month").distinct(), "event_month").agg(F.count_distinct("user_id").alias("active_users"))
+    payers = per_month(orders.select("user_id", "order_month").distinct(), "order_month").agg(F.count_distinct("user_id").alias("payers"))
+    registered = per_month(reg, "cohort_month").agg(F.count(F.lit(1)).alias("registered"), F.count_if("ever_paid").alias("registered_payers"))
+    months = F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"), F.expr("interval 1 month"))
+    both = spark.range(1).select(F.explode(F.concat(F.array(F.lit(None).cast("date")), months)).alias("month"))
+    for counts in (active, payers, registered):
+        both = join_keys(both, counts, ["month"], "left")
+    both = both.fillna({"active_users": 0, "payers": 0, "registered": 0, "registered_payers": 0})
     fa = C.pct("payers", "active_users", None)
     fr = C.pct("registered_payers", "registered", None)
     return both.select("month", "active_users", "payers", "registered", "registered_payers",
@@ -418,12 +409,13 @@ def retention_weekly(users: DataFrame, events: DataFrame, weeks: int = 5, by: st
     # them, so only these two meet the accounts
     ends = events.groupBy("user_id", F.to_date("event_time").alias("_day")).agg(
         F.array(F.min("event_time"), F.max("event_time")).alias("_ends"))
-    joined = ends.select("user_id", F.explode("_ends").alias("event_time")).join(cohort, "user_id")
-    days = C.elapsed_days("registration_date", "event_time", "floor")
-    active = (joined.select("user_id", by, (F.floor(days / 7) + 1).cast("int").alias("week"))
-              .where((F.col("week") >= 2) & (F.col("week") <= weeks))
-              .groupBy(by, "week").agg(F.count_distinct("user_id").alias("_active")))
-    last_event = events.agg(F.max("event_time").alias("_last_event"))
+    joined = ends.select("user_id", F.explode("_ends").alias("event_time")).join(cohort, "user_id", "left")
+    week = (F.floor(C.elapsed_days("registration_date", "event_time", "floor") / 7) + 1).cast("int")
+    # a few rows: users active in each week, and under no week everything else, for the last event
+    active = materialize(joined.select("user_id", by, "event_time", F.when(week.between(2, weeks), week).alias("week")).groupBy(by, "week").agg(
+        F.count_distinct("user_id").alias("_active"), F.max("event_time").alias("_last_event")))
+    last_event = active.agg(F.max("_last_event").alias("_last_event"))
+    active = active.drop("_last_event")
     grid = sizes.select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
     grid = join_keys(grid, last_event, [])
     out = grid.join(active, [by, "week"], "left")
@@ -470,9 +462,10 @@ def retention_monthly(users: DataFrame, events: DataFrame) -> DataFrame:
     cohort = users.select("user_id", "cohort_month")
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
     um = events.select("user_id", F.col("event_month").alias("month")).distinct()
-    active = um.join(cohort, "user_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("_active"))
-    present = um.select("month").distinct().withColumn("_present", F.lit(True))
-    last = um.agg(F.max("month").alias("_last"))
+    # a row per cohort and month; users of no cohort only show that the month has events
+    active = materialize(um.join(cohort, "user_id", "left").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("_active")))
+    present = active.select("month").distinct().withColumn("_present", F.lit(True))
+    last = active.agg(F.max("month").alias("_last"))
     grid = join_keys(sizes, last, []).select(
         "cohort_month", "_size", F.explode(F.sequence("cohort_month", F.greatest("_last", "cohort_month"), F.expr("interval 1 month"))).alias("month"))
     out = grid.join(active, ["cohort_month", "month"], "left").join(present, "month", "left")

@@ -50,17 +50,11 @@ def duplicate_report(spark: SparkSession, base_dir: str, table: str = "purchases
 
 def integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orphan keys of events, purchases, shop lines and reviews against their parent tables."""
-    t = {n: read_table(spark, base_dir, n) for n in
-         ("app_events", "purchases", "app_users", "catalog", "shop_lines", "shop_reviews", "shop_orders")}
-    pairs = [("app_events", "user_id", "app_users", "user_id"), ("purchases", "user_id", "app_users", "user_id"),
+    links = [("app_events", "user_id", "app_users", "user_id"), ("purchases", "user_id", "app_users", "user_id"),
              ("app_events", "product_id", "catalog", "product_id"), ("purchases", "product_id", "catalog", "product_id"),
              ("shop_lines", "order_id", "shop_orders", "order_id"), ("shop_reviews", "order_id", "shop_orders", "order_id"),
              ("purchases", "user_id", "app_events", "user_id")]
-    out = None
-    for child, cc, parent, pc in pairs:
-        r = P.integrity_report(t[child], cc, t[parent], pc, f"{child}.{cc}", f"{parent}.{pc}")
-        out = r if out is None else out.unionByName(r)
-    return out
+    return P.integrity_report({name: read_table(spark, base_dir, name) for link in links for name in link[::2]}, links)
 
 
 def rule_violations_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,15 +112,9 @@ def value_counts_report(spark: SparkSession, base_dir: str, table: str = "shop_o
 def attrition_report(spark: SparkSession, base_dir: str, year: int = M.REPORT_YEAR) -> DataFrame:
     """Rows removed by each cleaning step of the event, purchase and funding loads."""
     ev = read_table(spark, base_dir, "app_events")
-    ev1 = ev.where(C.year_range("event_time", year))
-    ev2 = ev1.where(F.col("user_id") != M.LOAD_TEST_USER)
-    ev3 = M.dedup_events(ev2)
-    events = P.attrition([("input", ev), ("year_filter", ev1), ("load_test_account", ev2), ("repeats", ev3)],
-                         "app_events_clean")
+    events = P.keyed_attrition(ev, {"year_filter": C.year_range("event_time", year), "load_test_account": F.col("user_id") != M.LOAD_TEST_USER}, M.EVENT_KEY, "app_events_clean")
     pu = read_table(spark, base_dir, "purchases")
-    pu1 = pu.where(C.year_range("order_date", year))
-    pu2 = pu1.dropDuplicates(["order_id", "product_id"])
-    orders = P.attrition([("input", pu), ("year_filter", pu1), ("repeats", pu2)], "purchases_clean")
+    orders = P.keyed_attrition(pu, {"year_filter": C.year_range("order_date", year)}, ["order_id", "product_id"], "purchases_clean")
     raw = read_table(spark, base_dir, "startup_rounds")
     steps = FUND.clean_funding_steps(raw)
     fund = P.attrition([("input", raw)] + steps, "funding_clean")

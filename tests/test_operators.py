@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions import columns as C
 from kpiforge.operators import cleaning as CL
 from kpiforge.operators.joins import join_keys, mark
+from kpiforge.operators.ranking import rank_counts
 from kpiforge.operators.reshape import step_conversions, top_k, top_k_per_group
 
 
@@ -95,3 +96,15 @@ def test_label_spine_keeps_absent_labels(spark):
     df = spark.createDataFrame([("high", 3)], "tier string, n int")
     got = [(r.tier, r.n) for r in CL.with_all_labels(df, "tier", ["low", "medium", "high", "critical"]).collect()]
     assert got == [("low", None), ("medium", None), ("high", 3), ("critical", None)]
+
+
+def test_neighbouring_values_spread_over_buckets(spark):
+    """Whole numbers side by side, far from 0, and a few far-flung ones: no bucket holds much of either."""
+    near = spark.range(1_700_000_000, 1_700_200_000).select(F.col("id").alias("_v"), F.lit(1).cast("long").alias("_cnt"))
+    ranked, buckets, _ = rank_counts(near)
+    assert buckets.agg(F.max("_bt")).first()[0] < 2000
+    assert ranked.where(F.col("_before") != F.col("_v") - 1_700_000_000).count() == 0
+    values = [-1.7e308, -5.0, 0.0, 1e-300, 2.0, 2.0000001, 1.7e308, float("inf")]
+    for ends in (values[:-1], values):
+        ranked, _, _ = rank_counts(spark.createDataFrame([(v, 1) for v in ends], "_v double, _cnt long"))
+        assert [r._v for r in ranked.orderBy("_before").collect()] == ends

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kpiforge.plans import commerce, experiments, funding, listening, listings, marketplace, quality
+from kpiforge import session
+from kpiforge.operators import profiling
+from kpiforge.plans import commerce, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations
 from tests.plan_shape import node_names, scans, unreduced_nodes
 
 REPORTS = [(f"{mod.__name__.rsplit('.', 1)[-1]}.{name}", fn)
-           for mod in (commerce, experiments, funding, listening, listings, marketplace, quality)
+           for mod in (commerce, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations)
            for name, fn in inspect.getmembers(mod, inspect.isfunction)
            if name.endswith("_report") and fn.__module__ == mod.__name__]
 
@@ -50,3 +52,23 @@ def test_sales_mart_needs_no_row_expansion(spark, sf001):
     # orders are counted directly (one row per unique order), so only customers need a distinct count
     tables = [spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("shop_orders", "shop_lines")]
     assert "ExpandExec" not in node_names(commerce.sales_mart(*tables))
+
+
+ONE_SCAN = [marketplace.active_users_report, marketplace.approx_active_users_report, marketplace.stickiness_report, marketplace.conversion_rates_report, marketplace.retention_weekly_report,
+            marketplace.retention_monthly_report, marketplace.retention_by_channel_report, quality.attrition_report, quality.integrity_report]
+
+
+@pytest.mark.parametrize("fn", ONE_SCAN, ids=[fn.__name__ for fn in ONE_SCAN])
+def test_event_log_is_read_once(spark, sf001, fn, monkeypatch):
+    """Scans of the returned plan and of every table that is stored on the way."""
+    found = []
+    stored = session.materialize
+
+    def counting(df):
+        found.extend(scans(df))
+        return stored(df)
+
+    for module in (marketplace, profiling):
+        monkeypatch.setattr(module, "materialize", counting)
+    found += scans(fn(spark, sf001))
+    assert sum("app_events" in path for path, *_ in found) == 1
