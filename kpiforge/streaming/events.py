@@ -1,21 +1,26 @@
 """Streaming upserts of the cleaned event and purchase tables, and live daily active users.
 
 Sources are the raw tables read as file streams: new files named like the table, or new files
-in the table's folder, are new data.  Each micro-batch is cleaned and appended to a log of rows,
-and readers merge the log by key (a minimum per key).  Nothing is ever overwritten, so a stop at
-any moment loses no row, and rows that a restart writes a second time change no result.  Events
-may be late by any time.  Offsets live in the stream's checkpoint folder, so a stopped job
+in the table's folder, are new data.  Each micro-batch is cleaned and appended to a log.  When all
+new data is in, the rows of the batches that the last version does not hold yet are merged with
+that version by key, written as a new version of the table, and published by adding one row to the
+list of versions.
+
+Nothing is ever overwritten.  A stop at any moment loses no row, a half-written version is never
+listed, so no reader sees it, and rows that a restart appends a second time are merged away.
+Events may be late by any time.  Offsets live in the stream's checkpoint folder, so a stopped job
 resumes where it left off.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions import columns as C
 from kpiforge.plans import marketplace as M
 from kpiforge.session import dataset_slot
 from kpiforge.sources import read_table
@@ -25,48 +30,95 @@ LINE_KEY = ["order_id", "product_id"]
 FILES_PER_BATCH = 1000
 
 
-def append_stream(spark: SparkSession, folder: str, name: str, clean: Callable[[DataFrame], DataFrame], log: str,
-                  checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Append the cleaned new rows of a raw table to the ``log`` folder and return all of the log."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _last_version(spark: SparkSession, target: str, table: str) -> Row | None:
+    """Where the last published version lies, and the last batch that it holds."""
+    versions = _read(spark, f"{target}/{table}/published")
+    return versions and versions.orderBy(F.desc("batch"), F.desc("path")).first()
+
+
+def read_published(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The last published version of a table that a stream keeps: each key once, whatever the stream is doing."""
+    last = _last_version(spark, target, table)
+    if last is None:
+        raise ValueError(f"{target} holds no published version of {table}")
+    return spark.read.parquet(last["path"])
+
+
+def _publish(rows: DataFrame, target: str, table: str, batch: int) -> DataFrame:
+    """Write a new version and list it; the listing is one small file that appears at once or not at all."""
+    path = f"{target}/{table}/versions/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    rows.sparkSession.createDataFrame([(path, batch)], "path string, batch long").coalesce(1).write.mode("append").parquet(f"{target}/{table}/published")
+    return rows.sparkSession.read.parquet(path)
+
+
+def merge_stream(spark: SparkSession, folder: str, name: str, clean: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame], target: str,
+                 table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, int]:
+    """Merge the cleaned new rows of a raw table into ``table`` under ``target``; return its new version and the last batch in it."""
     stream = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
+    log = f"{target}/{table}/log"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        clean(batch).write.mode("append").parquet(log)
+        clean(batch).withColumn("_batch", F.lit(batch_id)).write.mode("append").partitionBy("_batch").parquet(log)
 
     stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(log)
+    rows, last = _read(spark, log), _last_version(spark, target, table)
+    if rows is None:  # no data has ever come
+        empty = clean(spark.createDataFrame([], SCHEMAS[name]))
+        return (spark.read.parquet(last["path"]) if last else _publish(empty, target, table, -1)), -1
+    newest = rows.agg(F.max("_batch")).first()[0]
+    held = last["batch"] if last else -1
+    if newest is None or newest <= held:
+        return spark.read.parquet(last["path"]) if last else _publish(rows.drop("_batch"), target, table, -1), held
+    fresh = rows.where(F.col("_batch") > held).drop("_batch")
+    return _publish(merge(fresh.unionByName(spark.read.parquet(last["path"])) if last else fresh).select(*fresh.columns), target, table, newest), newest
+
+
+def merge_lines(lines: DataFrame) -> DataFrame:
+    """One row per (order, product)."""
+    rest = ["user_id", "order_date", *[c for c in lines.columns if c not in (*LINE_KEY, "user_id", "order_date")]]
+    return lines.groupBy(*LINE_KEY).agg(F.min(F.struct(*rest)).alias("_line")).select(*LINE_KEY, "_line.*")
 
 
 def upsert_events(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
                   year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the raw event log into the cleaned events table (same rows and rules as the batch clean)."""
-    log = append_stream(spark, source_dir, "app_events", lambda batch: M.clean_events(batch, catalog, year),
-                        target, checkpoint, files_per_batch)
-    return M.dedup_events(log).select(*log.columns)
+    """Stream the raw event log into the table ``events`` (same rows and rules as the batch clean)."""
+    return merge_stream(spark, source_dir, "app_events", lambda batch: M.clean_events(batch, catalog, year), M.dedup_events,
+                        target, "events", checkpoint, files_per_batch)[0]
 
 
 def upsert_purchases(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
                      year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream raw order lines into the cleaned purchases table, one row per (order, product)."""
-    log = append_stream(spark, source_dir, "purchases", lambda batch: M.clean_purchases(batch, catalog, year),
-                        target, checkpoint, files_per_batch)
-    rest = ["user_id", "order_date", *[c for c in log.columns if c not in (*LINE_KEY, "user_id", "order_date")]]
-    merged = log.groupBy(*LINE_KEY).agg(F.min(F.struct(*rest)).alias("_line"))
-    return merged.select(*LINE_KEY, "_line.*").select(*log.columns)
+    """Stream raw order lines into the table ``purchases``, one row per (order, product)."""
+    return merge_stream(spark, source_dir, "purchases", lambda batch: M.clean_purchases(batch, catalog, year), merge_lines,
+                        target, "purchases", checkpoint, files_per_batch)[0]
 
 
 def live_daily_active(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                       year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Daily active users from the event stream: the log holds (user, day) pairs, which are counted once each."""
-    log = append_stream(spark, source_dir, "app_events", lambda batch: M.user_days(M.activity(batch, year)),
-                        target, checkpoint, files_per_batch)
-    return log.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
+    """Keep the table ``daily_active``: active users per day, counted from the table ``user_days`` that the event stream is merged into."""
+    pairs, batch = merge_stream(spark, source_dir, "app_events", lambda batch: M.user_days(M.activity(batch, year)), DataFrame.distinct,
+                                target, "user_days", checkpoint, files_per_batch)
+    last = _last_version(spark, target, "daily_active")
+    if last and last["batch"] >= batch:
+        return spark.read.parquet(last["path"])
+    return _publish(pairs.groupBy("day").agg(F.count(F.lit(1)).alias("active_users")), target, "daily_active", batch)
 
 
 def _slot(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
     root = dataset_slot(spark, job, base_dir)
-    return f"{root}/log", f"{root}/offsets"
+    return f"{root}/tables", f"{root}/stream-offsets"
 
 
 def events_stream_upsert_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from collections import Counter
 
@@ -109,9 +110,46 @@ def test_tables_stored_as_folders_and_very_late_events(spark, tmp_path):
     assert deliver((4, 7, "2024-06-01"), (1, 5, "2024-06-01")) == {"2024-06-01": 3, "2024-11-30": 1}
 
 
-def test_rows_written_twice_by_a_restart_change_nothing(spark, sf001, tmp_path):
-    catalog = read_table(spark, sf001, "catalog")
-    log = str(tmp_path / "t")
-    M.clean_events(read_table(spark, sf001, "app_events"), catalog).limit(500).write.parquet(log)
-    got = S.upsert_events(spark, sf001, catalog, log, str(tmp_path / "c"))
-    assert _same_rows(got, M.clean_events(read_table(spark, sf001, "app_events"), catalog))
+def test_a_stop_while_writing_is_never_seen(spark, sf001, stream_dirs, monkeypatch):
+    """A run stops after writing a version and before listing it: readers keep the old one, and the next run makes up for it."""
+    base, staged, inbox = stream_dirs
+    paths = _split(sf001, "purchases", staged, 2, "order_date")
+    catalog, target, ckpt = read_table(spark, sf001, "catalog"), os.path.join(base, "t"), os.path.join(base, "c")
+    _deliver(paths, inbox, 1)
+    first = S.upsert_purchases(spark, inbox, catalog, target, ckpt)
+    _deliver(paths, inbox, 2)
+
+    def stopped(rows, target, table, batch):
+        rows.write.parquet(f"{target}/{table}/versions/half-written")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            S.upsert_purchases(spark, inbox, catalog, target, ckpt)
+    assert _same_rows(S.read_published(spark, target, "purchases"), first)
+    S.upsert_purchases(spark, inbox, catalog, target, ckpt)
+    seen = S.read_published(spark, target, "purchases")
+    assert seen.count() == seen.select(*S.LINE_KEY).distinct().count()
+    assert _same_rows(seen, M.clean_purchases(read_table(spark, sf001, "purchases"), catalog))
+
+
+def test_only_new_batches_are_merged(spark, sf001, stream_dirs):
+    """A batch that a restart appends again is merged away, and rows of merged batches are not read again."""
+    base, staged, inbox = stream_dirs
+    paths = _split(sf001, "purchases", staged, 2, "order_date")
+    catalog, target, ckpt = read_table(spark, sf001, "catalog"), os.path.join(base, "t"), os.path.join(base, "c")
+    _deliver(paths, inbox, 1)
+    rows = S.upsert_purchases(spark, inbox, catalog, target, ckpt)
+    # rows put into a batch that was merged already stay out; those of the next batch, appended before it ran, count once
+    strange = rows.limit(1).withColumn("order_id", -F.col("order_id"))
+    strange.withColumn("_batch", F.lit(0)).write.mode("append").partitionBy("_batch").parquet(f"{target}/purchases/log")
+    rows.limit(50).withColumn("_batch", F.lit(1)).write.mode("append").partitionBy("_batch").parquet(f"{target}/purchases/log")
+    _deliver(paths, inbox, 2)
+    assert _same_rows(S.upsert_purchases(spark, inbox, catalog, target, ckpt), M.clean_purchases(read_table(spark, sf001, "purchases"), catalog))
+
+
+def test_no_data_yet(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/purchases.parquet").limit(0).write.parquet(str(tmp_path / "purchases.parquet"))
+    found = S.upsert_purchases(spark, str(tmp_path), read_table(spark, sf001, "catalog"), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert found.count() == 0
