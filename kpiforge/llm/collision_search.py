@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kpiforge.llm.vector_shards import everything, nearest, usable_vectors
+from kpiforge.llm.vector_shards import Index, Search, everything, nearest, usable_vectors
 
 PROJECTIONS = 128
 #: First half-width of the windows and its growth per step, in units of the projections' spread.
@@ -102,19 +102,23 @@ def _share_for(recall: float, vectors: np.ndarray, bands: list[_Band], direction
     return SHARES[-1]
 
 
-def search_by_collisions(k: int, recall: float = 0.95):
-    """A shard search (see ``vector_shards``) that verifies only vectors with enough collisions."""
-    def search(vectors: np.ndarray, queries: np.ndarray, own: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+def search_by_collisions(k: int, recall: float = 0.95) -> Index:
+    """An index (see ``vector_shards``) whose searches verify only vectors with enough collisions."""
+    def index(vectors: np.ndarray) -> Search:
         width = vectors.shape[1] + 1
         random = np.random.default_rng(width)
         directions = np.hstack([np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(-(-PROJECTIONS // width))])[:, :PROJECTIONS]
         bands = _index(vectors, directions)
         share = _share_for(recall, vectors, bands, directions, k)
-        places = queries @ directions[:-1] / np.linalg.norm(queries, axis=1, keepdims=True)
-        found = []
-        for query, place, mine in zip(queries, places, own, strict=True):
-            collided = np.setdiff1d(_candidates(bands, place, share, 2 * k + len(mine)), mine, assume_unique=True)
-            found.append((collided, vectors[collided] @ query))
-        return found
-
-    return search
+
+        def search(queries: np.ndarray, own: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+            places = queries @ directions[:-1] / np.linalg.norm(queries, axis=1, keepdims=True)
+            found = []
+            for query, place, mine in zip(queries, places, own, strict=True):
+                collided = np.setdiff1d(_candidates(bands, place, share, 2 * k + len(mine)), mine, assume_unique=True)
+                found.append((collided, vectors[collided] @ query))
+            return found
+
+        return search
+
+    return index

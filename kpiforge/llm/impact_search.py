@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.vector_shards import nearest, usable_vectors
+from kpiforge.llm.vector_shards import Index, Search, nearest, usable_vectors
 
 LEVELS = 16
 #: A search tests whether it may stop after each such share of the segments, and stops once this share of the rows is left.
@@ -30,23 +30,27 @@ def top_by_inner_product(rows: DataFrame, k: int = 5, every: int = 50, scale: in
     return nearest(whole, every, k, search_by_impact(k), "long")
 
 
-def search_by_impact(k: int):
-    """A shard search (see ``vector_shards``) for the k largest inner products of whole numbers."""
-    def search(vectors: np.ndarray, queries: np.ndarray, own: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+def search_by_impact(k: int) -> Index:
+    """An index (see ``vector_shards``) for the k largest inner products of whole numbers."""
+    def index(vectors: np.ndarray) -> Search:
         rows, width = vectors.shape
         order = np.argsort(vectors.T, axis=1)
         cuts = np.unique(np.linspace(0, rows, LEVELS + 1).astype(int))
         postings = [order[d, a:b] for d in range(width) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         ordered = np.take_along_axis(vectors.T, order, axis=1)
         lows, highs = ordered[:, cuts[:-1]], ordered[:, cuts[1:] - 1]
-        found = []
-        for query, mine in zip(queries, own, strict=True):
-            impacts = np.maximum(query[:, None] * lows, query[:, None] * highs).ravel().astype(np.int64)
-            members = _possible_members(vectors, query, postings, impacts, mine, k)
-            found.append((members, vectors[members] @ query))
-        return found
 
-    return search
+        def search(queries: np.ndarray, own: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+            found = []
+            for query, mine in zip(queries, own, strict=True):
+                impacts = np.maximum(query[:, None] * lows, query[:, None] * highs).ravel().astype(np.int64)
+                members = _possible_members(vectors, query, postings, impacts, mine, k)
+                found.append((members, vectors[members] @ query))
+            return found
+
+        return search
+
+    return index
 
 
 def _possible_members(vectors: np.ndarray, query: np.ndarray, postings: list[np.ndarray], impacts: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:

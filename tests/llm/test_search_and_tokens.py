@@ -15,7 +15,7 @@ from kpiforge.llm.impact_search import search_by_impact, top_by_inner_product
 from kpiforge.llm.jaccard_join import near_duplicates, without_near_duplicates
 from kpiforge.llm.packing import pack, pieces, plan
 from kpiforge.llm.token_counts import length_histogram, quantile, tokens_at_limit
-from kpiforge.llm.vector_shards import everything
+from kpiforge.llm.vector_shards import everything, nearest, usable_vectors
 
 TEXTS = ["", None, "  ", "a  b", "\t x\n\n y ", "It's O'REILLY's <|endoftext|> x<|startoftext|>", "ÅΣΑΣ ΟΔΟΣ. ß İi", "word\x1c!\x85z\xa0q　你好!!! 123",
          "🙂🙂‍👩 \x00\x07", "x" * 5000, "Two lines\nof plain text.\nEnd", "naïve café, déjà vu", "a \x1cb", "a\x1f b", "a\nb\x1d", "Space before \na line feed. \nEnd"]
@@ -62,8 +62,8 @@ def test_recall_without_comparing_most_rows(kind, width):
     if kind == "uneven":
         vectors *= random.lognormal(0, 0.5, size=(20000, 1))
     asked = np.arange(7, 20000, 400)
-    found = search_by_collisions(20)(vectors, vectors[asked], [np.array([i]) for i in asked])
-    true = everything(vectors, vectors[asked], [np.array([i]) for i in asked])
+    found = search_by_collisions(20)(vectors)(vectors[asked], [np.array([i]) for i in asked])
+    true = everything(vectors)(vectors[asked], [np.array([i]) for i in asked])
     hits = [np.isin(rows[np.argsort(-scores)[:20]], places).sum() for (places, _), (rows, scores) in zip(found, true, strict=True)]
     assert np.mean(hits) >= 0.9 * 20 and np.mean([len(places) for places, _ in found]) < 0.4 * 20000
 
@@ -72,7 +72,7 @@ def test_exact_search_of_large_values_and_repeated_ids(spark):
     random = np.random.default_rng(9)
     vectors = random.integers(0, 256, (600, 784)).astype(float)
     asked = np.arange(0, 600, 30)
-    for (places, scores), query in zip(search_by_impact(5)(vectors, vectors[asked], [np.array([i]) for i in asked]), asked, strict=True):
+    for (places, scores), query in zip(search_by_impact(5)(vectors)(vectors[asked], [np.array([i]) for i in asked]), asked, strict=True):
         true = vectors @ vectors[query]
         true[query] = -1
         assert sorted(scores, reverse=True)[:5] == sorted(true, reverse=True)[:5] and query not in places
@@ -82,6 +82,17 @@ def test_exact_search_of_large_values_and_repeated_ids(spark):
     assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(j, -s) for s, j in best]
 
 
+def test_many_shards_and_batches(vectors, spark):
+    """Shards of a few rows, with rows and queries in several Arrow batches, give what one shard gives."""
+    frame, setting = vectors[0], "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole, before = usable_vectors(frame, nonzero=True), spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    found = {tuple(r) for r in nearest(whole, 7, 3, everything, "double", 30).collect()}
+    spark.conf.set(setting, before)
+    true = {tuple(r) for r in nearest(whole, 7, 3, everything, "double").collect()}
+    assert {r[:3] for r in found} == {r[:3] for r in true} and len(found) > 100
+
+
 def best_fit(lengths, capacity):
     """Sequences that best-fit decreasing needs."""
     room = []
