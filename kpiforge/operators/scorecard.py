@@ -35,7 +35,7 @@ def fit_scorecard(rows: DataFrame, label: str, attributes: list[str]) -> DataFra
     weighed = counts.join(F.broadcast(overall))  # one row
     hits, misses = F.col("hits") + PRIOR_ROWS * F.col("rate"), F.col("rows") - F.col("hits") + PRIOR_ROWS * (1 - F.col("rate"))
     odds = F.log(F.col("rate") / (1 - F.col("rate")))
-    return weighed.select("attribute", "value", "rows", F.when(F.col("attribute") == "", odds).otherwise(F.log(hits / misses) - odds).alias("weight"))
+    return materialize(weighed.select("attribute", "value", "rows", F.when(F.col("attribute") == "", odds).otherwise(F.log(hits / misses) - odds).alias("weight")))
 
 
 def with_score(rows: DataFrame, card: DataFrame, attributes: list[str], name: str = "score") -> DataFrame:
