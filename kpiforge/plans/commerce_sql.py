@@ -12,6 +12,11 @@ def _trunc_days(a: str, b: str) -> str:
     return f"CAST(trunc((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS BIGINT)"
 
 
+def _money_per(total: str, n: str) -> str:
+    """Money per item in whole cents, halves rounded up, without leaving whole numbers."""
+    return f"CAST(((2 * CAST({total} * 100 AS HUGEINT) + {n}) // (2 * {n})) * 0.01 AS DECIMAL(38,2))"
+
+
 REVIEW_SCORES_CLEAN_SQL = REVIEWS_CLEAN
 
 _DELIVERY_ROWS = f"""
@@ -48,8 +53,8 @@ sm0 AS (SELECT CAST(year(so.purchased_at) AS INTEGER) AS year, CAST(month(so.pur
           CAST(sum(ot.order_value) AS DECIMAL(38,2)) AS revenue, count(DISTINCT so.customer_id) AS customers
         FROM so JOIN ot ON ot.order_id = so.order_id GROUP BY 1, 2, 3),
 sm AS (SELECT year, month, customer_state, orders, revenue,
-         CAST(round(revenue / orders, 2) AS DECIMAL(38,2)) AS aov, customers,
-         CAST(round(revenue / customers, 2) AS DECIMAL(38,2)) AS revenue_per_customer FROM sm0)"""
+         {_money_per('revenue', 'orders')} AS aov, customers,
+         {_money_per('revenue', 'customers')} AS revenue_per_customer FROM sm0)"""
 
 SALES_MART_SQL = "WITH " + _SALES_MART + "\nSELECT * FROM sm"
 

@@ -44,11 +44,7 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
-        diff = abs(a - b)
-        if diff <= 1e-6 * max(1.0, abs(a), abs(b)):
-            return True
-        # a tie rounded differently at 2 places (binary vs decimal half-up)
-        return diff <= 0.0100001 and abs(a * 100 - round(a * 100)) < 1e-6 and abs(b * 100 - round(b * 100)) < 1e-6
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
