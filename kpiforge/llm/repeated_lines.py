@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from kpiforge.session import materialize
 
 MIN_WORDS = 50
+#: The most frequent keys of a join, and the parts into which each of them is spread.
+HOT_KEYS, PARTS = 1000, 64
 
 
 def _bare(text: Column) -> Column:
@@ -27,6 +29,34 @@ def _bare(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\r\f\v"))
 
 
+def _join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join rows with a table that has each key once and how often it occurs (``count``).
+
+    A very common line or passage stands in a large share of all rows.  The most frequent keys are
+    therefore spread over several tasks, and so are rows without a key, which match nothing.
+    """
+    hot = F.broadcast(counted.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys, F.lit(PARTS).alias("_parts")))  # HOT_KEYS rows
+    spread, known = F.xxhash64("row", "line"), F.lit(True)
+    for key in keys:
+        known &= F.col(key).isNotNull()
+    part = F.when(~known, -1 - F.pmod(spread, F.lit(1000))).otherwise(F.pmod(spread, F.coalesce("_parts", F.lit(1))))
+    rows = rows.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
+    counted = counted.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)).cast("long") - 1))).drop("_parts", "count")
+    return rows.join(counted, [*keys, "_part"], how).drop("_part")
+
+
+def _next_ranks(pairs: DataFrame, rank: str, name: str) -> DataFrame:
+    """Rank each pair of a rank and a following one by how many suffixes with the same rank are followed by a smaller one.
+
+    The followers of a common line are added up by their highest bits first, then within these groups.
+    """
+    high = F.shiftright("_following", 56).alias("_high")
+    smaller = [Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for by, order in (((rank,), "_high"), ((rank, "_high"), "_following"))]
+    groups = pairs.groupBy(rank, high).agg(F.sum("count").alias("_all")).withColumn("_before", F.coalesce(F.sum("_all").over(smaller[0]), F.lit(0)))
+    within = pairs.withColumn("_high", high).withColumn("_within", F.coalesce(F.sum("count").over(smaller[1]), F.lit(0)))
+    return within.join(groups.drop("_all"), [rank, "_high"]).select(rank, "_following", "count", (F.col(rank) + F.col("_before") + F.col("_within")).alias(name))
+
+
 def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Suffixes of the line sequences whose first line occurs at least twice.
 
@@ -38,8 +68,8 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     line = _bare(F.col("content"))
     lines = keyed.select("doc_id", "row", F.posexplode("lines").alias("line", "content")).select(
         "doc_id", "row", "line", F.regexp_count(line, F.lit(r"\S+")).alias("words"), F.xxhash64(line).alias("r0")).filter("words > 0")
-    many = lines.groupBy("r0").count().filter("count > 1").select("r0")
-    suffixes = materialize(lines.join(many, "r0").dropDuplicates(["row", "line"]))
+    many = materialize(lines.groupBy("r0").count().filter("count > 1"))
+    suffixes = materialize(_join_counted(lines, many, ["r0"], "inner").dropDuplicates(["row", "line"]))
 
     inside = Window.partitionBy("row").orderBy("line")
     for level in range((min_words - 1).bit_length() - 1):
@@ -48,9 +78,8 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         joined = F.lead("line", ahead).over(inside) == F.col("line") + ahead
         suffixes = suffixes.withColumn("_following", F.when(joined, F.lead(rank, ahead).over(inside)))
         pairs = suffixes.filter(F.col(rank).isNotNull() & following.isNotNull()).groupBy(rank, "_following").count().filter("count > 1")
-        smaller = Window.partitionBy(rank).orderBy("_following").rowsBetween(Window.unboundedPreceding, -1)
-        ranks = pairs.select(rank, "_following", (F.col(rank) + F.coalesce(F.sum("count").over(smaller), F.lit(0))).alias(f"r{level + 1}"))
-        suffixes = materialize(suffixes.join(ranks, [rank, "_following"], "left").drop("_following"))
+        ranks = materialize(_next_ranks(pairs, rank, f"r{level + 1}"))
+        suffixes = materialize(_join_counted(suffixes, ranks, [rank, "_following"], "left").drop("_following"))
     return suffixes
 
 
