@@ -66,8 +66,8 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """
     keyed = documents.filter("text is not null").select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.split(_bare(F.col("text")), r"\n\s*").alias("lines"))
     line = _bare(F.col("content"))
-    lines = keyed.select("doc_id", "row", F.posexplode("lines").alias("line", "content")).select(
-        "doc_id", "row", "line", F.regexp_count(line, F.lit(r"\S+")).alias("words"), F.xxhash64(line).alias("r0")).filter("words > 0")
+    lines = materialize(keyed.select("doc_id", "row", F.posexplode("lines").alias("line", "content")).select(
+        "doc_id", "row", "line", F.regexp_count(line, F.lit(r"\S+")).alias("words"), F.xxhash64(line).alias("r0")).filter("words > 0"))
     many = materialize(lines.groupBy("r0").count().filter("count > 1"))
     suffixes = materialize(_join_counted(lines, many, ["r0"], "inner").dropDuplicates(["row", "line"]))
 
