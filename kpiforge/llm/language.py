@@ -146,5 +146,6 @@ def keep_identified(documents: DataFrame, model: tuple[list[str], np.ndarray]) -
     def main_language(texts: pa.Array, letters: pa.Array) -> pa.Array:
         return pa.array([name for *_, main in _judged(texts, letters, shared.value) for name in main], pa.string())
 
-    judged = documents.select(F.struct(*documents.columns).alias("document"), main_language("text", _has_letter()).alias("main")).filter(F.col("main") != UNKNOWN)
+    once = main_language.asNondeterministic()  # or the filter and the result would each judge all texts, in workers of their own
+    judged = documents.select(F.struct(*documents.columns).alias("document"), once("text", _has_letter()).alias("main")).filter(F.col("main") != UNKNOWN)
     return judged.select(*(F.coalesce(F.col("document.lang"), "main").alias("lang") if c == "lang" else F.col("document")[c].alias(c) for c in documents.columns))

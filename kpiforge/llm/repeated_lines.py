@@ -160,8 +160,8 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_without(t, s) if t is not None else None for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    cut = F.col("_runs").isNotNull()
-    joined = keyed.join(runs, "_row", "left").withColumn("_rest", rest(F.when(cut, text), "_runs")).filter(~cut | F.col("_rest").isNotNull())
+    cut, once = F.col("_runs").isNotNull(), rest.asNondeterministic()  # or the filter and the result would each cut all texts
+    joined = keyed.join(runs, "_row", "left").withColumn("_rest", once(F.when(cut, text), "_runs")).filter(~cut | F.col("_rest").isNotNull())
     return joined.select(*(F.when(cut, F.col("_rest")).otherwise(text).alias("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns))
 
 
