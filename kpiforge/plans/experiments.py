@@ -9,11 +9,14 @@ statistics are aggregations over one row per user.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
 from kpiforge.functions.distributions import normal_ppf, normal_sf
+from kpiforge.operators.cleaning import is_subset
 from kpiforge.operators.joins import join_keys, mark
 from kpiforge.operators.reshape import with_share
 from kpiforge.operators.stats import proportion_ztest, two_sample_tests, welch_test
@@ -94,6 +97,18 @@ def overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("r.kind", "r.users", C.pct("r.users", "_all").alias("share_pct"))
 
 
+def participant_coverage(assignments: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Whether every clean participant occurs in each source by ``user_id``, and how many don't: a test can't measure those."""
+    users = participants(assignments).select("user_id")
+    rows = [is_subset(users, source, ["user_id"]).select(F.lit(name).alias("source"), "missing_keys", "is_subset") for name, source in sources.items()]
+    return functools.reduce(DataFrame.unionByName, rows).withColumnsRenamed({"missing_keys": "missing_users", "is_subset": "covered"})
+
+
+def participant_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return participant_coverage(read_table(spark, base_dir, "test_assignments"),
+                                {name: read_table(spark, base_dir, name) for name in ("app_users", "app_events")})
+
+
 def arm_balance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users and share per arm for every test, overall (device 'all') and per device."""
     p = participants(read_table(spark, base_dir, "test_assignments"))

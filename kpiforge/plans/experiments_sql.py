@@ -29,6 +29,10 @@ c AS (SELECT ab_test, device, arm, count(*) AS users FROM part GROUP BY 1, 2, 3
       UNION ALL SELECT ab_test, 'all', arm, count(*) FROM part GROUP BY 1, 3)
 SELECT ab_test, device, arm, users, {pct('users', 'sum(users) OVER (PARTITION BY ab_test, device)')} AS share_pct FROM c"""
 
+PARTICIPANT_COVERAGE_SQL = "WITH " + _PARTS + " UNION ALL ".join(f"""
+SELECT '{t}' AS source, count(DISTINCT user_id) AS missing_users, count(*) = 0 AS covered
+FROM part WHERE user_id NOT IN (SELECT user_id FROM {t} WHERE user_id IS NOT NULL)""" for t in ("app_users", "app_events"))
+
 SAMPLE_SUFFICIENCY_SQL = "WITH " + _PARTS + """
 SELECT ab_test, arm, count(*) AS actual, CAST(3762 AS BIGINT) AS required, count(*) >= 3762 AS sufficient
 FROM part GROUP BY 1, 2"""

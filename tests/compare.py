@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["app_users", "app_events", "purchases", "catalog", "channel_budgets", "test_assignments", "shop_orders",
-          "shop_lines", "shop_reviews", "flat_ads", "book_usage", "startup_rounds"]
+          "shop_lines", "shop_reviews", "flat_ads", "book_usage", "startup_rounds", "startup_returns"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

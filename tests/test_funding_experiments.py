@@ -28,6 +28,7 @@ CASES = [
     ("funding_duration_groups", FD.funding_duration_groups_report, FS.FUNDING_DURATION_GROUPS_SQL),
     ("minmax_scale", FD.minmax_scale_report, FS.MINMAX_SCALE_SQL),
     ("overlap_report", X.overlap_report, XS.OVERLAP_REPORT_SQL),
+    ("participant_coverage", X.participant_coverage_report, XS.PARTICIPANT_COVERAGE_SQL),
     ("arm_balance", X.arm_balance_report, XS.ARM_BALANCE_SQL),
     ("sample_sufficiency", X.sample_sufficiency_report, XS.SAMPLE_SUFFICIENCY_SQL),
     ("experiment_events", X.experiment_events_report, XS.EXPERIMENT_EVENTS_SQL),
@@ -43,7 +44,7 @@ def test_matches_reference_sql(spark, sf001, name, fn, sql):
     check_query(spark, sf001, fn, sql)
 
 
-@pytest.mark.parametrize("name,fn,sql", [CASES[0], CASES[3], CASES[13]], ids=["funding_clean", "flag_iqr", "arm_balance"])
+@pytest.mark.parametrize("name,fn,sql", [CASES[0], CASES[3], CASES[14]], ids=["funding_clean", "flag_iqr", "arm_balance"])
 def test_on_odd_rows(spark, odd_dir, name, fn, sql):
     check_query(spark, odd_dir, fn, sql)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from kpiforge import session
 from kpiforge.operators import profiling
-from kpiforge.plans import commerce, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations
+from kpiforge.plans import commerce, companies, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations
 from tests.plan_shape import node_names, scans, unreduced_nodes
 
 REPORTS = [(f"{mod.__name__.rsplit('.', 1)[-1]}.{name}", fn)
-           for mod in (commerce, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations)
+           for mod in (commerce, companies, customers, experiments, funding, listening, listings, marketplace, quality, recommendations, shop_operations)
            for name, fn in inspect.getmembers(mod, inspect.isfunction)
            if name.endswith("_report") and fn.__module__ == mod.__name__]
 
