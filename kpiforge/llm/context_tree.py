@@ -29,6 +29,8 @@ from kpiforge.session import materialize
 DEPTH, UPPER = 5, 2
 BLOCK_BYTES = 16 << 20
 SHARD_KEYS = 1 << 20
+#: A shard with more byte strings of the corpus than this answers the blocks in several shares.
+SHARE_STRINGS = 1 << 27
 END = 10
 _WORD = np.uint64(1 << 63)
 _BYTE = np.uint64(8)
@@ -150,13 +152,29 @@ def _count(shards: int, depth: int):
     return count
 
 
-def _unpack(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
+def _unpack(column: pa.Array | pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), kind) for x in column]
 
 
-def _merge_shard(table: pa.Table) -> pa.Table:
-    keys, counts = _merge(_unpack(table["keys"], np.uint64), _unpack(table["counts"], np.int64))
-    return pa.table({"shard": table["shard"][:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
+def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of a shard as they arrive: those of a common context come from every partition and may be many times as large as their sum."""
+    keys, counts, held = [], [], 0
+    for batch in batches:
+        shard = batch["shard"][:1]
+        for own, many in zip(_unpack(batch["keys"], np.uint64), _unpack(batch["counts"], np.int64), strict=True):
+            keys.append(own)
+            counts.append(many)
+            held += len(own)
+            if held > SHARD_KEYS + 2 * len(keys[0]):
+                merged = _merge(keys, counts)
+                keys, counts, held = [merged[0]], [merged[1]], len(merged[0])
+    merged, many = _merge(keys, counts)
+    split = int(np.searchsorted(merged, _WORD))
+    yield pa.RecordBatch.from_arrays([shard, pa.array([merged.tobytes()], pa.binary()), pa.array([many.tobytes()], pa.binary()),
+                                      *(pa.array([int(x)], pa.int64()) for x in (many[:split].sum(), many[split:].sum(), len(merged) - split))], MODEL)
+
+
+MODEL = ["shard", "keys", "counts", "strings", "tokens", "distinct"]
 
 
 def _decisions(keys: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[tuple]:
@@ -254,12 +272,12 @@ def _block_keys(texts: pa.Table, depth: int) -> np.ndarray:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *(_keys_of(data, offsets, depth)[0] for _, data, offsets in byte_blocks(texts["text"]))]))
 
 
-def _ask(shards: int, depth: int):
+def _ask(shards: int, depth: int, shares: dict[int, int]):
     def ask(texts: pa.Table) -> pa.Table:
-        keys = _block_keys(texts, depth)
-        dealt = [(k, keys[at].tobytes()) for k, at in _dealt(keys, shards)]
-        return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(dealt), pa.int64()), "shard": pa.array([k for k, _ in dealt], pa.int64()),
-                         "keys": pa.array([x for _, x in dealt], pa.binary())})
+        keys, block = _block_keys(texts, depth), texts["block"][0].as_py()
+        dealt = [(block, k, block % shares.get(k, 1), keys[at].tobytes()) for k, at in _dealt(keys, shards)]
+        kinds = {"block": pa.int64(), "shard": pa.int64(), "share": pa.int64(), "keys": pa.binary()}
+        return pa.table({name: pa.array([row[i] for row in dealt], kind) for i, (name, kind) in enumerate(kinds.items())})
 
     return ask
 
@@ -305,23 +323,22 @@ def score_documents(documents: DataFrame, folds: int = 10, depth: int = DEPTH) -
     shards = 15 + blocks
 
     counted = texts.filter(~F.col("held_out")).select("text").mapInArrow(_count(shards, depth), "shard long, keys binary, counts binary")
-    model = materialize(counted.groupBy("shard").applyInArrow(_merge_shard, "shard long, keys binary, counts binary"))
+    model = materialize(counted.groupBy("shard").applyInArrow(
+        _merge_shard, "shard long, keys binary, counts binary, strings long, tokens long, distinct long"))
     upper = model.mapInPandas(_upper_nodes(depth), "node long, zeros double, ones double, below double").groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
     # a node is one of 256 bit prefixes after one of 256 bytes: at most 65,536 rows
     weights = spark.sparkContext.broadcast(_upper_weights(upper.toPandas()))
 
-    def word_counts(batches):
-        for batch in batches:
-            for keys, counts in zip(batch["keys"], batch["counts"], strict=True):
-                many = np.frombuffer(counts, np.int64)[np.frombuffer(keys, np.uint64) >= _WORD]
-                yield pd.DataFrame({"tokens": [int(many.sum())], "distinct": [len(many)]})
-
-    plain = model.mapInPandas(word_counts, "tokens long, distinct long").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    # listed are only shards with more than SHARE_STRINGS strings, so one for each 128 MB of text at most
+    large = F.collect_list(F.when(F.col("strings") >= SHARE_STRINGS, F.struct("shard", "strings")))
+    tokens, distinct, listed = model.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct")), large).first()
+    shares = {r.shard: 1 + r.strings // SHARE_STRINGS for r in listed}
 
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")
     placed = texts.select(block, "doc_id", "text", "held_out").repartition(int(blocks), "block")
-    asked = placed.groupBy("block").applyInArrow(_ask(shards, depth), "block long, shard long, keys binary")
-    replies = model.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(_answer(depth, weights), "block long, shard long, replies binary")
+    asked = placed.groupBy("block").applyInArrow(_ask(shards, depth, shares), "block long, shard long, share long, keys binary")
+    answering = model.select("shard", F.explode(F.sequence(F.lit(0), F.expr(f"strings div {SHARE_STRINGS}"))).alias("share"), "keys", "counts")
+    replies = answering.groupBy("shard", "share").cogroup(asked.groupBy("shard", "share")).applyInArrow(_answer(depth, weights), "block long, shard long, replies binary")
     return placed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        _score(shards, depth, plain[0] + size[1], plain[1] + int(size[1] > 0), size[1]),
+        _score(shards, depth, tokens + size[1], distinct + int(size[1] > 0), size[1]),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long, bits_per_byte double")

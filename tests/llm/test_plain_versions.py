@@ -1,11 +1,15 @@
 """Models and joins against plain versions that hold everything in memory, on texts made up for the test."""
 
+import collections
 import itertools
 import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from kpiforge.llm import context_tree
 from kpiforge.llm.context_tree import DEPTH, score_documents
 from kpiforge.llm.jaccard_join import near_duplicates
 from kpiforge.llm.language import language_shares
@@ -22,7 +26,26 @@ def log_kt(a, b):
     return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - 2 * math.lgamma(0.5) - math.lgamma(a + b + 1)
 
 
-def test_context_tree_equals_a_recursive_one(spark):
+def test_counts_of_a_shard_add_up_in_a_stream(monkeypatch):
+    monkeypatch.setattr(context_tree, "SHARD_KEYS", 5)
+    chance, total, batches = np.random.default_rng(7), collections.Counter(), []
+    for _ in range(40):
+        keys = np.unique(chance.integers(0, 60, 12).astype(np.uint64) | chance.choice([0, 1 << 63], 12).astype(np.uint64))
+        counts = chance.integers(1, 9, len(keys))
+        total.update(dict(zip(keys.tolist(), counts.tolist())))
+        batches.append(pa.RecordBatch.from_pydict({"shard": [3], "keys": [keys.tobytes()], "counts": [counts.tobytes()]}))
+    row, = next(context_tree._merge_shard(iter(batches))).to_pylist()
+    found = dict(zip(np.frombuffer(row["keys"], np.uint64).tolist(), np.frombuffer(row["counts"], np.int64).tolist()))
+    words = {k: n for k, n in total.items() if k >> 63}
+    assert found == total and list(found) == sorted(found)
+    assert (row["shard"], row["strings"], row["tokens"], row["distinct"]) == (3, sum(total.values()) - sum(words.values()), sum(words.values()), len(words))
+
+
+@pytest.mark.parametrize("share, block", [(1 << 27, 16 << 20), (20, 300)])
+def test_context_tree_equals_a_recursive_one(spark, monkeypatch, share, block):
+    """Also with many small blocks of texts, and with shards that answer them in several shares."""
+    for name, value in (("SHARE_STRINGS", share), ("BLOCK_BYTES", block)):
+        monkeypatch.setattr(context_tree, name, value)
     texts = dict(enumerate(made_up_texts(1, 60)))
     rows = {r.doc_id: r for r in score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
 
