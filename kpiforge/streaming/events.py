@@ -4,7 +4,8 @@ Sources are the raw tables read as file streams: new files named like the table,
 in the table's folder, are new data.  Each micro-batch is cleaned and appended to a log.  When all
 new data is in, the rows of the batches that the last version does not hold yet are merged with
 that version by key, written as a new version of the table, and published by adding one row to the
-list of versions.
+list of versions.  Tables whose key holds a time are stored by month: a new version writes only the
+months that got rows and shares the folders of all others with the version before.
 
 Nothing is ever overwritten.  A stop at any moment loses no row, a half-written version is never
 listed, so no reader sees it, and rows that a restart appends a second time are merged away.
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.plans import marketplace as M
@@ -28,6 +29,8 @@ from kpiforge.sources.tables import SCHEMAS
 
 LINE_KEY = ["order_id", "product_id"]
 FILES_PER_BATCH = 1000
+#: Stands for the month in the listing of a table that is stored in one piece.
+WHOLE = "all"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,9 +44,13 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _last_version(spark: SparkSession, target: str, table: str) -> Row | None:
-    """Where the last published version lies, and the last batch that it holds."""
-    versions = _read(spark, f"{target}/{table}/published")
-    return versions and versions.orderBy(F.desc("batch"), F.desc("path")).first()
+    """The folder of each month of the last published version, and the last batch that it holds."""
+    versions = _read(spark, f"{target}/{table}/listed")
+    return versions and versions.orderBy(F.desc("batch"), F.desc(F.map_values("paths"))).first()
+
+
+def _stored(spark: SparkSession, version: Row) -> DataFrame:
+    return spark.read.parquet(*version["paths"].values())
 
 
 def read_published(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -51,20 +58,36 @@ def read_published(spark: SparkSession, target: str, table: str) -> DataFrame:
     last = _last_version(spark, target, table)
     if last is None:
         raise ValueError(f"{target} holds no published version of {table}")
-    return spark.read.parquet(last["path"])
+    return _stored(spark, last)
+
 
+def _month(time: str) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
 
-def _publish(rows: DataFrame, target: str, table: str, batch: int) -> DataFrame:
-    """Write a new version and list it; the listing is one small file that appears at once or not at all."""
-    path = f"{target}/{table}/versions/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    rows.sparkSession.createDataFrame([(path, batch)], "path string, batch long").coalesce(1).write.mode("append").parquet(f"{target}/{table}/published")
-    return rows.sparkSession.read.parquet(path)
+
+def _publish(rows: DataFrame, target: str, table: str, batch: int, time: str | None = None, kept: dict[str, str] | None = None) -> DataFrame:
+    """Write a new version and list it; the listing is one small file that appears at once or not at all.
+
+    With the name of a ``time`` column each month gets a folder, and ``kept`` has those of months that stay as they are.
+    """
+    spark, path = rows.sparkSession, f"{target}/{table}/versions/{uuid.uuid4().hex}"
+    if time is None:
+        rows.write.parquet(path)
+        paths = {WHOLE: path}
+    else:
+        rows.withColumn("_month", _month(time)).write.partitionBy("_month").parquet(path)
+        months = spark.read.parquet(path).select(F.col("_month").cast("string")).distinct().collect()  # one row a month
+        paths = (kept or {}) | {m: f"{path}/_month={m}" for m, in months}
+    spark.createDataFrame([(paths, batch)], "paths map<string,string>, batch long").coalesce(1).write.mode("append").parquet(f"{target}/{table}/listed")
+    return spark.read.parquet(*paths.values())
 
 
 def merge_stream(spark: SparkSession, folder: str, name: str, clean: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame], target: str,
-                 table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, int]:
-    """Merge the cleaned new rows of a raw table into ``table`` under ``target``; return its new version and the last batch in it."""
+                 table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH, time: str | None = None) -> tuple[DataFrame, int]:
+    """Merge the cleaned new rows of a raw table into ``table`` under ``target``; return its new version and the last batch in it.
+
+    ``time`` names a date or time column that is part of the key, if there is one: rows of different months then never merge.
+    """
     stream = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
     log = f"{target}/{table}/log"
@@ -76,13 +99,19 @@ def merge_stream(spark: SparkSession, folder: str, name: str, clean: Callable[[D
     rows, last = _read(spark, log), _last_version(spark, target, table)
     if rows is None:  # no data has ever come
         empty = clean(spark.createDataFrame([], SCHEMAS[name]))
-        return (spark.read.parquet(last["path"]) if last else _publish(empty, target, table, -1)), -1
+        return (_stored(spark, last) if last else _publish(empty, target, table, -1)), -1
     newest = rows.agg(F.max("_batch")).first()[0]
     held = last["batch"] if last else -1
     if newest is None or newest <= held:
-        return spark.read.parquet(last["path"]) if last else _publish(rows.drop("_batch"), target, table, -1), held
+        return _stored(spark, last) if last else _publish(rows.drop("_batch"), target, table, -1), held
     fresh = rows.where(F.col("_batch") > held).drop("_batch")
-    return _publish(merge(fresh.unionByName(spark.read.parquet(last["path"])) if last else fresh).select(*fresh.columns), target, table, newest), newest
+    paths = dict(last["paths"]) if last else {}
+    new = {m for m, in fresh.select(_month(time)).distinct().collect()} if time else set()  # one row a month
+    touched = [path for month, path in paths.items() if time is None or month in new or month == WHOLE]
+    merged = merge(fresh.unionByName(spark.read.parquet(*touched)) if touched else fresh).select(*fresh.columns)
+    if time is None:
+        return _publish(merged, target, table, newest), newest
+    return _publish(merged, target, table, newest, time, {m: path for m, path in paths.items() if path not in touched}), newest
 
 
 def merge_lines(lines: DataFrame) -> DataFrame:
@@ -95,7 +124,7 @@ def upsert_events(spark: SparkSession, source_dir: str, catalog: DataFrame, targ
                   year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the raw event log into the table ``events`` (same rows and rules as the batch clean)."""
     return merge_stream(spark, source_dir, "app_events", lambda batch: M.clean_events(batch, catalog, year), M.dedup_events,
-                        target, "events", checkpoint, files_per_batch)[0]
+                        target, "events", checkpoint, files_per_batch, "event_time")[0]
 
 
 def upsert_purchases(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
@@ -109,10 +138,10 @@ def live_daily_active(spark: SparkSession, source_dir: str, target: str, checkpo
                       year: int = M.REPORT_YEAR, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the table ``daily_active``: active users per day, counted from the table ``user_days`` that the event stream is merged into."""
     pairs, batch = merge_stream(spark, source_dir, "app_events", lambda batch: M.user_days(M.activity(batch, year)), DataFrame.distinct,
-                                target, "user_days", checkpoint, files_per_batch)
+                                target, "user_days", checkpoint, files_per_batch, "day")
     last = _last_version(spark, target, "daily_active")
     if last and last["batch"] >= batch:
-        return spark.read.parquet(last["path"])
+        return _stored(spark, last)
     return _publish(pairs.groupBy("day").agg(F.count(F.lit(1)).alias("active_users")), target, "daily_active", batch)
 
 

@@ -106,8 +106,12 @@ def test_tables_stored_as_folders_and_very_late_events(spark, tmp_path):
         return {str(r.day): r.active_users for r in found.collect()}
 
     assert deliver((1, 5, "2024-06-01"), (2, 6, "2024-06-01"), (3, 5, "2024-11-30")) == {"2024-06-01": 2, "2024-11-30": 1}
+    before = S._last_version(spark, str(tmp_path / "t"), "user_days")["paths"]
     # half a year late, and one repeat
     assert deliver((4, 7, "2024-06-01"), (1, 5, "2024-06-01")) == {"2024-06-01": 3, "2024-11-30": 1}
+    after = S._last_version(spark, str(tmp_path / "t"), "user_days")["paths"]
+    assert set(before) == set(after) == {"2024-06", "2024-11"}
+    assert before["2024-11"] == after["2024-11"] and before["2024-06"] != after["2024-06"]  # only the month with new rows is written
 
 
 def test_a_stop_while_writing_is_never_seen(spark, sf001, stream_dirs, monkeypatch):
