@@ -44,7 +44,7 @@ def test_matches_reference_sql(spark, sf001, name, fn, sql):
     check_query(spark, sf001, fn, sql)
 
 
-@pytest.mark.parametrize("name,fn,sql", [CASES[0], CASES[3], CASES[14]], ids=["funding_clean", "flag_iqr", "arm_balance"])
+@pytest.mark.parametrize("name,fn,sql", [CASES[0], CASES[3], CASES[13], CASES[14]], ids=["funding_clean", "flag_iqr", "coverage", "arm_balance"])
 def test_on_odd_rows(spark, odd_dir, name, fn, sql):
     check_query(spark, odd_dir, fn, sql)
 
