@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
+from kpiforge.operators.joins import join_evenly
 from kpiforge.operators.reshape import top_k_per_group
 from kpiforge.plans import marketplace as M
 from kpiforge.plans.customers import product_pairs
@@ -21,6 +22,8 @@ from kpiforge.sources import read_table
 CUTOFF, LENGTH = "2024-10-01", 10
 #: Products on the list of each product, and users' worth of overall popularity in every chance.
 NEIGHBOURS, PRIOR_USERS = 60, 50.0
+#: Lists that one task opens; each holds up to NEIGHBOURS products.
+LISTS_A_TASK = 30_000
 
 
 def related_products(history: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -56,13 +59,21 @@ def recommend(users: DataFrame, viewed: DataFrame, bought: DataFrame, catalog: D
     popularity = materialize(buyers.join(everyone).select("product_id", (F.col("buyers") / F.col("all")).alias("share"),
                                                           F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")).alias("place")))
     history = materialize(viewed.select("user_id", "product_id").union(bought).where("product_id IS NOT NULL").distinct())
-    own = history.join(users, "user_id", "left_semi").join(related_products(history, popularity), "product_id")
-    own = own.groupBy("user_id", "other").agg(F.sum("chance").alias("chance")).select("user_id", F.col("other").alias("product_id"), "chance")
+    # what users choose from: the products related to each product, and the most bought ones by k; those are below any related one
+    related = related_products(history, popularity).groupBy(F.lit(False).alias("common"), F.col("product_id").alias("list")).agg(F.collect_list(F.struct(F.col("other").alias("product_id"), "chance")).alias("offers"))
+    common = popularity.groupBy(F.lit(True).alias("common"), F.floor((F.col("place") - 1) / k).alias("list")).agg(F.collect_list(F.struct("product_id", (F.col("share") - 2).alias("chance"))).alias("offers"))
     # as many of the most bought products as can't all have been bought already
     many = users.join(bought.groupBy("user_id").agg(F.count("*").alias("had")), "user_id", "left")
-    common = many.select("user_id", F.explode(F.sequence(F.lit(1), (F.coalesce("had", F.lit(0)) + k).cast("int"))).alias("place")).join(popularity, "place")
-    rows = own.unionByName(common.select("user_id", "product_id", (F.col("share") - 2).alias("chance"))).groupBy("user_id", "product_id").agg(F.max("chance").alias("chance"))
-    rows = rows.join(bought, ["user_id", "product_id"], "left_anti")
+    many = many.select("user_id", F.lit(True).alias("common"), F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.coalesce("had", F.lit(0)) / k))).alias("list"))
+    own = history.join(users, "user_id", "left_semi").select("user_id", F.lit(False).alias("common"), F.col("product_id").alias("list"))
+    wanted = materialize(own.unionByName(many))
+    tasks = 1 + wanted.count() // LISTS_A_TASK
+    offers = join_evenly(wanted, related.unionByName(common), ["common", "list"], "user_id", LISTS_A_TASK, tasks).select("user_id", "offers")
+    # products without a chance, as they were bought before
+    had = bought.dropna().select("user_id", F.array(F.struct("product_id", F.lit(None).cast("double").alias("chance"))).alias("offers"))
+    # lists are opened only where all those of a user meet
+    rows = offers.unionByName(had).repartition(tasks, "user_id").select("user_id", F.inline("offers")).groupBy("user_id", "product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("chance") >= 0, F.col("chance"))), F.max("chance")).alias("chance"), F.count_if(F.col("chance").isNull()).alias("had")).where("had = 0")
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("chance"), "product_id"))
     return rows.withColumn("position", place).where(F.col("position") <= k).select("user_id", "position", "product_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions import columns as C
 from kpiforge.operators import cleaning as CL
-from kpiforge.operators.joins import join_keys, mark
+from kpiforge.operators.joins import join_evenly, join_keys, mark
 from kpiforge.operators.ranking import rank_counts
 from kpiforge.operators.reshape import step_conversions, top_k, top_k_per_group
 
@@ -92,6 +92,16 @@ def test_top_k_per_group_matches_brute_force_on_a_hot_group(spark):
         want += [(g, i + 1, r[1]) for i, r in enumerate(members[:4])]
     assert got == sorted(want)
 
+
+def test_even_join_cuts_up_a_hot_key(spark):
+    # one key has most rows, others a few; both sides hold a NULL key and keys without a match
+    left = spark.createDataFrame([(0, i) for i in range(4000)] + [(i % 50, i) for i in range(4000, 4200)] + [(None, 1)], "k int, id int")
+    right = spark.createDataFrame([(k, f"{k}{x}") for k in range(40) for x in "ab"] + [(None, "c"), (99, "d")], "k int, v string")
+    rows = join_evenly(left, right, ["k"], "id", 100, 40)
+    assert sorted(map(tuple, rows.select("k", "id", "v").collect())) == sorted(map(tuple, left.join(right, "k").select("k", "id", "v").collect()))
+    assert rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] < 2000
+
+
 def test_label_spine_keeps_absent_labels(spark):
     df = spark.createDataFrame([("high", 3)], "tier string, n int")
     got = [(r.tier, r.n) for r in CL.with_all_labels(df, "tier", ["low", "medium", "high", "critical"]).collect()]

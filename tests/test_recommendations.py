@@ -42,3 +42,14 @@ def test_heavy_buyers_get_what_is_left(spark):
     bought = spark.createDataFrame([(1, p) for p in range(12)], "user_id long, product_id long")
     rows = R.recommend(spark.createDataFrame([(1,), (2,)], "user_id long"), bought.limit(0), bought, catalog).toPandas()
     assert set(rows.loc[rows["user_id"] == 1, "product_id"]) == {12, 13, 14} and (rows["user_id"] == 2).sum() == 10
+
+
+def test_more_lists_take_more_tasks(spark, monkeypatch):
+    """Made-up users who have all seen one product, and each another one; tasks are cut smaller than usual."""
+    seen = spark.range(3000).select(F.col("id").alias("user_id"), F.explode(F.array(F.lit(0).cast("long"), 1 + F.col("id") % 30)).alias("product_id"))
+    users, bought, catalog = spark.range(3000).toDF("user_id"), seen.where("user_id % 3 = 0"), spark.range(40).toDF("product_id")
+    usual = R.recommend(users, seen, bought, catalog)
+    monkeypatch.setattr(R, "LISTS_A_TASK", 500, raising=False)
+    rows = R.recommend(users, seen, bought, catalog)
+    assert rows.groupBy(F.spark_partition_id().alias("task")).count().count() >= 9000 // 500
+    assert rows.count() == 30_000 and rows.exceptAll(usual).isEmpty()
